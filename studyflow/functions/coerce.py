@@ -62,6 +62,6 @@ def date_ok(s: Column) -> Column:
     year = F.substring(s, 1, 4).try_cast("int")
     month = F.substring(s, 6, 2).try_cast("int")
     day = F.substring(s, 9, 2).try_cast("int")
-    parsed = F.try_to_date(s, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(s, "yyyy-MM-dd")
     exact = (F.year(parsed) == year) & (F.month(parsed) == month) & (F.dayofmonth(parsed) == day)
     return date_shape_ok(s) & F.coalesce(exact, F.lit(False))

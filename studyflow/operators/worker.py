@@ -56,11 +56,17 @@ def with_event_fields(decoded: DataFrame, fresh: Column) -> DataFrame:
             .drop("_falsy", "_unusable", "_id_text", "_has_keys"))
 
 
-def decode_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Deliveries with the worker's decoded columns (see module doc); payload and v dropped."""
+def decode_deliveries(deliveries: DataFrame, keep_value: bool = False, fresh: Column | None = None) -> DataFrame:
+    """Deliveries with the worker's decoded columns (see module doc).
+
+    The payload is dropped; the decoded object ``v`` is kept only on request.
+    ``fresh`` overrides the generated key (default: derived from delivery_id and attempt).
+    """
     decoded = decode_payloads(deliveries)
-    fresh = fresh_key("delivery", F.col("delivery_id"), F.col("attempt"))
-    return with_event_fields(decoded, fresh).drop("v", "payload")
+    if fresh is None:
+        fresh = fresh_key("delivery", F.col("delivery_id"), F.col("attempt"))
+    out = with_event_fields(decoded, fresh).drop("payload")
+    return out if keep_value else out.drop("v")
 
 
 def assign_event_id(deliveries: DataFrame) -> DataFrame:

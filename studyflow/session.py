@@ -67,3 +67,15 @@ def storage_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared storage root for one run of a job."""
     return f"{storage_root(spark)}/studyflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def query(fn):
+    """Mark a function of (spark, data_dir, ...) as a query: it runs with the session settings applied."""
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs):
+        apply_settings(spark)
+        return fn(spark, data_dir, *args, **kwargs)
+
+    return run

@@ -27,28 +27,34 @@ def _string_to_double(s: Column) -> Column:
     )
 
 
-def thickness(v: Column) -> tuple[Column, Column]:
-    """(value, error) for a slice_thickness JSON value.
+def thickness_from(k: Column, text: Column, number: Column, flag: Column) -> tuple[Column, Column]:
+    """(value, error) of a slice_thickness from its kind and typed views.
 
     Numbers become doubles, booleans 1.0 / 0.0, numeric strings are parsed.
     ``error`` is ``missing`` (absent), ``float_type`` (null, array, object) or
     ``float_parsing`` (a string that is not a number); NULL when a value results.
     The sign is not checked here.
     """
-    k = kind(v)
+    parsed = _string_to_double(text)
     value = (
-        F.when(k == "number", number_value(v))
-        .when(k == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when(k == "string", _string_to_double(string_value(v)))
+        F.when(k == "number", number)
+        .when(k == "boolean", F.when(flag, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(k == "string", parsed)
     )
     error = (
         F.when(k == "absent", F.lit("missing"))
         .when(k.isin("null", "array", "object", "other"), F.lit("float_type"))
-        .when((k == "string") & value.isNull(), F.lit("float_parsing"))
+        .when((k == "string") & parsed.isNull(), F.lit("float_parsing"))
     )
     return value, error
 
 
+def thickness(v: Column) -> tuple[Column, Column]:
+    """(value, error) for a slice_thickness VARIANT value; see :func:`thickness_from`."""
+    k = kind(v)
+    return thickness_from(k, string_value(v), number_value(v), F.try_variant_get(v, "$", "boolean"))
+
+
 # Exactly ten ASCII characters shaped yyyy-MM-dd (\z: no trailing newline).
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 

@@ -50,24 +50,46 @@ def json_value(text: Column) -> Column:
     """VARIANT of the single JSON value in ``text``; SQL NULL when it is not exactly one value.
 
     JSON ``null`` gives a variant null (not SQL NULL), so callers can tell it apart.
+    Prefer :func:`with_json` on DataFrames: it parses each text exactly once.
     """
     tag = F.xxhash64(text)
-    wrapped = F.from_json(
-        F.concat(F.lit("["), text, F.lit(","), tag.cast("string"), F.lit("]")),
-        "array<variant>",
-        PARSE_OPTIONS,
-    )
+    wrapped = F.from_json(_wrap(text, tag), "array<variant>", PARSE_OPTIONS)
+    return _unwrap(text, tag, wrapped)
+
+
+def _wrap(text: Column, tag: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(","), tag.cast("string"), F.lit("]"))
+
+
+def _unwrap(text: Column, tag: Column, wrapped: Column) -> Column:
     intact = (F.size(wrapped) == 2) & (F.try_variant_get(wrapped[1], "$", "bigint") == tag)
     return F.when(intact & ~_lenient_token(text), wrapped[0])
 
 
+# First non-blank character of a JSON text that is an object.
+OBJECT_START = r"^[ \t\n\r]*\{"
+
+
 def with_json(df, text_col: str, name: str = "v"):
-    """Add the parsed value as column ``name`` behind a generator.
+    """Add the parsed value as column ``name`` and ``<name>_is_object``.
 
-    The generator keeps the optimizer from copying the parse into every filter
-    that is pushed below it, so each text is parsed once.
+    The text is parsed once in a projection; the result passes through a
+    generator, which keeps the optimizer from copying the parse into filters
+    pushed below it. Whether the value is an object is read off the text,
+    which is exact once the text is known to be valid JSON.
     """
-    return df.select("*", F.explode(F.array(json_value(F.col(text_col)))).alias(name))
+    text = F.col(text_col)
+    staged = df.withColumn("_tag", F.xxhash64(text)).withColumn(
+        "_wrapped", F.from_json(_wrap(text, F.col("_tag")), "array<variant>", PARSE_OPTIONS))
+    value = _unwrap(text, F.col("_tag"), F.col("_wrapped"))
+    out = staged.select(*df.columns, F.explode(F.array(value)).alias(name))
+    return out.withColumn(f"{name}_is_object", F.coalesce(F.col(name).isNotNull() & text.rlike(OBJECT_START),
+                                                          F.lit(False)))
+
+
+def barrier(df):
+    """Pass ``df`` through a generator so later filters are not pushed into its projections."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def field(v: Column, name: str) -> Column:
@@ -80,9 +102,12 @@ def type_name(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def kind(v: Column) -> Column:
-    """JSON kind of a variant value: absent, null, string, number, boolean, array or object."""
-    t = type_name(v)
+def kind(v: Column, t: Column | None = None) -> Column:
+    """JSON kind of a variant value: absent, null, string, number, boolean, array or object.
+
+    ``t`` is the value's :func:`type_name` when already computed.
+    """
+    t = type_name(v) if t is None else t
     return (
         F.when(v.isNull(), F.lit("absent"))
         .when(t == "VOID", F.lit("null"))
@@ -127,3 +152,25 @@ def decode_utf8(payload: Column) -> Column:
 def canonical_json(v: Column) -> Column:
     """Order- and spacing-free text of a value: keys sorted, numbers by value."""
     return F.to_json(v)
+
+
+def with_fields(df, v_col: str, names) -> object:
+    """Add per top-level key ``k``: ``raw_k`` (VARIANT or NULL), ``type_k`` and ``kind_k``.
+
+    Each lookup and each type name is computed once, in its own projection,
+    so the many rules that test a field's kind share one evaluation.
+    """
+    v = F.col(v_col)
+    looked_up = df.select("*", *[field(v, n).alias(f"raw_{n}") for n in names])
+    typed = looked_up.select("*", *[type_name(F.col(f"raw_{n}")).alias(f"type_{n}") for n in names])
+    return typed.select("*", *[kind(F.col(f"raw_{n}"), F.col(f"type_{n}")).alias(f"kind_{n}") for n in names])
+
+
+def scalar_values(name: str) -> list:
+    """Typed views of field ``name`` after :func:`with_fields`: str_, num_ and bool_ columns."""
+    raw, k = F.col(f"raw_{name}"), F.col(f"kind_{name}")
+    return [
+        F.when(k == "string", F.try_variant_get(raw, "$", "string")).alias(f"str_{name}"),
+        F.when(k == "number", F.try_variant_get(raw, "$", "double")).alias(f"num_{name}"),
+        F.when(k == "boolean", F.try_variant_get(raw, "$", "boolean")).alias(f"bool_{name}"),
+    ]

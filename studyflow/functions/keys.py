@@ -15,8 +15,7 @@ def fresh_key(namespace: str, *identity: Column) -> Column:
     is retried, unlike a random UUID.
     """
     h = F.sha2(F.concat_ws("|", F.lit(namespace), *[c.cast("string") for c in identity]), 256)
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+    return F.regexp_replace(h, r"^(.{8})(.{4})(.{4})(.{4})(.{12}).*$", "$1-$2-$3-$4-$5")
 
 
 def event_id_parts(v: Column) -> dict[str, Column]:

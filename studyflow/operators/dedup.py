@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from studyflow import schemas
-from studyflow.session import scratch_path
+from studyflow.session import materialize, scratch_path
 
 # Candidates per key above which a key's chain is found bucket by bucket.
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -83,11 +83,12 @@ def prepare(rows: DataFrame, *, key: str, time: str, order: list[str], good: Col
 
 def anchored_dedup(spark: SparkSession, prepared: DataFrame, *, ttl_seconds: int = schemas.TTL_SECONDS,
                    ledger: DataFrame | None = None, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-                   materialize: bool = True) -> DataFrame:
+                   stage: bool = True) -> DataFrame:
     """Label rows from :func:`prepare` with ``outcome`` and ``_expires_us`` (processed rows only).
 
     ``ledger`` marks (event_id, processed_at, expires_at) make a key live over
-    [processed_at, expires_at), unbounded when expires_at is NULL.
+    [processed_at, expires_at), unbounded when expires_at is NULL. With
+    ``stage`` the labelled input is written out once, since it is read twice.
     """
     ttl_us = ttl_seconds * 1_000_000
     if ledger is not None:
@@ -95,8 +96,8 @@ def anchored_dedup(spark: SparkSession, prepared: DataFrame, *, ttl_seconds: int
     else:
         covered = F.lit(False)
     full = prepared.withColumn("_covered", F.coalesce(covered, F.lit(False)))
-    if materialize:
-        full = full.checkpoint(eager=True)
+    if stage:
+        full = materialize(full, "full")
     cand = (full.where(F.col("_good") & ~F.col("_covered"))
             .select("_jk", "_t", "_rid", "_bucket", "_seed_e"))
     chain = find_chain(spark, cand, ttl_us=ttl_us, max_group_rows=max_group_rows)

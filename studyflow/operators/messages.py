@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyflow.functions.json import decode_utf8, is_object, object_size, with_json
+from studyflow.functions.json import decode_utf8, object_size, with_json
 
 
 def _number_text(x: Column) -> Column:
@@ -56,10 +56,10 @@ def decode_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     parsed = with_json(texted, "_text", "_value")
     problem = (F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
                .when(F.col("_value").isNull(), F.lit("bad_json"))
-               .when(~is_object(F.col("_value")), F.lit("not_object")))
+               .when(~F.col("_value_is_object"), F.lit("not_object")))
     return (parsed.withColumn("problem", problem)
             .withColumn("v", F.when(F.col("problem").isNull(), F.col("_value")))
-            .drop("_text", "_value"))
+            .drop("_text", "_value", "_value_is_object"))
 
 
 def decode_messages(deliveries: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyflow import schemas
-from studyflow.functions.coerce import date_ok, date_shape_ok, thickness
-from studyflow.functions.json import field, is_object, kind, string_value, type_name, with_json
+from studyflow.functions.coerce import date_ok, date_shape_ok, thickness_from
+from studyflow.functions.json import barrier, scalar_values, with_fields, with_json
 
 ERROR_TYPE = "array<struct<field:string,type:string>>"
 
@@ -28,30 +28,32 @@ def _error(name: str, err: Column) -> Column:
     return F.when(err.isNotNull(), F.struct(F.lit(name).alias("field"), err.alias("type")))
 
 
-def validated(requests: DataFrame) -> DataFrame:
+def validated(requests: DataFrame, keep_value: bool = False) -> DataFrame:
     """Requests with their validation result and typed fields.
 
     Adds ``accepted``, ``error_count``, ``errors`` (field, type) in declared
     order, ``schema_ok`` (types usable, rules not yet applied), ``has_thickness``,
-    ``thickness_error`` and typed ``patient_id``, ``modality``, ``study_date``,
-    ``slice_thickness``, ``device_id`` (NULL where a field is unusable).
+    ``thickness_value``, ``thickness_error`` and typed
+    ``patient_id``, ``modality``, ``study_date``, ``slice_thickness``,
+    ``device_id`` (NULL where a field is unusable). The parsed body ``v`` is
+    kept only on request.
     """
     base = ["request_id", "received_at", "body"]
-    parsed = with_json(requests.select(*base), "body", "v")
-    raw = parsed.select(*base, "v", *[field(F.col("v"), f).alias(f"raw_{f}") for f in schemas.EVENT_FIELDS])
-    kinds = raw.select(
-        *base, "v",
+    parsed = with_fields(with_json(requests.select(*base), "body", "v"), "v", schemas.EVENT_FIELDS)
+    views = parsed.select(
+        "*",
         F.coalesce(F.col("body").isNull() | (F.col("body") == ""), F.lit(False)).alias("empty_body"),
-        type_name(F.col("v")).alias("v_type"),
-        *[kind(F.col(f"raw_{f}")).alias(f"kind_{f}") for f in schemas.EVENT_FIELDS],
-        *[string_value(F.col(f"raw_{f}")).alias(f"str_{f}") for f in ("patient_id", "modality", "study_date", "device_id")],
-        *thickness_cols(F.col("raw_slice_thickness")),
+        F.is_variant_null(F.col("v")).alias("v_null"),
+        *[c for f in schemas.EVENT_FIELDS for c in scalar_values(f)],
     )
+    value, error = thickness_from(F.col("kind_slice_thickness"), F.col("str_slice_thickness"),
+                                  F.col("num_slice_thickness"), F.col("bool_slice_thickness"))
+    kinds = views.select("*", value.alias("thickness_value"), error.alias("thickness_error"))
     body_error = (
         F.when(F.col("empty_body"), F.lit("missing"))
         .when(F.col("v").isNull(), F.lit("json_invalid"))
-        .when(F.col("v_type") == "VOID", F.lit("missing"))
-        .when(~F.coalesce(F.col("v_type").startswith("OBJECT"), F.lit(False)), F.lit("model_attributes_type"))
+        .when(F.col("v_null"), F.lit("missing"))
+        .when(~F.col("v_is_object"), F.lit("model_attributes_type"))
     )
 
     def string_error(f: str) -> Column:
@@ -80,7 +82,7 @@ def validated(requests: DataFrame) -> DataFrame:
         & F.col("thickness_value").isNotNull()
     )
     out = kinds.select(
-        *base, "v",
+        *base, *(["v"] if keep_value else []),
         errors.cast(ERROR_TYPE).alias("errors"),
         F.coalesce(schema_ok, F.lit(False)).alias("schema_ok"),
         (body_error.isNull() & (F.col("kind_slice_thickness") != "absent")).alias("has_thickness"),
@@ -91,12 +93,8 @@ def validated(requests: DataFrame) -> DataFrame:
         F.col("thickness_value").alias("slice_thickness"),
         F.col("str_device_id").alias("device_id"),
     )
-    return out.withColumn("error_count", F.size("errors")).withColumn("accepted", F.col("error_count") == 0)
-
-
-def thickness_cols(v: Column) -> list[Column]:
-    value, error = thickness(v)
-    return [value.alias("thickness_value"), error.alias("thickness_error")]
+    out = out.withColumn("error_count", F.size("errors")).withColumn("accepted", F.col("error_count") == 0)
+    return barrier(out)
 
 
 def validate_events(requests: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyflow import schemas
-from studyflow.functions.json import field, number_value, string_value
-from studyflow.functions.keys import event_id_parts, fresh_key
+from studyflow.functions.json import barrier, scalar_values, with_fields
+from studyflow.functions.keys import fresh_key
 from studyflow.operators.messages import decode_payloads
 
 WORKER_COLUMNS = [
@@ -28,32 +28,52 @@ WORKER_COLUMNS = [
 ]
 
 
-def with_event_fields(decoded: DataFrame, fresh: Column) -> DataFrame:
+DECODED_FIELDS = ("event_id",) + schemas.EVENT_FIELDS
+
+
+def with_event_fields(decoded: DataFrame, fresh: Column, keep_value: bool = False) -> DataFrame:
     """Add key and event columns to rows carrying ``v`` (the decoded object) and ``problem``.
 
-    ``fresh`` is the generated key used when ``event_id`` is falsy.
+    ``fresh`` is the generated key used when ``event_id`` is falsy. Every field
+    is looked up and typed once (see :func:`studyflow.functions.json.with_fields`).
     """
-    v = F.col("v")
-    parts = event_id_parts(v)
-    staged = decoded.select(
-        "*",
-        parts["id_kind"].alias("id_kind"), parts["falsy"].alias("_falsy"),
-        parts["unusable"].alias("_unusable"), parts["id_text"].alias("_id_text"),
-        reduce(operator.and_, [F.coalesce(field(v, k).isNotNull(), F.lit(False))
-                               for k in schemas.REQUIRED_KEYS]).alias("_has_keys"),
-        *[string_value(field(v, f)).alias(f) for f in schemas.STRING_FIELDS + ("modality",)],
-        number_value(field(v, "slice_thickness")).alias("slice_thickness"),
+    dropped = ("payload",) if keep_value else ("payload", "v")
+    source_columns = [c for c in decoded.columns if c not in dropped]
+    fields = with_fields(decoded.drop("payload"), "v", DECODED_FIELDS)
+    raw_id, id_kind = F.col("raw_event_id"), F.col("kind_event_id")
+    views = fields.select(
+        "*", *scalar_values("event_id"),
+        F.when(id_kind == "array", F.size(F.try_variant_get(raw_id, "$", "array<variant>"))).alias("_id_len"),
+        F.when(id_kind == "object", F.size(F.try_variant_get(raw_id, "$", "map<string,variant>"))).alias("_id_keys"),
+        *[F.when(F.col(f"kind_{f}") == "string", F.try_variant_get(F.col(f"raw_{f}"), "$", "string")).alias(f)
+          for f in schemas.STRING_FIELDS + ("modality",)],
+        F.when(F.col("kind_slice_thickness") == "number",
+               F.try_variant_get(F.col("raw_slice_thickness"), "$", "double")).alias("slice_thickness"),
     )
+    falsy = (
+        id_kind.isin("absent", "null")
+        | ((id_kind == "boolean") & ~F.col("bool_event_id"))
+        | ((id_kind == "number") & (F.col("num_event_id") == 0))
+        | ((id_kind == "string") & (F.col("str_event_id") == ""))
+        | ((id_kind == "array") & (F.col("_id_len") == 0))
+        | ((id_kind == "object") & (F.col("_id_keys") == 0))
+    )
+    unusable = ~falsy & (((id_kind == "boolean") & F.col("bool_event_id")) | id_kind.isin("array", "object", "other"))
+    id_text = F.when(id_kind.isin("string", "number"), F.try_variant_get(raw_id, "$", "string"))
+    present = reduce(operator.and_, [F.col(f"raw_{k}").isNotNull() for k in schemas.REQUIRED_KEYS])
     ok = F.col("problem").isNull()
-    usable = ok & ~F.col("_unusable")
-    generated = ok & F.col("_falsy")
-    return (staged
-            .withColumn("usable", usable)
-            .withColumn("id_generated", generated)
-            .withColumn("event_id", F.when(generated, fresh).when(usable, F.col("_id_text")))
-            .withColumn("has_keys", ok & F.col("_has_keys"))
-            .withColumn("id_kind", F.when(ok, F.col("id_kind")))
-            .drop("_falsy", "_unusable", "_id_text", "_has_keys"))
+    generated = ok & F.coalesce(falsy, F.lit(False))
+    usable = ok & ~F.coalesce(unusable, F.lit(False))
+    out = views.select(
+        *source_columns,
+        F.when(ok, id_kind).alias("id_kind"),
+        usable.alias("usable"),
+        generated.alias("id_generated"),
+        F.when(generated, fresh).when(usable, id_text).alias("event_id"),
+        (ok & F.coalesce(present, F.lit(False))).alias("has_keys"),
+        *schemas.STRING_FIELDS, "modality", "slice_thickness",
+    )
+    return barrier(out)
 
 
 def decode_deliveries(deliveries: DataFrame, keep_value: bool = False, fresh: Column | None = None) -> DataFrame:
@@ -65,8 +85,7 @@ def decode_deliveries(deliveries: DataFrame, keep_value: bool = False, fresh: Co
     decoded = decode_payloads(deliveries)
     if fresh is None:
         fresh = fresh_key("delivery", F.col("delivery_id"), F.col("attempt"))
-    out = with_event_fields(decoded, fresh).drop("payload")
-    return out if keep_value else out.drop("v")
+    return with_event_fields(decoded, fresh, keep_value)
 
 
 def assign_event_id(deliveries: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from studyflow.operators import validate as V
 from studyflow.operators.messages import encode_messages as encode_events
 from studyflow.plans import consume as C
 from studyflow.plans import ingest as I
-from studyflow.session import query, scratch_path
+from studyflow.session import materialize, query, scratch_path
 from studyflow.sources import read_requests as scan_requests
 
 
@@ -86,7 +86,7 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events(spark: SparkSession, data_dir: str, tables: I.IngestTables | None = None) -> DataFrame:
     """Append one topic message per accepted request; returns request_id, message_id, published_at, payload."""
     tables = tables or I.IngestTables(scratch_path(spark, "ingest"))
-    validated = V.validated(scan_requests(spark, data_dir)).drop("v").checkpoint(eager=True)
+    validated = materialize(V.validated(scan_requests(spark, data_dir)), "validated")
     topic = I.publish(spark, validated, tables.topic)
     return topic.select("request_id", "message_id", "published_at", "payload")
 
@@ -133,7 +133,7 @@ def dedup_keep_request_event_id(spark: SparkSession, data_dir: str) -> DataFrame
     Resent requests with the same id are then suppressed for 24 hours after the
     last processed one; requests without one get a fresh key and always pass.
     """
-    validated = V.validated(scan_requests(spark, data_dir)).where("accepted")
+    validated = V.validated(scan_requests(spark, data_dir), keep_value=True).where("accepted")
     idv = field(F.col("v"), "event_id")
     given = string_value(idv)
     keyed = validated.select(

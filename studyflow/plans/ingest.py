@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from studyflow import schemas
+from studyflow.session import materialize
 from studyflow.operators import validate as V
 from studyflow.operators.messages import encode_event
 
@@ -126,7 +127,7 @@ def publish(spark: SparkSession, validated: DataFrame, topic_path: str) -> DataF
 
 def run_ingest(spark: SparkSession, requests: DataFrame, tables: IngestTables) -> DataFrame:
     """Validate, publish, quarantine, write receipts and audit; returns the receipts table."""
-    validated = V.validated(requests).drop("v").checkpoint(eager=True)
+    validated = materialize(V.validated(requests), "validated")
     failed = False
     try:
         publish(spark, validated, tables.topic)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from studyflow import schemas
 from studyflow.plans import consume as C
 from studyflow.plans.tables import read_latest, write_version
-from studyflow.session import query, scratch_path
+from studyflow.session import materialize, query, scratch_path
 from studyflow.sources import read_deliveries, read_ledger
 
 DEFAULT_AS_OF = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -75,8 +75,8 @@ def live_ledger_size_hourly(spark: SparkSession, data_dir: str, start: datetime
     turned into ranges of hour indexes, merged per key, and counted with a
     +1 / -1 sweep over the hour grid, so no mark is expanded hour by hour.
     """
-    settled = C.settle(spark, read_deliveries(spark, data_dir), read_ledger(spark, data_dir)).drop("v")
-    settled = settled.checkpoint(eager=True)
+    settled = C.settle(spark, read_deliveries(spark, data_dir), read_ledger(spark, data_dir))
+    settled = materialize(settled, "settled")
     marks = (read_ledger(spark, data_dir).select("event_id", "processed_at", "expires_at")
              .unionByName(C.marks(settled).select("event_id", "processed_at", "expires_at")))
     last = settled.agg(F.max("delivered_at")).first()[0]

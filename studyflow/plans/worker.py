@@ -21,7 +21,7 @@ from studyflow.operators.worker import decode_deliveries
 from studyflow.operators.worker import process_events as keyed_events
 from studyflow.plans import consume as C
 from studyflow.plans.tables import write_version, read_latest
-from studyflow.session import query, scratch_path
+from studyflow.session import materialize, query, scratch_path
 from studyflow.sources import read_deliveries, read_ledger, read_messages
 
 TTL_US = schemas.TTL_SECONDS * 1_000_000
@@ -77,8 +77,8 @@ def consume_job(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame |
     Writes outcomes, processed events, the updated ledger and audit records,
     each replacing its previous version, so a rerun changes nothing.
     """
-    settled = C.settle(spark, deliveries, ledger, **kw).drop("v")
-    settled = settled.checkpoint(eager=True)
+    settled = C.settle(spark, deliveries, ledger, **kw)
+    settled = materialize(settled, "settled")
     C.outcomes(settled).write.mode("overwrite").parquet(f"{root}/outcomes")
     C.processed_events(settled).write.mode("overwrite").parquet(f"{root}/processed")
     write_version(C.updated_ledger(ledger, settled), f"{root}/ledger")
@@ -109,8 +109,8 @@ def consume_deliveries_range(spark: SparkSession, data_dir: str, cutoff: datetim
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger marks of a worker run, appended to a copy of the ledger."""
     root = scratch_path(spark, "marks")
-    settled = _settled(spark, data_dir).drop("v")
-    new = C.marks(settled).checkpoint(eager=True)
+    settled = _settled(spark, data_dir)
+    new = materialize(C.marks(settled), "new")
     read_ledger(spark, data_dir).write.parquet(f"{root}/ledger")
     new.select("event_id", "processed_at", "expires_at").write.mode("append").parquet(f"{root}/ledger")
     return new
@@ -135,7 +135,7 @@ def rebuild_ledger(spark: SparkSession, data_dir: str, as_of: datetime | None =
     ``as_of`` defaults to the latest delivery time. The table is written as a
     new version that readers switch to at once.
     """
-    settled = _settled(spark, data_dir).drop("v").checkpoint(eager=True)
+    settled = materialize(_settled(spark, data_dir), "settled")
     ledger = read_ledger(spark, data_dir).select("event_id", "processed_at", "expires_at")
     new = (settled.where((F.col("outcome") == dedup.PROCESSED) & ~F.col("id_generated"))
            .select("event_id", F.col("delivered_at").alias("processed_at"), "expires_at"))
@@ -245,7 +245,7 @@ def _keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def dedup_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept by the anchored rule versus first-only, 24-hour gap and calendar-day dedup."""
-    rows = _keyed_rows(spark, data_dir).where("has_keys").checkpoint(eager=True)
+    rows = materialize(_keyed_rows(spark, data_dir).where("has_keys"), "rows")
     prepared = C.prepare_deliveries(rows.drop("_t", "_rid"))
     anchored = dedup.anchored_dedup(spark, prepared).where(F.col("outcome") == dedup.PROCESSED)
     gaps = previous_in_key(rows, "event_id", "_t", "_rid")
@@ -378,7 +378,7 @@ def id_payload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def approx_top_devices(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Devices sending at least ``share`` of processed events, with their counts."""
-    p = _processed(spark, data_dir).where(F.col("device_id").isNotNull()).select("device_id").checkpoint(eager=True)
+    p = materialize(_processed(spark, data_dir).where(F.col("device_id").isNotNull()).select("device_id"), "p")
     n = p.count()
     per = p.groupBy("device_id").agg(F.count(F.lit(1)).alias("events"))
     return per.where(F.col("events") >= F.lit(share * n))

@@ -79,3 +79,32 @@ def query(fn):
         return fn(spark, data_dir, *args, **kwargs)
 
     return run
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared storage folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, keeps the data columnar
+    and compressed, and survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy row-local work: the shuffle width, at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(df):
+    """Spread rows over all cores when a scan yields fewer partitions than there are cores.
+
+    Large inputs span many files and are left as they are; a small table in
+    one file would otherwise be parsed by a single task.
+    """
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return df.repartition(parallelism(spark))
+    return df

@@ -3,7 +3,8 @@
 Every reader declares its schema, so nothing is inferred from the files, and
 collapses the exact copies the landing and export steps produce: a request id
 or a (delivery_id, attempt) pair that repeats always carries identical values.
-The collapse is a hash aggregate whose map side already drops local copies.
+The collapse hash-partitions on the key into an explicit number of partitions,
+so the parsing that follows runs on every core even for a small table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyflow import schemas
+from studyflow.session import parallelism, spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,21 +23,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFra
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key; rows sharing a key are copies."""
+    return df.repartition(parallelism(df.sparkSession), *keys).dropDuplicates(keys)
+
+
 def read_requests(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     """Landed request bodies, one row per request_id; bodies are untouched."""
     df = read_table(spark, data_dir, "requests", schemas.REQUESTS)
-    return df.dropDuplicates(["request_id"]) if distinct else df
+    return distinct_by(df, ["request_id"]) if distinct else spread(df)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic log; message_id is unique."""
-    return read_table(spark, data_dir, "messages", schemas.MESSAGES)
+    return spread(read_table(spark, data_dir, "messages", schemas.MESSAGES))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
     """The subscription's delivery log, one row per (delivery_id, attempt)."""
     df = read_table(spark, data_dir, "deliveries", schemas.DELIVERIES)
-    return df.dropDuplicates(["delivery_id", "attempt"]) if distinct else df
+    return distinct_by(df, ["delivery_id", "attempt"]) if distinct else spread(df)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyflow import schemas
+from studyflow.session import materialize
 from studyflow.operators import dedup
 
 ENGINE_COLUMNS = ["_jk", "_t", "_rid", "_bucket", "_good", "_dedupable", "_seed_e"]
@@ -106,9 +107,9 @@ def decide_batch(spark: SparkSession, prepared: DataFrame, batch_id: int, tables
         decide = affected.unionByName(fixed.withColumn("_seed_e", F.lit(None).cast("bigint")),
                                       allowMissingColumns=True)
     # Materialized first: the ledger's existence test is planned over a plain scan, not a union.
-    decide = decide.checkpoint(eager=True)
+    decide = materialize(decide, "decide")
     labeled = dedup.anchored_dedup(spark, decide, ttl_seconds=ttl_seconds, ledger=ledger,
-                                   max_group_rows=max_group_rows, materialize=False)
+                                   max_group_rows=max_group_rows, stage=False)
     labeled = labeled.drop("_covered")
     write_batch(labeled, tables.outcomes, batch_id)
     return spark.read.schema(labeled.schema).parquet(f"{tables.outcomes}/batch={batch_id}")

@@ -21,7 +21,8 @@ from studyflow.operators.worker import decode_deliveries
 from studyflow.plans import consume as C
 from studyflow.plans import ingest as I
 from studyflow.plans.worker import delivery_audit
-from studyflow.session import apply_settings, scratch_path
+from studyflow.session import apply_settings, materialize, scratch_path, spread
+from studyflow.sources.tables import distinct_by
 from studyflow.sources import read_ledger
 from studyflow.streaming.incremental import (
     StreamTables,
@@ -75,7 +76,7 @@ def consume_deliveries_stream_job(spark: SparkSession, stream: DataFrame, ledger
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         apply_settings(session)
-        decoded = decode_deliveries(batch)
+        decoded = decode_deliveries(spread(batch))
         if payload_keys_only:
             decoded = decoded.where(F.col("usable") & ~F.col("id_generated"))
         decided = decide_batch(session, C.prepare_deliveries(decoded), batch_id, tables,
@@ -157,7 +158,7 @@ def consume_topic_stream(spark: SparkSession, data_dir: str, root: str | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         apply_settings(session)
-        decoded = decode_deliveries(batch, fresh=fresh_key("message", F.col("message_id")))
+        decoded = decode_deliveries(spread(batch), fresh=fresh_key("message", F.col("message_id")))
         usable = F.col("usable")
         prepared = dedup.prepare(decoded, key="event_id", time="published_at", order=["message_id"],
                                  good=usable & F.col("has_keys"), dedupable=usable & ~F.col("id_generated"),
@@ -185,7 +186,7 @@ def read_topic(spark: SparkSession, data_dir: str, root: str | None = None, sour
 
 def _new_requests(session: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
     """The batch's requests whose request_id no earlier batch has seen, one row each."""
-    batch = batch.dropDuplicates(["request_id"])
+    batch = distinct_by(batch, ["request_id"])
     earlier = read_batches(session, seen_path, before=batch_id)
     if earlier is not None:
         batch = batch.join(earlier.select("request_id"), "request_id", "left_anti")
@@ -203,7 +204,7 @@ def ingest_requests_stream(spark: SparkSession, data_dir: str, root: str | None
         session = batch.sparkSession
         apply_settings(session)
         new = _new_requests(session, batch, tables.receipts, batch_id)
-        validated = V.validated(new).drop("v").checkpoint(eager=True)
+        validated = materialize(V.validated(new), "validated")
         I.topic_rows(validated).write.mode("overwrite").parquet(f"{tables.topic}/batch={batch_id}")
         I.receipts(validated).write.mode("overwrite").parquet(f"{tables.receipts}/batch={batch_id}")
         I.quarantine(validated).write.mode("overwrite").parquet(f"{tables.quarantine}/batch={batch_id}")
@@ -226,7 +227,7 @@ def windowed_rejects_stream(spark: SparkSession, data_dir: str, root: str | None
         apply_settings(session)
         new = _new_requests(session, batch, seen, batch_id)
         checked = V.validate_events(new).join(new.select("request_id", "received_at"), "request_id")
-        checked = checked.checkpoint(eager=True)
+        checked = materialize(checked, "checked")
         checked.select("request_id").write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
         (checked.groupBy(F.window("received_at", "10 minutes").start.alias("window_start"))
          .agg(F.count(F.lit(1)).alias("requests"), F.sum((~F.col("accepted")).cast("long")).alias("rejected"))

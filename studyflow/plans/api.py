@@ -223,3 +223,9 @@ def approx_thickness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (acc.groupBy("modality").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("modality", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+# Reference SQL (DuckDB) of the request scan, over a view named requests.
+READ_REQUESTS_SQL = """
+SELECT DISTINCT request_id, received_at, body FROM requests
+"""

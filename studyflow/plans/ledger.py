@@ -108,3 +108,36 @@ def _merge_ranges(ranges: DataFrame) -> DataFrame:
     starts = ranges.withColumn("_new", F.coalesce(F.col("s") > reach, F.lit(True)).cast("int"))
     grouped = starts.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return grouped.groupBy("event_id", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+
+
+# Reference SQL (DuckDB) stating what the ledger queries return, over a view named ledger.
+EXPIRE_LEDGER_SQL = """
+SELECT DISTINCT event_id, processed_at, expires_at
+FROM ledger
+WHERE expires_at IS NULL OR expires_at > TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""
+
+COMPACT_LEDGER_SQL = """
+WITH marks AS (SELECT DISTINCT event_id, processed_at, expires_at FROM ledger),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id
+                               ORDER BY expires_at IS NULL DESC, expires_at DESC, processed_at DESC) AS pick,
+         count(*) OVER (PARTITION BY event_id) AS marks
+  FROM marks)
+SELECT event_id, processed_at, expires_at, marks FROM ranked WHERE pick = 1
+"""
+
+LEDGER_AS_OF_SQL = """
+SELECT event_id, CASE WHEN bool_or(expires_at IS NULL) THEN NULL ELSE max(expires_at) END AS live_until
+FROM ledger
+WHERE processed_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+  AND (expires_at IS NULL OR expires_at > TIMESTAMPTZ '2026-03-01 00:00:00+00')
+GROUP BY event_id
+"""
+
+LEDGER_LIFETIME_ANOMALIES_SQL = """
+SELECT DISTINCT event_id, processed_at, expires_at,
+       CAST(floor((epoch_us(expires_at) - epoch_us(processed_at)) / 1000000.0) AS BIGINT) AS lifetime_seconds
+FROM ledger
+WHERE expires_at IS NULL OR epoch_us(expires_at) - epoch_us(processed_at) <> 86400000000
+"""

@@ -65,3 +65,39 @@ def approx_delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return (lags.groupBy("producer").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("producer", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                     F.col("q")[2].alias("p99")))
+
+
+# Reference SQL (DuckDB) stating what the topic and delivery-log queries return,
+# over views named messages and deliveries.
+DELIVERY_LAG_BY_MESSAGE_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, attempt, message_id, delivered_at FROM deliveries)
+SELECT m.message_id, m.published_at, min(d.delivered_at) AS first_delivered_at,
+       (epoch_us(min(d.delivered_at)) - epoch_us(m.published_at)) / 1000000.0 AS lag_seconds,
+       count(DISTINCT d.delivery_id) AS deliveries, count(*) AS attempts
+FROM messages m JOIN d ON d.message_id = m.message_id
+GROUP BY m.message_id, m.published_at
+"""
+
+DELIVERY_LAG_HOURLY_SQL = """
+WITH lags AS (
+  SELECT m.message_id, (epoch_us(min(d.delivered_at)) - epoch_us(m.published_at)) / 1000000.0 AS lag_seconds
+  FROM messages m JOIN deliveries d ON d.message_id = m.message_id
+  GROUP BY m.message_id, m.published_at)
+SELECT time_bucket(INTERVAL 1 hour, m.published_at) AS hour_start, count(*) AS messages,
+       count(l.lag_seconds) AS delivered, count(*) FILTER (WHERE l.lag_seconds > 60) AS slow,
+       max(l.lag_seconds) AS max_lag_seconds
+FROM messages m LEFT JOIN lags l ON l.message_id = m.message_id
+GROUP BY 1
+"""
+
+ORPHAN_DELIVERIES_SQL = """
+SELECT DISTINCT delivery_id, attempt, message_id, delivered_at
+FROM deliveries d
+WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.message_id = d.message_id)
+"""
+
+UNDELIVERED_MESSAGES_SQL = """
+SELECT message_id, published_at, producer
+FROM messages m
+WHERE NOT EXISTS (SELECT 1 FROM deliveries d WHERE d.message_id = m.message_id)
+"""

@@ -434,3 +434,33 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "audit")
     api.unionByName(worker).write.mode("overwrite").parquet(f"{root}/audit")
     return spark.read.parquet(f"{root}/audit")
+
+
+# Robust z-scores above this are flagged as unusual thicknesses.
+OUTLIER_SCORE = 3.5
+# Scale that turns a median absolute deviation into a standard deviation for normal data.
+MAD_SCALE = 1.4826
+
+
+@query
+def score_events_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-event analysis run on every processed event: how unusual is its slice thickness?
+
+    The model is fitted on the processed events themselves: per modality, the
+    median and the median absolute deviation (MAD) of finite thicknesses, both
+    as approximate quantiles, so fitting is one bounded-memory aggregation per
+    group. An event's score is its robust z-score |x - median| / (1.4826 MAD);
+    scores above 3.5 are flagged. Events without a finite thickness get no score.
+    """
+    processed = materialize(_processed(spark, data_dir), "processed")
+    x = F.col("slice_thickness")
+    finite = processed.where(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    centre = finite.groupBy(F.col("modality").alias("m")).agg(F.percentile_approx(x, 0.5, 10_000).alias("median"))
+    deviations = finite.join(centre, F.col("modality").eqNullSafe(F.col("m")))
+    model = deviations.groupBy("m", "median").agg(
+        F.percentile_approx(F.abs(x - F.col("median")), 0.5, 10_000).alias("mad"))
+    scored = processed.join(model, F.col("modality").eqNullSafe(F.col("m")), "left")
+    finite_x = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    score = F.when(finite_x & (F.col("mad") > 0), F.abs(x - F.col("median")) / (F.lit(MAD_SCALE) * F.col("mad")))
+    return scored.select("delivery_id", "attempt", "event_id", "modality", "device_id", "slice_thickness",
+                         score.alias("score"), F.coalesce(score > OUTLIER_SCORE, F.lit(False)).alias("flagged"))

@@ -208,11 +208,11 @@ def repeated_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def approx_distinct_patients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC day of receipt: accepted events (exact) and distinct patients (HyperLogLog++, 2% rsd)."""
+    """Per UTC day of receipt: accepted events (exact) and distinct patients (HyperLogLog++, 1% relative error)."""
     acc = _accepted(spark, data_dir)
     return (acc.groupBy(F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("patient_id", 0.02).alias("patients")))
+                 F.approx_count_distinct("patient_id", 0.01).alias("patients")))
 
 
 @query

@@ -399,7 +399,7 @@ def approx_distinct_event_ids_hourly(spark: SparkSession, data_dir: str) -> Data
     """Per UTC hour: deliveries with a payload key (exact) and distinct keys (HyperLogLog++)."""
     k = decode_deliveries(read_deliveries(spark, data_dir)).where(F.col("usable") & ~F.col("id_generated"))
     return (k.groupBy(F.date_trunc("hour", "delivered_at").alias("hour_start"))
-            .agg(F.count(F.lit(1)).alias("deliveries"), F.approx_count_distinct("event_id", 0.02).alias("keys")))
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.approx_count_distinct("event_id", 0.01).alias("keys")))
 
 
 def delivery_audit(settled: DataFrame) -> DataFrame:

@@ -24,8 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFra
 
 
 def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key; rows sharing a key are copies."""
-    return df.repartition(parallelism(df.sparkSession), *keys).dropDuplicates(keys)
+    """One row per key, for tables where rows sharing a key are exact copies.
+
+    A whole-row distinct then keeps the same rows as a distinct on the key, and
+    runs as a hash aggregate on the key's hash partitioning (keeping the first
+    of each key would need a sort of every row, payloads included).
+    """
+    return df.repartition(parallelism(df.sparkSession), *keys).distinct()
 
 
 def read_requests(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:

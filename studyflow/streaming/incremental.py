@@ -78,10 +78,10 @@ def decide_batch(spark: SparkSession, prepared: DataFrame, batch_id: int, tables
     """Store batch ``batch_id``'s new rows and write the outcome versions it decides; returns them.
 
     ``prepared`` holds the batch's rows with the engine columns of
-    :func:`studyflow.operators.dedup.prepare`.
+    :func:`studyflow.operators.dedup.prepare`; rows sharing an identity are copies.
     """
     ttl_us = ttl_seconds * 1_000_000
-    prepared = prepared.dropDuplicates(identity)
+    prepared = prepared.distinct()
     prior = read_batches(spark, tables.rows, before=batch_id)
     new = prepared if prior is None else prepared.join(
         prior.join(prepared.select("_bucket").distinct(), "_bucket", "left_semi").select(*identity),

@@ -16,7 +16,9 @@ the link of its own bucket (rows after it) or of the previous bucket (rows
 before its expiry).
 
 1. Rows that can be processed and are not inside a ledger mark are the
-   *candidates*; the ledger test is one existence join.
+   *candidates*. The ledger test is one existence join; rows of hot keys are
+   spread over several salts (their marks copied to each), since that join
+   type is not split by adaptive execution.
 2. The chain is the greedy sequence of candidates at least ``ttl`` apart.
    Keys with at most ``max_group_rows`` candidates fold their sorted
    ``(time, order)`` pairs in one group; the fold only appends on a link, so it
@@ -54,13 +56,53 @@ def ledger_marks(ledger: DataFrame) -> DataFrame:
                          F.unix_micros("expires_at").alias("_le"))
 
 
-def live_in(marks: DataFrame, key: Column, t_us: Column) -> Column:
-    """Boolean column: some mark of ``key`` covers instant ``t_us`` (an existence join)."""
+def live_in(marks: DataFrame, key: Column, t_us: Column, salt: Column | None = None) -> Column:
+    """Boolean column: some mark of ``key`` covers instant ``t_us`` (an existence join).
+
+    With ``salt``, marks carry a ``_salt`` column and only marks of the row's
+    salt are considered (see :func:`salted_marks`).
+    """
     cond = ((F.col("_lk") == key.outer()) & (F.col("_ls") <= t_us.outer())
             & (F.col("_le").isNull() | (t_us.outer() < F.col("_le"))))
+    if salt is not None:
+        cond = cond & (F.col("_salt") == salt.outer())
     return marks.where(cond).exists()
 
 
+# Hot keys' rows are spread over this many tasks for the ledger test.
+LEDGER_SALTS = 16
+
+
+def salted_marks(ledger: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Ledger marks with ``_salt``: one copy per salt for hot keys, salt 0 for the rest."""
+    marks = ledger_marks(ledger)
+    if hot is None:
+        return marks.withColumn("_salt", F.lit(0))
+    flagged = marks.join(F.broadcast(hot.select(F.col("_jk").alias("_lk"), F.lit(True).alias("_hot"))), "_lk", "left")
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(LEDGER_SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return flagged.select("_lk", "_ls", "_le", F.explode(salts).alias("_salt"))
+
+
+def row_salt(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Add ``_salt`` to engine rows: a hash of the row identity for hot keys, 0 otherwise."""
+    if hot is None:
+        return rows.withColumn("_salt", F.lit(0))
+    flagged = rows.join(F.broadcast(hot.select("_jk", F.lit(True).alias("_hot"))), "_jk", "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("_rid"), F.lit(LEDGER_SALTS))).otherwise(F.lit(0))
+    return flagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+
+
+def hot_keys(rows: DataFrame, max_group_rows: int) -> DataFrame | None:
+    """Keys holding more than ``max_group_rows`` rows, or None when there are none.
+
+    Counting is a partial aggregation, and at most |rows| / max_group_rows keys
+    can qualify, so the list is small enough to broadcast.
+    """
+    counts = rows.groupBy("_jk").agg(F.count(F.lit(1)).alias("_n"))
+    hot = materialize(counts.where(F.col("_n") > max_group_rows).select("_jk"), "hot-keys")
+    return None if hot.isEmpty() else hot
+
+
 def prepare(rows: DataFrame, *, key: str, time: str, order: list[str], good: Column,
             dedupable: Column, ttl_seconds: int, seed_e: Column | None = None) -> DataFrame:
     """Add the engine's columns to ``rows``.
@@ -88,32 +130,38 @@ def anchored_dedup(spark: SparkSession, prepared: DataFrame, *, ttl_seconds: int
 
     ``ledger`` marks (event_id, processed_at, expires_at) make a key live over
     [processed_at, expires_at), unbounded when expires_at is NULL. With
-    ``stage`` the labelled input is written out once, since it is read twice.
+    ``stage`` the input and the ledger-tested rows are written out once each,
+    since each is read more than once.
     """
     ttl_us = ttl_seconds * 1_000_000
+    if stage:
+        prepared = materialize(prepared, "rows")
+    hot = hot_keys(prepared, max_group_rows)
     if ledger is not None:
-        covered = F.col("_dedupable") & live_in(ledger_marks(ledger), F.col("_jk"), F.col("_t"))
+        salted = row_salt(prepared, hot)
+        covered = F.col("_dedupable") & live_in(salted_marks(ledger, hot), F.col("_jk"), F.col("_t"), F.col("_salt"))
+        full = salted.withColumn("_covered", F.coalesce(covered, F.lit(False))).drop("_salt")
+        if stage:
+            full = materialize(full, "full")
     else:
-        covered = F.lit(False)
-    full = prepared.withColumn("_covered", F.coalesce(covered, F.lit(False)))
-    if stage:
-        full = materialize(full, "full")
+        full = prepared.withColumn("_covered", F.lit(False))
     cand = (full.where(F.col("_good") & ~F.col("_covered"))
             .select("_jk", "_t", "_rid", "_bucket", "_seed_e"))
-    chain = find_chain(spark, cand, ttl_us=ttl_us, max_group_rows=max_group_rows)
+    chain = find_chain(spark, cand, ttl_us=ttl_us, hot=hot)
     return label(full, chain, ttl_us)
 
 
-def find_chain(spark: SparkSession, cand: DataFrame, *, ttl_us: int, max_group_rows: int) -> DataFrame:
-    """The processed links (_jk, _bucket, p=struct(_t, _rid)) of the candidates."""
-    counts = cand.groupBy("_jk").count()
-    heavy = counts.where(F.col("count") > max_group_rows).select("_jk")
-    if heavy.isEmpty():
+def find_chain(spark: SparkSession, cand: DataFrame, *, ttl_us: int, hot: DataFrame | None) -> DataFrame:
+    """The processed links (_jk, _bucket, p=struct(_t, _rid)) of the candidates.
+
+    Keys outside ``hot`` hold at most ``max_group_rows`` rows and fold in one
+    group; hot keys are decided bucket by bucket.
+    """
+    if hot is None:
         return _fold_chain(cand, ttl_us)
-    # At most |candidates| / max_group_rows keys can be heavy, so the list is small.
-    heavy = F.broadcast(heavy)
-    light = _fold_chain(cand.join(heavy, "_jk", "left_anti"), ttl_us)
-    return light.unionByName(_bucket_rounds_chain(spark, cand.join(heavy, "_jk", "left_semi"), ttl_us))
+    hot = F.broadcast(hot)
+    light = _fold_chain(cand.join(hot, "_jk", "left_anti"), ttl_us)
+    return light.unionByName(_bucket_rounds_chain(spark, cand.join(hot, "_jk", "left_semi"), ttl_us))
 
 
 def _fold_chain(cand: DataFrame, ttl_us: int) -> DataFrame:
@@ -140,7 +188,7 @@ def _bucket_rounds_chain(spark: SparkSession, cand: DataFrame, ttl_us: int) -> D
     """
     root = scratch_path(spark, "dedup-rounds")
     cand.write.partitionBy("_bucket").parquet(f"{root}/cand")
-    stored = spark.read.parquet(f"{root}/cand").withColumn("_bucket", F.col("_bucket").cast("bigint"))
+    stored = spark.read.schema(cand.schema).parquet(f"{root}/cand")
     link_schema = T.StructType([
         T.StructField("_jk", T.StringType()),
         T.StructField("_bucket", T.LongType()),

@@ -81,13 +81,42 @@ def consume_deliveries_stream_job(spark: SparkSession, stream: DataFrame, ledger
             decoded = decoded.where(F.col("usable") & ~F.col("id_generated"))
         decided = decide_batch(session, C.prepare_deliveries(decoded), batch_id, tables,
                                identity=DELIVERY_ID, ledger=ledger)
-        delivery_audit(C.finish(decided)).write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
+        finished = C.finish(decided)
+        delivery_audit(finished).write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
+        write_versions(finished, root, batch_id)
         if on_decided is not None:
             on_decided(session, decided, batch_id)
 
     return run(stream, handle, tables.checkpoint, available_now)
 
 
+def write_versions(finished: DataFrame, root: str, batch_id: int) -> None:
+    """Processed-event and ledger-mark versions of the rows a micro-batch decided.
+
+    A row's latest version wins, so a mark or processed event revised by a late
+    delivery disappears from the current views below.
+    """
+    processed = F.col("outcome") == dedup.PROCESSED
+    (finished.select(*C.PROCESSED_COLUMNS, processed.alias("is_processed"))
+     .write.mode("overwrite").parquet(f"{root}/processed/batch={batch_id}"))
+    (finished.select(*DELIVERY_ID, "event_id", F.col("delivered_at").alias("processed_at"), "expires_at",
+                     processed.alias("is_processed"))
+     .write.mode("overwrite").parquet(f"{root}/marks/batch={batch_id}"))
+
+
+def current_processed(spark: SparkSession, root: str) -> DataFrame:
+    """The processed-events table of a streaming worker: latest version of each row, processed ones."""
+    versions = read_batches(spark, f"{root}/processed")
+    return latest_versions(versions, DELIVERY_ID).where("is_processed").select(*C.PROCESSED_COLUMNS)
+
+
+def current_ledger(spark: SparkSession, root: str, ledger: DataFrame | None) -> DataFrame:
+    """The ledger of a streaming worker: its starting ledger plus the marks of currently processed rows."""
+    versions = read_batches(spark, f"{root}/marks")
+    marks = latest_versions(versions, DELIVERY_ID).where("is_processed").select("event_id", "processed_at", "expires_at")
+    return marks if ledger is None else ledger.select("event_id", "processed_at", "expires_at").unionByName(marks)
+
+
 def final_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return C.finish(current_outcomes(spark, StreamTables(root), DELIVERY_ID))
 
@@ -163,7 +192,11 @@ def consume_topic_stream(spark: SparkSession, data_dir: str, root: str | None =
         prepared = dedup.prepare(decoded, key="event_id", time="published_at", order=["message_id"],
                                  good=usable & F.col("has_keys"), dedupable=usable & ~F.col("id_generated"),
                                  ttl_seconds=schemas.TTL_SECONDS)
-        decide_batch(session, prepared, batch_id, tables, identity=["message_id"], ledger=ledger)
+        decided = decide_batch(session, prepared, batch_id, tables, identity=["message_id"], ledger=ledger)
+        (decided.select("message_id", "event_id", F.col("published_at").alias("processed_at"),
+                        F.timestamp_micros("_expires_us").alias("expires_at"),
+                        (F.col("outcome") == dedup.PROCESSED).alias("is_processed"))
+         .write.mode("overwrite").parquet(f"{root}/marks/batch={batch_id}"))
 
     run(table_source(spark, data_dir, "messages", schemas.MESSAGES, source), handle,
         tables.checkpoint)

@@ -125,3 +125,16 @@ def test_rejects_windows_count_each_request_once(spark, odd_dir, tmp_path):
     want = (checked.groupBy(F.window("received_at", "10 minutes").start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests"), F.sum((~F.col("accepted")).cast("long")).alias("rejected")))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_tables_match_batch(spark, odd_dir, tmp_path):
+    source = tmp_path / "deliveries"
+    split_by_time(table_path(odd_dir, "deliveries"), "delivered_at", source)
+    root = str(tmp_path / "state")
+    jobs.consume_deliveries_stream(spark, odd_dir, root=root, source=str(source))
+    settled = C.settle(spark, read_deliveries(spark, odd_dir), read_ledger(spark, odd_dir))
+    want = {(r.delivery_id, r.attempt) for r in C.processed_events(settled).collect()}
+    got = {(r.delivery_id, r.attempt) for r in jobs.current_processed(spark, root).collect()}
+    assert got == want
+    ledger = jobs.current_ledger(spark, root, read_ledger(spark, odd_dir))
+    assert ledger.count() == read_ledger(spark, odd_dir).count() + len(want)

@@ -3,8 +3,7 @@
 Every reader declares its schema, so nothing is inferred from the files, and
 collapses the exact copies the landing and export steps produce: a request id
 or a (delivery_id, attempt) pair that repeats always carries identical values.
-The collapse hash-partitions on the key into an explicit number of partitions,
-so the parsing that follows runs on every core even for a small table.
+The collapse is a hash aggregate that removes copies on the map side first.
 """
 
 from __future__ import annotations
@@ -26,11 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFra
 def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, for tables where rows sharing a key are exact copies.
 
-    A whole-row distinct then keeps the same rows as a distinct on the key, and
-    runs as a hash aggregate on the key's hash partitioning (keeping the first
-    of each key would need a sort of every row, payloads included).
+    A whole-row distinct then keeps the same rows as a distinct on ``keys``, as
+    a hash aggregate (keeping the first row of each key would sort every
+    payload). A large input is collapsed on the map side before the shuffle,
+    so even a row copied a billion times never gathers in one task. A small
+    input (scanned in fewer partitions than there are cores) is instead hash
+    partitioned on ``keys`` into one partition per core, so the parsing that
+    follows uses every core.
     """
-    return df.repartition(parallelism(df.sparkSession), *keys).distinct()
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return df.repartition(parallelism(spark), *keys).distinct()
+    return df.distinct()
 
 
 def read_requests(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:

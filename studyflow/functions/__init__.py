@@ -6,7 +6,6 @@ from studyflow.functions.json import (
     canonical_json,
     decode_utf8,
     field,
-    is_object,
     json_value,
     kind,
     number_value,
@@ -15,10 +14,10 @@ from studyflow.functions.json import (
     type_name,
     with_json,
 )
-from studyflow.functions.keys import event_id_parts, fresh_key
+from studyflow.functions.keys import fresh_key
 
 __all__ = [
-    "PARSE_OPTIONS", "canonical_json", "date_ok", "date_shape_ok", "decode_utf8", "event_id_parts",
-    "field", "fresh_key", "is_object", "json_value", "kind", "number_value", "object_size",
+    "PARSE_OPTIONS", "canonical_json", "date_ok", "date_shape_ok", "decode_utf8",
+    "field", "fresh_key", "json_value", "kind", "number_value", "object_size",
     "string_value", "thickness", "type_name", "with_json",
 ]

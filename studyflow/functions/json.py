@@ -121,10 +121,6 @@ def kind(v: Column, t: Column | None = None) -> Column:
     )
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(type_name(v).startswith("OBJECT"), F.lit(False))
-
-
 def string_value(v: Column) -> Column:
     """The text of a JSON string; NULL for every other kind."""
     return F.when(type_name(v) == "STRING", F.try_variant_get(v, "$", "string"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studyflow.functions.json import array_size, field, kind, object_size
-
 
 def fresh_key(namespace: str, *identity: Column) -> Column:
     """A UUID-shaped key derived from a delivery's identity.
@@ -16,28 +14,3 @@ def fresh_key(namespace: str, *identity: Column) -> Column:
     """
     h = F.sha2(F.concat_ws("|", F.lit(namespace), *[c.cast("string") for c in identity]), 256)
     return F.regexp_replace(h, r"^(.{8})(.{4})(.{4})(.{4})(.{12}).*$", "$1-$2-$3-$4-$5")
-
-
-def event_id_parts(v: Column) -> dict[str, Column]:
-    """Classify the ``event_id`` of a decoded object.
-
-    Returns columns:
-      ``id_kind``  - kind of the value (absent, null, string, number, boolean, array, object)
-      ``falsy``    - absent, null, false, a zero number, "", [] or {}: a fresh key is made
-      ``unusable`` - true or a non-empty array or object: no key can be stored for it
-      ``id_text``  - the key text: a string as is, a number by its digits
-    """
-    idv = field(v, "event_id")
-    k = kind(idv)
-    as_bool = F.try_variant_get(idv, "$", "boolean")
-    falsy = (
-        k.isin("absent", "null")
-        | ((k == "boolean") & ~F.coalesce(as_bool, F.lit(True)))
-        | ((k == "number") & (F.try_variant_get(idv, "$", "double") == 0))
-        | ((k == "string") & (F.try_variant_get(idv, "$", "string") == ""))
-        | ((k == "array") & (array_size(idv) == 0))
-        | ((k == "object") & (object_size(idv) == 0))
-    )
-    unusable = ~falsy & (((k == "boolean") & F.coalesce(as_bool, F.lit(False))) | k.isin("array", "object", "other"))
-    text = F.when(k.isin("string", "number"), F.try_variant_get(idv, "$", "string"))
-    return {"id_kind": k, "falsy": falsy, "unusable": unusable, "id_text": text}

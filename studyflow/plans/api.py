@@ -120,7 +120,7 @@ def requests_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = spark.read.schema(I.TOPIC_SCHEMA).parquet(tables.topic)
     deliveries = topic.select(F.col("request_id").alias("delivery_id"), F.lit(1).alias("attempt"),
                               "message_id", F.col("published_at").alias("delivered_at"), "payload")
-    settled = C.settle(spark, deliveries, None)
+    settled = materialize(C.settle(spark, deliveries, None), "settled")
     C.processed_events(settled).write.mode("overwrite").parquet(f"{root}/processed")
     C.updated_ledger(None, settled).write.mode("overwrite").parquet(f"{root}/ledger")
     return (settled.select(F.col("delivery_id").alias("request_id"), "patient_id", "modality", "event_id", "outcome"))

@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 
 import rules
 from studyflow import schemas
-from studyflow.operators import dedup
 from studyflow.plans import consume as C
 
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)

@@ -20,7 +20,7 @@ before its expiry).
    spread over several salts (their marks copied to each), since that join
    type is not split by adaptive execution.
 2. The chain is the greedy sequence of candidates at least ``ttl`` apart.
-   Keys with at most ``max_group_rows`` candidates fold their sorted
+   Keys with at most ``max_group_rows`` rows fold their candidates' sorted
    ``(time, order)`` pairs in one group; the fold only appends on a link, so it
    is linear. Keys above the bound (hot or faulty producers) never form one
    group: their candidates are written partitioned by bucket and each bucket is
@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from studyflow import schemas
 from studyflow.session import materialize, scratch_path
 
-# Candidates per key above which a key's chain is found bucket by bucket.
+# Rows per key above which a key is hot: its chain is found bucket by bucket.
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
 PROCESSED, DUPLICATE, FAILED = "processed", "duplicate", "failed"

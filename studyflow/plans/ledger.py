@@ -6,7 +6,7 @@ when expires_at is NULL. Exact repeats of a row count once.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,33 +71,68 @@ def ledger_lifetime_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_ledger_size_hourly(spark: SparkSession, data_dir: str, start: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Distinct keys live at each hour, from ``start`` to the hour of the latest delivery.
 
-    Marks are the ledger rows and the run's new marks. Each key's marks are
-    turned into ranges of hour indexes, merged per key, and counted with a
-    +1 / -1 sweep over the hour grid, so no mark is expanded hour by hour.
+    Marks are the ledger rows and the run's new marks (generated keys included).
     """
-    settled = C.settle(spark, read_deliveries(spark, data_dir), read_ledger(spark, data_dir))
-    settled = materialize(settled, "settled")
+    marks, last = _all_marks(spark, data_dir)
+    return live_keys_at(spark, marks, start, last, HOUR_US).withColumnRenamed("instant", "hour_start")
+
+
+DAY_US = 24 * HOUR_US
+
+
+@query
+def ledger_growth_daily(spark: SparkSession, data_dir: str, start: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per UTC day: marks written, marks expiring, and distinct keys still live at the day's end.
+
+    Sizes the ledger store: how fast it grows, how much expiry frees, and what
+    stays live. Days run from ``start`` to the day of the latest delivery.
+    """
+    marks, last = _all_marks(spark, data_dir)
+    first_day = F.lit(start).cast("date")
+    written = (marks.where(F.to_date("processed_at") >= first_day)
+               .groupBy(F.to_date("processed_at").alias("day")).agg(F.count(F.lit(1)).alias("marks_written")))
+    expiring = (marks.where(F.to_date("expires_at") >= first_day)
+                .groupBy(F.to_date("expires_at").alias("day")).agg(F.count(F.lit(1)).alias("marks_expiring")))
+    ends = live_keys_at(spark, marks, start + timedelta(days=1), last + timedelta(days=1), DAY_US).select(
+        F.date_sub(F.to_date("instant"), 1).alias("day"), F.col("live_keys").alias("live_at_end"))
+    return (ends.join(written, "day", "left").join(expiring, "day", "left")
+            .fillna(0, ["marks_written", "marks_expiring"])
+            .select("day", "marks_written", "marks_expiring", "live_at_end"))
+
+
+def _all_marks(spark: SparkSession, data_dir: str):
+    settled = materialize(C.settle(spark, read_deliveries(spark, data_dir), read_ledger(spark, data_dir)), "settled")
     marks = (read_ledger(spark, data_dir).select("event_id", "processed_at", "expires_at")
              .unionByName(C.marks(settled).select("event_id", "processed_at", "expires_at")))
-    last = settled.agg(F.max("delivered_at")).first()[0]
-    h0 = int(start.timestamp() * 1_000_000) // HOUR_US
-    h_last = int(last.timestamp() * 1_000_000) // HOUR_US if last is not None else h0 - 1
-    end_open = h_last + 1
-    # Hour index h (instant h0 + h hours) is covered by [s, e) when s <= instant < e.
-    first_h = F.ceil(F.unix_micros("processed_at") / F.lit(HOUR_US)).cast("bigint")
-    stop_h = F.when(F.col("expires_at").isNull(), F.lit(end_open)).otherwise(
-        F.ceil(F.unix_micros("expires_at") / F.lit(HOUR_US)).cast("bigint"))
-    ranges = (marks.select("event_id", F.greatest(first_h, F.lit(h0)).alias("s"),
-                           F.least(stop_h, F.lit(end_open)).alias("e"))
+    return marks, settled.agg(F.max("delivered_at")).first()[0]
+
+
+def live_keys_at(spark: SparkSession, marks: DataFrame, start: datetime, last: datetime | None,
+                 unit_us: int) -> DataFrame:
+    """Distinct keys live at each instant ``start + k * unit`` up to the one holding ``last``.
+
+    Each key's marks become ranges of instant indexes, merged per key, and are
+    counted with a +1 / -1 sweep over the grid of instants, so no mark is
+    expanded instant by instant.
+    """
+    i0 = int(start.timestamp() * 1_000_000) // unit_us
+    i_last = int(last.timestamp() * 1_000_000) // unit_us if last is not None else i0 - 1
+    end_open = i_last + 1
+    # Index i (instant i * unit) is covered by a mark [s, e) when s <= instant < e.
+    first_i = F.ceil(F.unix_micros("processed_at") / F.lit(unit_us)).cast("bigint")
+    stop_i = F.when(F.col("expires_at").isNull(), F.lit(end_open)).otherwise(
+        F.ceil(F.unix_micros("expires_at") / F.lit(unit_us)).cast("bigint"))
+    ranges = (marks.select("event_id", F.greatest(first_i, F.lit(i0)).alias("s"),
+                           F.least(stop_i, F.lit(end_open)).alias("e"))
               .where(F.col("s") < F.col("e")).distinct())
     merged = _merge_ranges(ranges)
-    deltas = (merged.select(F.col("s").alias("h"), F.lit(1).alias("d"))
-              .unionByName(merged.select(F.col("e").alias("h"), F.lit(-1).alias("d")))
-              .groupBy("h").agg(F.sum("d").alias("d")))
-    grid = spark.range(h0, end_open).withColumnRenamed("id", "h")
-    counted = grid.join(deltas, "h", "left").fillna(0, ["d"])
-    running = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counted.select(F.timestamp_micros(F.col("h") * F.lit(HOUR_US)).alias("hour_start"),
+    deltas = (merged.select(F.col("s").alias("i"), F.lit(1).alias("d"))
+              .unionByName(merged.select(F.col("e").alias("i"), F.lit(-1).alias("d")))
+              .groupBy("i").agg(F.sum("d").alias("d")))
+    grid = spark.range(i0, end_open).withColumnRenamed("id", "i")
+    counted = grid.join(deltas, "i", "left").fillna(0, ["d"])
+    running = Window.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.select(F.timestamp_micros(F.col("i") * F.lit(unit_us)).alias("instant"),
                           F.sum("d").over(running).cast("bigint").alias("live_keys"))
 
 

@@ -462,5 +462,18 @@ def score_events_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = processed.join(model, F.col("modality").eqNullSafe(F.col("m")), "left")
     finite_x = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     score = F.when(finite_x & (F.col("mad") > 0), F.abs(x - F.col("median")) / (F.lit(MAD_SCALE) * F.col("mad")))
-    return scored.select("delivery_id", "attempt", "event_id", "modality", "device_id", "slice_thickness",
-                         score.alias("score"), F.coalesce(score > OUTLIER_SCORE, F.lit(False)).alias("flagged"))
+    return scored.select("delivery_id", "attempt", "delivered_at", "event_id", "modality", "device_id",
+                         "slice_thickness", score.alias("score"),
+                         F.coalesce(score > OUTLIER_SCORE, F.lit(False)).alias("flagged"))
+
+
+@query
+def thickness_outliers_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and device: processed studies, how many the per-event model flags, and the worst score.
+
+    A scanner whose share of flagged studies jumps is likely miscalibrated.
+    """
+    scored = score_events_model(spark, data_dir)
+    return (scored.groupBy(F.to_date("delivered_at").alias("day"), "device_id")
+            .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("flagged").cast("long")).alias("flagged"),
+                 F.max("score").alias("max_score")))

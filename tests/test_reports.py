@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter, defaultdict
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -208,3 +208,28 @@ def test_retry_and_dead_letters(spark, odd_dir, settled):
         if top.outcome == "failed" and top.attempt < 5:
             want_retry[d] = top.attempt + 1
     assert retries == want_retry
+
+
+def test_ledger_growth_daily(spark, odd_dir, settled):
+    marks = [(r.event_id, r.processed_at, r.expires_at) for r in read_ledger(spark, odd_dir).collect()]
+    marks += [(r.event_id, r.delivered_at, r.expires_at) for r in settled if r.outcome == "processed"]
+    rows = {r.day: r for r in L.ledger_growth_daily(spark, odd_dir).collect()}
+    start = L.DEFAULT_AS_OF.date()
+    last = max(r.delivered_at for r in settled).date()
+    assert sorted(rows) == [start + timedelta(days=k) for k in range((last - start).days + 1)]
+    for day, r in rows.items():
+        end = micros(datetime(day.year, day.month, day.day, tzinfo=timezone.utc)) + 86_400 * US
+        assert r.marks_written == sum(1 for _, p, _ in marks if datetime.fromtimestamp(micros(p) / US, timezone.utc).date() == day)
+        assert r.marks_expiring == sum(1 for _, _, e in marks
+                                       if e is not None and datetime.fromtimestamp(micros(e) / US, timezone.utc).date() == day)
+        live = {k for k, p, e in marks if micros(p) <= end and (e is None or end < micros(e))}
+        assert r.live_at_end == len(live)
+
+
+def test_outliers_agree_with_scores(spark, odd_dir):
+    scores = W.score_events_model(spark, odd_dir).collect()
+    assert scores and all(r.score is None or r.score >= 0 for r in scores)
+    per = Counter((datetime.fromtimestamp(micros(r.delivered_at) / US, timezone.utc).date(), r.device_id)
+                  for r in scores if r.flagged)
+    got = {(r.day, r.device_id): r.flagged for r in W.thickness_outliers_by_device(spark, odd_dir).collect()}
+    assert {k: v for k, v in got.items() if v} == dict(per)

@@ -59,13 +59,16 @@ def ledger_marks(ledger: DataFrame) -> DataFrame:
 def live_in(marks: DataFrame, key: Column, t_us: Column, salt: Column | None = None) -> Column:
     """Boolean column: some mark of ``key`` covers instant ``t_us`` (an existence join).
 
-    With ``salt``, marks carry a ``_salt`` column and only marks of the row's
-    salt are considered (see :func:`salted_marks`).
+    With ``salt``, marks carry a ``_mark_salt`` column and only marks of the
+    row's salt are considered (see :func:`salted_marks`). The outer columns must
+    not share a name with any column of the ledger (``event_id``,
+    ``processed_at``, ``expires_at``): the analyzer would resolve such a name
+    inside the subquery.
     """
     cond = ((F.col("_lk") == key.outer()) & (F.col("_ls") <= t_us.outer())
             & (F.col("_le").isNull() | (t_us.outer() < F.col("_le"))))
     if salt is not None:
-        cond = cond & (F.col("_salt") == salt.outer())
+        cond = cond & (F.col("_mark_salt") == salt.outer())
     return marks.where(cond).exists()
 
 
@@ -74,13 +77,13 @@ LEDGER_SALTS = 16
 
 
 def salted_marks(ledger: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Ledger marks with ``_salt``: one copy per salt for hot keys, salt 0 for the rest."""
+    """Ledger marks with ``_mark_salt``: one copy per salt for hot keys, salt 0 for the rest."""
     marks = ledger_marks(ledger)
     if hot is None:
-        return marks.withColumn("_salt", F.lit(0))
+        return marks.withColumn("_mark_salt", F.lit(0))
     flagged = marks.join(F.broadcast(hot.select(F.col("_jk").alias("_lk"), F.lit(True).alias("_hot"))), "_lk", "left")
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(LEDGER_SALTS - 1))).otherwise(F.array(F.lit(0)))
-    return flagged.select("_lk", "_ls", "_le", F.explode(salts).alias("_salt"))
+    return flagged.select("_lk", "_ls", "_le", F.explode(salts).alias("_mark_salt"))
 
 
 def row_salt(rows: DataFrame, hot: DataFrame | None) -> DataFrame:

@@ -233,3 +233,132 @@ def test_outliers_agree_with_scores(spark, odd_dir):
                   for r in scores if r.flagged)
     got = {(r.day, r.device_id): r.flagged for r in W.thickness_outliers_by_device(spark, odd_dir).collect()}
     assert {k: v for k, v in got.items() if v} == dict(per)
+
+
+def test_rebuild_ledger(spark, odd_dir, settled):
+    marks = [(r.event_id, micros(r.processed_at), None if r.expires_at is None else micros(r.expires_at))
+             for r in read_ledger(spark, odd_dir).collect()]
+    marks += [(r.event_id, micros(r.delivered_at), micros(r.delivered_at) + 86_400 * US)
+              for r in settled if r.outcome == "processed" and not r.id_generated]
+    as_of = max(micros(r.delivered_at) for r in settled)
+    best = {}
+    for k, p, e in marks:
+        if p <= as_of:
+            rank = (e is None, e or 0, p)
+            if k not in best or rank > best[k][0]:
+                best[k] = (rank, p, e)
+    want = {k: (p, e) for k, (_, p, e) in best.items() if e is None or e > as_of}
+    got = {r.event_id: (micros(r.processed_at), None if r.expires_at is None else micros(r.expires_at))
+           for r in W.rebuild_ledger(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_capped_retry_loop(spark, odd_dir):
+    capped = read_deliveries(spark, odd_dir).where("attempt <= 5")
+    rows = C.settle(spark, capped, read_ledger(spark, odd_dir)).collect()
+    per = defaultdict(list)
+    for r in rows:
+        per[r.delivery_id].append(r)
+    got = {r.delivery_id: r for r in W.retry_failed_deliveries(spark, odd_dir).collect()}
+    assert set(got) == set(per)
+    for d, rs in per.items():
+        decided = sorted((r.attempt, r.outcome) for r in rs if r.outcome != "failed")
+        if decided:
+            state = decided[0][1]
+        elif any(r.attempt == 5 for r in rs):
+            state = "dead_lettered"
+        else:
+            state = "pending"
+        assert (got[d].attempts, got[d].state) == (len({r.attempt for r in rs}), state)
+
+
+def test_worker_breakdowns(spark, odd_dir, settled):
+    failed = Counter()
+    failed_messages = defaultdict(set)
+    for r in settled:
+        if r.outcome == "failed":
+            reason = "bad_payload" if r.problem else "bad_event_id" if not r.usable else "missing_key"
+            key = (datetime.fromtimestamp(micros(r.delivered_at) / US, timezone.utc).date(), reason)
+            failed[key] += 1
+            failed_messages[key].add(r.message_id)
+    got = {(r.day, r.reason): (r.failures, r.messages) for r in W.failures_by_reason_daily(spark, odd_dir).collect()}
+    assert got == {k: (v, len(failed_messages[k])) for k, v in failed.items()}
+
+    producers = {m.message_id: m.producer for m in read_messages(spark, odd_dir).collect()}
+    want = Counter((producers.get(r.message_id), r.outcome) for r in settled)
+    got = {(r.producer, r.outcome): r.deliveries for r in W.producer_outcomes(spark, odd_dir).collect()}
+    assert got == dict(want)
+
+    processed = [r for r in settled if r.outcome == "processed"]
+    by_modality = defaultdict(list)
+    for r in processed:
+        by_modality[r.modality].append(r.patient_id)
+    got = {r.modality: (r.events, r.patients) for r in W.distinct_patients_per_modality(spark, odd_dir).collect()}
+    assert got == {m: (len(v), len({p for p in v if p is not None})) for m, v in by_modality.items()}
+
+    history = defaultdict(list)
+    for r in processed:
+        if r.patient_id is not None:
+            history[r.patient_id].append(r)
+    for r in W.patient_study_history(spark, odd_dir).collect():
+        rs = history[r.patient_id]
+        assert r.events == len(rs)
+        assert r.study_dates == len({x.study_date for x in rs if x.study_date is not None})
+        assert r.modalities == sorted({x.modality for x in rs if x.modality is not None})
+    assert W.patient_study_history(spark, odd_dir).count() == len(history)
+
+    devices = Counter(r.device_id for r in processed if r.device_id is not None)
+    n = sum(devices.values())
+    got = {r.device_id: r.events for r in W.approx_top_devices(spark, odd_dir).collect()}
+    assert all(devices[d] >= 0.005 * n and abs(c - devices[d]) <= 0.005 * n for d, c in got.items())
+    assert {d for d, c in devices.items() if c >= 0.01 * n} <= set(got)
+
+
+def test_lookup_and_audit(spark, odd_dir, settled):
+    led = defaultdict(list)
+    for r in read_ledger(spark, odd_dir).collect():
+        led[r.event_id].append((micros(r.processed_at), None if r.expires_at is None else micros(r.expires_at)))
+    got = {(r.delivery_id, r.attempt): r.live for r in W.lookup_processed(spark, odd_dir).collect()}
+    for r in settled:
+        if not r.usable:
+            assert (r.delivery_id, r.attempt) not in got
+            continue
+        t = micros(r.delivered_at)
+        live = not r.id_generated and any(s <= t and (e is None or t < e) for s, e in led[r.event_id])
+        assert got[(r.delivery_id, r.attempt)] == live
+
+    audit = W.audit_log(spark, odd_dir)
+    worker_events = Counter(r.event for r in audit.where("source = 'delivery'").collect())
+    outcomes = Counter(r.outcome for r in settled)
+    assert worker_events == Counter({"processing_event": outcomes["processed"],
+                                     "duplicate_event_skipped": outcomes["duplicate"],
+                                     "failed_to_process": outcomes["failed"]})
+    accepted = sum(1 for r in V.validate_events(read_requests(spark, odd_dir)).collect() if r.accepted)
+    api_events = Counter(r.event for r in audit.where("source = 'request'").collect())
+    assert api_events == Counter({"received_event": accepted, "published_event": accepted})
+
+
+def test_payload_conflicts_and_hourly_keys(spark, odd_dir, settled):
+    contents = defaultdict(set)
+    deliveries = Counter()
+    hours = defaultdict(set)
+    hour_count = Counter()
+    for r in read_deliveries(spark, odd_dir).collect():
+        problem, obj = rules.decode_problem(bytes(r.payload))
+        if problem:
+            continue
+        key, generated, usable = rules.event_key(obj, None)
+        if generated or not usable:
+            continue
+        contents[key].add(json.dumps(obj, sort_keys=True))
+        deliveries[key] += 1
+        h = micros(r.delivered_at) // (3600 * US)
+        hours[h].add(key)
+        hour_count[h] += 1
+    want = {k: (len(v), deliveries[k]) for k, v in contents.items() if len(v) >= 2}
+    got = {r.event_id: (r.contents, r.deliveries) for r in W.id_payload_conflicts(spark, odd_dir).collect()}
+    assert got == want
+    for r in W.approx_distinct_event_ids_hourly(spark, odd_dir).collect():
+        h = micros(r.hour_start) // (3600 * US)
+        assert r.deliveries == hour_count[h]
+        assert abs(r.keys - len(hours[h])) <= 0.05 * len(hours[h])

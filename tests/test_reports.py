@@ -362,3 +362,25 @@ def test_payload_conflicts_and_hourly_keys(spark, odd_dir, settled):
         h = micros(r.hour_start) // (3600 * US)
         assert r.deliveries == hour_count[h]
         assert abs(r.keys - len(hours[h])) <= 0.05 * len(hours[h])
+
+
+def test_lag_quantiles_within_rank_bounds(spark, odd_dir):
+    from studyflow.plans import topic
+
+    first = {}
+    for r in read_deliveries(spark, odd_dir).collect():
+        t = micros(r.delivered_at)
+        first[r.message_id] = min(first.get(r.message_id, t), t)
+    lags = defaultdict(list)
+    for m in read_messages(spark, odd_dir).collect():
+        if m.message_id in first:
+            lags[m.producer].append((first[m.message_id] - micros(m.published_at)) / US)
+    rows = topic.approx_delivery_lag_quantiles(spark, odd_dir).collect()
+    assert {r.producer for r in rows} == set(lags)
+    for r in rows:
+        xs = sorted(lags[r.producer])
+        assert r.n == len(xs)
+        for q, got in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            target = math.ceil(q * len(xs))
+            ranks = [i + 1 for i, x in enumerate(xs) if abs(x - got) < 1e-6]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(xs)

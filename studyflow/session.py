@@ -92,8 +92,8 @@ def materialize(df, name: str = "stage"):
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Partitions for CPU-heavy row-local work: the shuffle width, at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions to spread a small input over for CPU-heavy row-local work: one per core."""
+    return spark.sparkContext.defaultParallelism
 
 
 def spread(df):

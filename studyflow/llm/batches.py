@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import studyflow
 
@@ -36,6 +37,11 @@ def map_batches(rows: DataFrame, run, schema: str) -> DataFrame:
     return rows.mapInPandas(run, schema)
 
 
+def with_row(docs: DataFrame, **columns) -> DataFrame:
+    """Each row whole, as the struct ``row``, beside computed columns; names inside it can't clash."""
+    return docs.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])
+
+
 def blocks(frames: Iterator[pd.DataFrame], rows: int = ROWS_AT_ONCE) -> Iterator[pd.DataFrame]:
     """Cut batches into blocks of few rows, so that intermediate arrays stay small."""
     for frame in frames:

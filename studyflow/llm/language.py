@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyflow.llm.batches import blocks, map_batches, text_bytes
+from studyflow.llm.batches import blocks, map_batches, ship_package, text_bytes, with_row
 from studyflow.session import query
 from studyflow.sources.tables import table_path
 
@@ -104,21 +104,32 @@ def fit(labelled: DataFrame, max_labelled: int = 2000, clusters: int = 3) -> Cen
     return learn(np.array([r["counts"] for r in found]), [r["lang"] for r in found], clusters)
 
 
-def identify(docs: DataFrame, model: CentroidModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Language of every whole text: ``lang_pred``, ``score`` (cosine, 0 to 1) and ``accepted``.
+def language_of(spark: SparkSession, text: Column, model: CentroidModel) -> Column:
+    """Language of a text column: a struct of ``lang_pred``, ``score`` (cosine, 0 to 1) and ``accepted``.
 
     A null text or one without a letter is ``und`` with score 0 and not
-    accepted; so is no other text named ``und``. One row per input row.
+    accepted; no other text is ``und``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("lang_pred string, score double, accepted boolean")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        parts = [shared.value.predict(part["text"]) for part in blocks([texts.to_frame("text")])]
+        return pd.concat(parts, ignore_index=True)
+
+    return predict(text)
+
+
+def identify(docs: DataFrame, model: CentroidModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Language of every whole text: ``key`` and the fields of ``language_of``, one row per input row."""
+    return docs.select(key, language_of(docs.sparkSession, F.col(text), model).alias("found")).select(key, "found.*")
 
-    def run(frames):
-        for frame in blocks(frames):
-            yield shared.value.predict(frame["text"]).assign(key=frame["key"].values)[["key", "lang_pred", "score", "accepted"]]
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return map_batches(rows, run, f"key {rows.schema['key'].dataType.simpleString()}, lang_pred string, score double, accepted boolean"
-    ).withColumnRenamed("key", key)
+def keep_known(docs: DataFrame, model: CentroidModel) -> DataFrame:
+    """The rows whose language the model accepts, unchanged."""
+    rows = with_row(docs, found=language_of(docs.sparkSession, F.col("text"), model))
+    return rows.where("found.accepted").select("row.*")
 
 
 def held_out(key: str = "doc_id"):

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyflow.llm.batches import blocks, map_batches, text_bytes
+from studyflow.llm.batches import blocks, map_batches, text_bytes, with_row
 from studyflow.llm.components import connected_components
 from studyflow.llm.words import mix, sequence_hashes, word_hashes
 from studyflow.session import materialize, query
@@ -118,6 +118,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id are documents of their own, and kept or dropped together; a row
     without a doc_id is kept only if its whole group has none.
     """
+    return _grouped(docs, width, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group, that of smallest doc_id, unchanged; rows without words all stay."""
+    found = _grouped(docs, width, percent)
+    per_text = materialize(found.groupBy("group", "doc_id", "copy").agg(F.count("*").alias("times")), "groups")
+    first = per_text.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "copy", "times")).alias("first"))
+    chosen = first.select("first.*", F.lit(True).alias("single")).unionByName(
+        per_text.where("group is null").select("doc_id", "copy", "times", F.lit(False).alias("single")))
+    chosen = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("copy").alias("chosen_copy"),
+                           (F.col("single") & (F.col("times") > 1)).alias("repeated"))
+    rows = with_row(docs, doc_id=F.col("doc_id"), copy=F.xxhash64("text")).join(
+        chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("copy") == F.col("chosen_copy")))
+    # Only rows that repeat id and text have to meet again.
+    once = rows.where("repeated").dropDuplicates(["doc_id", "copy"])
+    return rows.where("not repeated").unionByName(once).select("row.*")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The columns of ``near_duplicates``, a hash of the text (copy) and the group's number (null without words)."""
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
     signed = materialize(_signatures(docs, width), "signatures")
     nodes = materialize(
@@ -155,9 +176,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         roots = nodes.select("node", F.col("node").alias("root")).limit(0)
     grouped = nodes.join(roots, "node", "left").select("fingerprint", "first_id", F.coalesce("root", "node").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = signed.join(grouped.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint", "left")
+    found = signed.join(grouped.join(lowest, "root").select("fingerprint", "component_id", F.col("root").alias("group")), "fingerprint", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return found.select("doc_id", "copy", "group", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 @query

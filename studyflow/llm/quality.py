@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyflow.llm.batches import with_row
 from studyflow.session import query
 from studyflow.sources.tables import table_path
 
@@ -236,6 +237,11 @@ def judge(docs: DataFrame, rules: DecisionList, keep: list[str] | None = None) -
     ).withColumn("rule", rules.verdict()).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def keep_good(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """The rows whose text passes the base checks and all rules, unchanged."""
+    return judge(with_row(docs, text=F.col("text")), rules, keep=["row"]).where("kept").select("row.*")
+
+
 @query
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every document, by rules learned from the labelled ones."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow.llm.automaton import SuffixAutomaton
-from studyflow.llm.batches import blocks, map_batches, text_bytes
+from studyflow.llm.batches import blocks, map_batches, ship_package, text_bytes, with_row
 from studyflow.llm.words import sequence_hashes, word_hashes
 from studyflow.session import materialize, query
 from studyflow.sources.tables import table_path
@@ -89,23 +89,25 @@ def _match(rows: DataFrame, window: int) -> DataFrame:
                        "open array<int>, hashes array<long>")
 
 
-def _remove(docs: DataFrame, window: int) -> DataFrame:
-    """Drop the words of the windows in ``spans`` (pairs: first window, past last)."""
-    def run(frames):
-        for frame in blocks(frames):
-            out = []
-            for doc, text, spans in zip(frame["doc_id"], frame["text"], frame["spans"]):
-                words = text_bytes(text).split()
-                keep = None
-                if spans is not None and len(spans):
-                    keep = np.ones(len(words), bool)
-                    for a, b in np.asarray(spans).reshape(-1, 2):
-                        keep[a:b + window - 1] = False
-                kept = words if keep is None else [words[i] for i in np.flatnonzero(keep)]
-                out.append((doc, len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
-            yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept_text"])
+def _kept_words(spark: SparkSession, window: int):
+    """A function of (text, spans): what is left without the words of the windows in spans (pairs: first, past last)."""
+    ship_package(spark)
 
-    return map_batches(docs, run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept_text string")
+    @F.pandas_udf("n_words long, n_removed long, kept_text string")
+    def kept(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, pairs in zip(texts, spans):
+            words = text_bytes(text).split()
+            left = words
+            if pairs is not None and len(pairs):
+                keep = np.ones(len(words), bool)
+                for a, b in np.asarray(pairs).reshape(-1, 2):
+                    keep[a:b + window - 1] = False
+                left = [words[i] for i in np.flatnonzero(keep)]
+            out.append((len(words), len(words) - len(left), b" ".join(left).decode("utf-8", "surrogatepass")))
+        return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
+
+    return kept
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -150,12 +152,30 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     words left, joined by a space), one row per input row; a null text has no
     words. Rows that repeat a doc_id don't repeat each other.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
-    return _remove(docs.join(repeated_spans(docs, window), ["doc_id", "copy"], "left").select("doc_id", "text", "spans"), window)
+    return _cleaned(docs, window).select("row.doc_id", "found.*")
+
+
+def _cleaned(docs: DataFrame, window: int) -> DataFrame:
+    """Each row whole (``row``) with what is left of its text (``found``)."""
+    rows = with_row(docs, doc_id=F.col("doc_id"), text=F.col("text"), copy=F.xxhash64("text"))
+    spans = repeated_spans(rows.drop("row"), window)
+    kept = _kept_words(docs.sparkSession, window)
+    return rows.join(spans, ["doc_id", "copy"], "left").select("row", kept("text", "spans").alias("found"))
+
+
+def drop_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows with repeated passages cut from ``text`` (and ``n_chars``, if there, counted anew).
+
+    Texts without any are unchanged, rows of which nothing is left go.
+    """
+    rows = _cleaned(docs, window).where("found.n_removed = 0 or found.n_removed < found.n_words")
+    text = F.when(F.col("found.n_removed") > 0, F.col("found.kept_text")).otherwise(F.col("row.text"))
+    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    return rows.select(*[changed[c].alias(c) if c in changed else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 @query
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without repeated passages of 13 words or more; counts and a digest of what is kept."""
-    return remove_repeats(spark.read.parquet(table_path(data_dir, "documents"))).select(
+    return remove_repeats(spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

@@ -72,7 +72,7 @@ def _cluster(vectors: np.ndarray, clusters: int, steps: int = 12) -> np.ndarray:
 
 def learn(counts: np.ndarray, languages: list[str], clusters: int = 3) -> CentroidModel:
     """Fit weights, centroids and the rejection floor to trigram counts of labelled texts."""
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
+    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype("f4")
     vectors = unit_rows(np.log1p(counts) * weights)
     centroids, names = [], []
     for language in sorted(set(languages)):
@@ -93,15 +93,16 @@ def fit(labelled: DataFrame, max_labelled: int = 2000, clusters: int = 3) -> Cen
     def count(frames):
         for frame in blocks(frames):
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang": frame["lang"],
-                                "counts": [trigram_counts(t).astype("f4") for t in frame["text"]]})
+                                "counts": [trigram_counts(t).astype("<f4").tobytes() for t in frame["text"]]})
 
     sample = rows.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
     kind = sample.schema["doc_id"].dataType.simpleString()
-    found = map_batches(sample, count, f"doc_id {kind}, lang string, counts array<float>").collect()
+    found = map_batches(sample, count, f"doc_id {kind}, lang string, counts binary").collect()
     if not found:
         raise ValueError("no labelled text to learn languages from")
     found.sort(key=lambda r: (r["doc_id"], r["lang"]))
-    return learn(np.array([r["counts"] for r in found]), [r["lang"] for r in found], clusters)
+    counts = np.frombuffer(b"".join(r["counts"] for r in found), "<f4").reshape(len(found), DIMENSIONS)
+    return learn(counts, [r["lang"] for r in found], clusters)
 
 
 def language_of(spark: SparkSession, text: Column, model: CentroidModel) -> Column:

@@ -56,33 +56,56 @@ def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), run, f"anchor long, doc_id {docs.schema['doc_id'].dataType.simpleString()}")
 
 
+CUT = "reference {0}, share int, doc_id {0}, copy long, is_reference boolean, starts array<int>, passages array<string>"
+
+
+def _cut(rows: DataFrame, window: int) -> DataFrame:
+    """The passages of each text around its recurring anchors: its own (as a reference), and those it shares with each reference."""
+    def run(frames):
+        for frame in blocks(frames):
+            out = []
+            texts = [text_bytes(t) for t in frame["text"]]
+            for doc, copy, shares, own, shared, text, hashed in zip(
+                    frame["doc_id"], frame["copy"], frame["shares"], frame["own"], frame["shared"], texts, word_hashes(texts)):
+                words, found = text.split(), window_anchors(hashed, window)
+
+                def passages(anchors):
+                    stretches = _stretches(np.isin(found, anchors))
+                    return [a for a, _ in stretches], [b" ".join(words[a:b + window - 1]).decode("utf-8", "surrogatepass") for a, b in stretches]
+
+                if own is not None:
+                    cut = passages(own)
+                    out += [(doc, share, doc, copy, True, *cut) for share in range(int(shares))]
+                for one in shared if shared is not None else ():
+                    out.append((one["reference"], one["share"], doc, copy, False, *passages(one["anchors"])))
+            yield pd.DataFrame(out, columns=["reference", "share", "doc_id", "copy", "is_reference", "starts", "passages"])
+
+    return map_batches(rows, run, CUT.format(rows.schema["doc_id"].dataType.simpleString()))
+
+
 def _match(rows: DataFrame, window: int) -> DataFrame:
-    """Stream rows ordered by reference: first the reference's text and anchors, then the later documents."""
+    """Stream passages ordered by reference: first the reference's own, then those of later documents."""
     def run(frames):
-        automaton = anchors = share = None
+        automaton = share = known = None
         for frame in blocks(frames):
             out = []
-            hashed = word_hashes([text_bytes(t) for t in frame["text"]])
-            for reference, part, doc, copy, own_anchors, words in zip(
-                    frame["reference"], frame["share"], frame["doc_id"], frame["copy"], frame["anchors"], hashed):
-                found = window_anchors(words, window)
-                if own_anchors is not None:
-                    passages = [words[a:b + window - 1].tolist() for a, b in _stretches(np.isin(found, own_anchors))]
-                    if share == (reference, part):  # another row of the same id
-                        anchors, known = np.union1d(anchors, own_anchors), [*known, *passages]
-                    else:
-                        anchors, known, share = own_anchors, passages, (reference, part)
-                    automaton = None
+            for reference, part, doc, copy, is_reference, starts, passages in frame.itertuples(index=False, name=None):
+                hashed = list(word_hashes([text_bytes(p) for p in passages]))
+                if is_reference:
+                    # Rows that repeat the reference's id add to its passages.
+                    known = [*(known if share == (reference, part) else ()), *(h.tolist() for h in hashed)]
+                    automaton, share = None, (reference, part)
                     continue
                 automaton = automaton or SuffixAutomaton(known)
-                repeated = np.zeros(len(found), bool)
-                shared = np.isin(found, anchors)
-                for a, b in _stretches(shared):
-                    lengths = np.array(automaton.matching_statistics(words[a:b + window - 1].tolist()))
-                    repeated[a:b] = lengths[window - 1:] >= window
-                open_windows = np.flatnonzero(shared & ~repeated)
-                out.append((doc, copy, np.array(_stretches(repeated), np.int32).ravel(), open_windows.astype(np.int32),
-                            sequence_hashes(words, window)[open_windows].view(np.int64)))
+                spans, places, hashes = [], [], []
+                for start, words in zip(starts, hashed):
+                    lengths = np.array(automaton.matching_statistics(words.tolist()))
+                    repeated = lengths[window - 1:] >= window
+                    spans += [start + place for stretch in _stretches(repeated) for place in stretch]
+                    left = np.flatnonzero(~repeated)
+                    places.append(start + left)
+                    hashes.append(sequence_hashes(words, window)[left].view(np.int64))
+                out.append((doc, copy, spans, np.concatenate(places).astype(np.int32), np.concatenate(hashes)))
             yield pd.DataFrame(out, columns=["doc_id", "copy", "spans", "open", "hashes"])
 
     return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, copy long, spans array<int>, "
@@ -121,17 +144,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     recurring = materialize(
         anchors.groupBy("anchor").agg(F.min("doc_id").alias("reference"), F.max("doc_id").alias("last")).where("reference < last"), "anchors")
     pairs = materialize(anchors.join(recurring.select("anchor", "reference"), "anchor").where("doc_id > reference")
-                        .select("reference", "doc_id").distinct(), "pairs")
+                        .groupBy("reference", "doc_id").agg(F.collect_set("anchor").alias("anchors")), "pairs")
     shares = pairs.groupBy("reference").agg(F.ceil(F.count("*") / DOCUMENTS_PER_SHARE).cast("int").alias("shares"))
-    own = recurring.groupBy("reference").agg(F.collect_list("anchor").alias("anchors")).join(shares, "reference")
-    references = named.join(own, named["doc_id"] == own["reference"]).select(
-        "reference", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "doc_id", "copy", "anchors", "text")
-    later = pairs.join(shares, "reference").withColumn(
-        "share", F.pmod(F.xxhash64("doc_id"), F.col("shares")).cast("int")).select("reference", "share", "doc_id")
-    later = later.join(named, "doc_id").select(
-        "reference", "share", "doc_id", "copy", F.lit(None).cast("array<long>").alias("anchors"), "text")
-    rows = references.unionByName(later).repartition("reference", "share").sortWithinPartitions(
-        "reference", "share", F.col("anchors").isNull())
+    own = recurring.groupBy("reference").agg(F.collect_list("anchor").alias("own")).join(shares, "reference")
+    # A document has at most as many references as anchors.
+    shared = pairs.join(shares, "reference").groupBy("doc_id").agg(F.collect_list(F.struct(
+        "reference", F.pmod(F.xxhash64("doc_id"), F.col("shares")).cast("int").alias("share"), "anchors")).alias("shared"))
+    wanted = own.withColumnRenamed("reference", "doc_id").join(shared, "doc_id", "full")
+    cuts = _cut(named.join(wanted, "doc_id").select("doc_id", "copy", "text", "shares", "own", "shared"), window)
+    rows = cuts.repartition("reference", "share").sortWithinPartitions("reference", "share", F.desc("is_reference"))
     matched = materialize(_match(rows, window), "matched")
 
     left_open = matched.select("doc_id", "copy", F.explode(F.arrays_zip("open", "hashes")).alias("w")).select(

@@ -29,6 +29,7 @@ from studyflow.sources.tables import table_path
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
+KNOWN_UNITS = 1_000_000  # words whose ids a task remembers
 _encoders: dict[int, UnitEncoder] = {}
 
 
@@ -45,7 +46,7 @@ def _encoder(definition: str) -> UnitEncoder:
         def encode_units(units: list[str]) -> list[bytes]:
             return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(units, add_special_tokens=False)]
 
-        _encoders[key] = UnitEncoder(encode_units)
+        _encoders[key] = UnitEncoder(encode_units, KNOWN_UNITS)
     return _encoders[key]
 
 

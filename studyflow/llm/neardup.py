@@ -5,7 +5,7 @@ value, so a signature needs half as many permutations. Signatures are cut into
 bands; documents that share a band's key are candidates. Equal shingle sets
 form one class before anything is compared. Within a bucket of candidates a few
 leaders are compared with the rest, links are confirmed on the full sets, and
-only members that are still in different components go on, against twice as
+only members that are still in different components go on, against eight times as
 many leaders: groups of copies collapse at once, and no pair is left out.
 """
 
@@ -92,14 +92,18 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _next_leaders(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of up to ``leaders`` members of each undecided bucket with the others, and the members left for later."""
+    """Pairs of the ``leaders`` heaviest members of each undecided bucket with the others, and the members left for later.
+
+    A member's weight is how many others its buckets hold. The text that others
+    were edited from shares most bands, so it comes first and links them all.
+    """
     spread = members.groupBy("bucket").agg(F.min("root").alias("low_root"), F.max("root").alias("high_root")).where("low_root < high_root")
     members = materialize(members.join(spread.select("bucket"), "bucket"), "members")
     # A bounded list of each bucket's first members, gathered by partial aggregation.
     if leaders == 1:
-        chosen = members.groupBy("bucket").agg(F.min("node").alias("leader"))
+        chosen = members.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"))
     else:
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
         chosen = members.select("bucket", "node", rank.alias("rank")).where(F.col("rank") <= leaders).select(
             "bucket", F.col("node").alias("leader"))
     roots = members.select("bucket", F.col("node").alias("leader"), F.col("root").alias("leader_root"))
@@ -146,8 +150,10 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
             F.min(F.struct("doc_id", "copy")).alias("sample"), F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "bucket").withColumn("root", F.col("node")), "members")
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    members = materialize(members.drop("n").join(weights, "node"), "members")
     wanted = nodes.join(members.select("node").distinct(), "node").select(
         "node", F.col("sample.doc_id").alias("sample_id"), F.col("sample.copy").alias("copy"))
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["sample_id"]) & (docs["copy"] == wanted["copy"])).select("node", "text")
@@ -157,7 +163,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     while not members.isEmpty():
         pairs, rest = _next_leaders(members, leaders)
         links = materialize(_confirm(pairs, sets, percent), "links")
-        leaders *= 2
+        leaders *= 8
         if roots is None:
             roots = materialize(connected_components(links), "roots")
         elif not links.isEmpty():

@@ -102,7 +102,8 @@ def ledger_growth_daily(spark: SparkSession, data_dir: str, start: datetime = DE
 
 def _all_marks(spark: SparkSession, data_dir: str):
     settled = materialize(C.settle(spark, read_deliveries(spark, data_dir), read_ledger(spark, data_dir)), "settled")
-    marks = (read_ledger(spark, data_dir).select("event_id", "processed_at", "expires_at")
+    # The export repeats some rows exactly; they are one mark.
+    marks = (read_ledger(spark, data_dir).select("event_id", "processed_at", "expires_at").distinct()
              .unionByName(C.marks(settled).select("event_id", "processed_at", "expires_at")))
     return marks, settled.agg(F.max("delivered_at")).first()[0]
 

@@ -2,8 +2,9 @@
 
 Parquet folders cannot be swapped in place, so a replacement is written to a
 fresh ``version=<n>`` folder next to the old ones. A version becomes visible
-once its write has committed, and readers read only the highest one, so they
-see the old table or the new one, never a mix.
+once its write has finished (its ``_SUCCESS`` file is there), and readers read
+only the newest such one, so they see the old table or the new one, never a mix.
+An empty version is a version like any other.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_version(df: DataFrame, root: str) -> str:
@@ -23,7 +23,11 @@ def write_version(df: DataFrame, root: str) -> str:
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of the table at ``root``."""
-    df = spark.read.option("basePath", root).parquet(f"{root}/version=*")
-    newest = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == newest).drop("version")
+    """The newest finished version of the table at ``root``."""
+    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")
+    files = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished) or ()
+    folders = [file.getPath().getParent() for file in files]
+    if not folders:
+        raise FileNotFoundError(f"no finished version of the table at {root}")
+    newest = max(folders, key=lambda folder: int(folder.getName().removeprefix("version=")))
+    return spark.read.parquet(newest.toString())

@@ -211,7 +211,7 @@ def test_retry_and_dead_letters(spark, odd_dir, settled):
 
 
 def test_ledger_growth_daily(spark, odd_dir, settled):
-    marks = [(r.event_id, r.processed_at, r.expires_at) for r in read_ledger(spark, odd_dir).collect()]
+    marks = list({(r.event_id, r.processed_at, r.expires_at) for r in read_ledger(spark, odd_dir).collect()})
     marks += [(r.event_id, r.delivered_at, r.expires_at) for r in settled if r.outcome == "processed"]
     rows = {r.day: r for r in L.ledger_growth_daily(spark, odd_dir).collect()}
     start = L.DEFAULT_AS_OF.date()

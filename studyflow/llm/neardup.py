@@ -5,8 +5,9 @@ value, so a signature needs half as many permutations. Signatures are cut into
 bands; documents that share a band's key are candidates. Equal shingle sets
 form one class before anything is compared. Within a bucket of candidates a few
 leaders are compared with the rest, links are confirmed on the full sets, and
-only members that are still in different components go on, against eight times as
-many leaders: groups of copies collapse at once, and no pair is left out.
+only members that are still in different components and share enough shingles
+go on, against 64 times as many leaders: groups of copies collapse at once,
+and no pair that could be a link is left out.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ _random = np.random.Generator(np.random.PCG64(11))
 MULTIPLIERS = _random.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64)
 SET_COLUMNS = 4096  # shingles permuted at once
+PARTIES = 62  # groups of sets that a member is compared with at once, one bit each
+PARTY = f"cast(pmod(xxhash64(node), {PARTIES}) as int)"
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -91,14 +94,43 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def _next_leaders(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    spread = members.groupBy("bucket").agg(F.min("root").alias("low_root"), F.max("root").alias("high_root")).where("low_root < high_root")
+    return materialize(members.join(spread.select("bucket"), "bucket"), "members")
+
+
+def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members whose sets can still overlap enough with another of their bucket.
+
+    All remaining sets are dealt into ``PARTIES``. No set of a party shares more
+    with a member than all of that party together, so if no party holds enough
+    of its shingles to fill ``percent`` of a union with even the bucket's
+    smallest set, the member has no link there. This clears the many texts that
+    lie just outside a large group of copies without comparing them one by one.
+    ``shared`` holds what each party shares with the member.
+    """
+    left = sets.join(members.select("node").distinct(), "node", "left_semi").withColumn(
+        "party", F.expr(f"shiftleft(1L, {PARTY})"))
+    held = materialize(left.select("node", "party", F.explode("shingles").alias("shingle")), "held")
+    parties = held.groupBy("shingle", "party").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.bit_or("party").alias("any"), F.bit_or(F.when(F.col("n") > 1, F.col("party")).otherwise(F.lit(0))).alias("several"))
+    # A member's own party counts only where another of its sets holds the shingle too.
+    others = held.join(parties, "shingle").select("node", F.expr("(any & ~party) | (several & party)").alias("others"))
+    sizes = others.groupBy("node").agg(
+        F.count("*").alias("size"), F.array(*[F.sum(F.getbit("others", F.lit(at))) for at in range(PARTIES)]).alias("shared"))
+    sized = materialize(members.drop("size", "shared").join(sizes, "node"), "sized")
+    smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    possible = (100 + percent) * F.array_max("shared") >= percent * (F.col("size") + F.col("smallest"))
+    return sized.join(smallest, "bucket").where(possible).drop("smallest")
+
+
+def _next_leaders(members: DataFrame, leaders: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of the ``leaders`` heaviest members of each undecided bucket with the others, and the members left for later.
 
     A member's weight is how many others its buckets hold. The text that others
     were edited from shares most bands, so it comes first and links them all.
     """
-    spread = members.groupBy("bucket").agg(F.min("root").alias("low_root"), F.max("root").alias("high_root")).where("low_root < high_root")
-    members = materialize(members.join(spread.select("bucket"), "bucket"), "members")
     # A bounded list of each bucket's first members, gathered by partial aggregation.
     if leaders == 1:
         chosen = members.groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"))
@@ -106,8 +138,13 @@ def _next_leaders(members: DataFrame, leaders: int) -> tuple[DataFrame, DataFram
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
         chosen = members.select("bucket", "node", rank.alias("rank")).where(F.col("rank") <= leaders).select(
             "bucket", F.col("node").alias("leader"))
-    roots = members.select("bucket", F.col("node").alias("leader"), F.col("root").alias("leader_root"))
-    pairs = members.join(chosen.join(roots, ["bucket", "leader"]), "bucket").where("root != leader_root").select(
+    known = members.select("bucket", F.col("node").alias("leader"), F.col("root").alias("leader_root"),
+                           F.col("size").alias("leader_size"), F.col("shared").alias("leader_shared"), F.expr(PARTY).alias("leader_party"))
+    # Once it is known what each of two shares with the other's whole party, most pairs need no comparison.
+    common = F.least(F.get("shared", F.col("leader_party")), F.get("leader_shared", F.expr(PARTY)))
+    linkable = F.col("shared").isNull() | ((100 + percent) * common >= percent * (F.col("size") + F.col("leader_size")))
+    led = chosen.join(known, ["bucket", "leader"]).withColumnRenamed("bucket", "led")
+    pairs = members.join(led, (F.col("bucket") == F.col("led")) & (F.col("root") != F.col("leader_root")) & linkable).select(
         F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
     rest = members.join(chosen.withColumnRenamed("leader", "node"), ["bucket", "node"], "left_anti")
     return pairs, rest
@@ -153,17 +190,20 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "bucket").withColumn("root", F.col("node")), "members")
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    members = materialize(members.drop("n").join(weights, "node"), "members")
+    members = materialize(members.drop("n").join(weights, "node").withColumns(
+        {"size": F.lit(None).cast("long"), "shared": F.lit(None).cast("array<long>")}), "members")
     wanted = nodes.join(members.select("node").distinct(), "node").select(
         "node", F.col("sample.doc_id").alias("sample_id"), F.col("sample.copy").alias("copy"))
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["sample_id"]) & (docs["copy"] == wanted["copy"])).select("node", "text")
     sets = materialize(_shingles(texts, width).dropDuplicates(["node"]), "sets")
 
     roots, leaders = None, 1
-    while not members.isEmpty():
-        pairs, rest = _next_leaders(members, leaders)
+    while not (members := _undecided(members)).isEmpty():
+        if leaders > 1:
+            members = _undecided(_linkable(members, sets, percent))
+        pairs, rest = _next_leaders(members, leaders, percent)
         links = materialize(_confirm(pairs, sets, percent), "links")
-        leaders *= 8
+        leaders *= 64
         if roots is None:
             roots = materialize(connected_components(links), "roots")
         elif not links.isEmpty():

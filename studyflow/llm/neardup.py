@@ -108,7 +108,8 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     of its shingles to fill ``percent`` of a union with even the bucket's
     smallest set, the member has no link there. This clears the many texts that
     lie just outside a large group of copies without comparing them one by one.
-    ``shared`` holds what each party shares with the member.
+    ``shared`` holds what each party shares with the member, ``buckets`` where
+    it is still a member.
     """
     left = sets.join(members.select("node").distinct(), "node", "left_semi").withColumn(
         "party", F.expr(f"shiftleft(1L, {PARTY})"))
@@ -119,7 +120,8 @@ def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     others = held.join(parties, "shingle").select("node", F.expr("(any & ~party) | (several & party)").alias("others"))
     sizes = others.groupBy("node").agg(
         F.count("*").alias("size"), F.array(*[F.sum(F.getbit("others", F.lit(at))) for at in range(PARTIES)]).alias("shared"))
-    sized = materialize(members.drop("size", "shared").join(sizes, "node"), "sized")
+    buckets = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))  # one for each band at most
+    sized = materialize(members.drop("size", "shared", "buckets").join(sizes.join(buckets, "node"), "node"), "sized")
     smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
     possible = (100 + percent) * F.array_max("shared") >= percent * (F.col("size") + F.col("smallest"))
     return sized.join(smallest, "bucket").where(possible).drop("smallest")
@@ -139,10 +141,13 @@ def _next_leaders(members: DataFrame, leaders: int, percent: int) -> tuple[DataF
         chosen = members.select("bucket", "node", rank.alias("rank")).where(F.col("rank") <= leaders).select(
             "bucket", F.col("node").alias("leader"))
     known = members.select("bucket", F.col("node").alias("leader"), F.col("root").alias("leader_root"),
-                           F.col("size").alias("leader_size"), F.col("shared").alias("leader_shared"), F.expr(PARTY).alias("leader_party"))
+                           F.col("size").alias("leader_size"), F.col("shared").alias("leader_shared"), F.expr(PARTY).alias("leader_party"),
+                           F.col("buckets").alias("leader_buckets"))
     # Once it is known what each of two shares with the other's whole party, most pairs need no comparison.
     common = F.least(F.get("shared", F.col("leader_party")), F.get("leader_shared", F.expr(PARTY)))
-    linkable = F.col("shared").isNull() | ((100 + percent) * common >= percent * (F.col("size") + F.col("leader_size")))
+    # Two that share several buckets are paired in the first; it keeps them until one of them leads there.
+    first = F.col("bucket") == F.array_min(F.array_intersect("buckets", "leader_buckets"))
+    linkable = F.col("shared").isNull() | (((100 + percent) * common >= percent * (F.col("size") + F.col("leader_size"))) & first)
     led = chosen.join(known, ["bucket", "leader"]).withColumnRenamed("bucket", "led")
     pairs = members.join(led, (F.col("bucket") == F.col("led")) & (F.col("root") != F.col("leader_root")) & linkable).select(
         F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
@@ -191,7 +196,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     members = materialize(members.join(shared, "bucket").withColumn("root", F.col("node")), "members")
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
     members = materialize(members.drop("n").join(weights, "node").withColumns(
-        {"size": F.lit(None).cast("long"), "shared": F.lit(None).cast("array<long>")}), "members")
+        {"size": F.lit(None).cast("long"), "shared": F.lit(None).cast("array<long>"), "buckets": F.lit(None).cast("array<long>")}), "members")
     wanted = nodes.join(members.select("node").distinct(), "node").select(
         "node", F.col("sample.doc_id").alias("sample_id"), F.col("sample.copy").alias("copy"))
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["sample_id"]) & (docs["copy"] == wanted["copy"])).select("node", "text")

@@ -10,17 +10,17 @@ shuffles are the request-id collapse and the rerun check against the topic.
 
 from __future__ import annotations
 
-import os
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from studyflow import schemas
 from studyflow.session import materialize
 from studyflow.operators import validate as V
 from studyflow.operators.messages import encode_event
+from studyflow.plans.tables import append_new, read_if_exists
 
 PUBLISH_FAILED = "failed to publish event"
 TOPIC_PRODUCER = "imaging-api"
@@ -86,8 +86,8 @@ def quarantine(validated: DataFrame) -> DataFrame:
                     F.col("err.field").alias("field"), F.col("err.type").alias("type"), "body"))
 
 
-def audit_records(validated: DataFrame) -> DataFrame:
-    """received_event and published_event records of accepted requests, logged at receipt."""
+def audit_records(validated: DataFrame, failed_publish: bool = False) -> DataFrame:
+    """Two records per accepted request, logged at receipt: received_event, then published_event or failed_to_publish_event."""
     accepted = validated.where("accepted")
     received = accepted.select(
         F.lit("received_event").alias("event"), F.lit("INFO").alias("level"), "request_id",
@@ -98,42 +98,42 @@ def audit_records(validated: DataFrame) -> DataFrame:
         F.create_map(F.lit("patient_id"), F.col("patient_id"), F.lit("message_id"),
                      message_id("request_id")).alias("fields"),
         "received_at")
-    return received.unionByName(published).select(
+    failed = accepted.select(
+        F.lit("failed_to_publish_event").alias("event"), F.lit("ERROR").alias("level"), "request_id",
+        F.create_map(F.lit("error"), F.lit(PUBLISH_FAILED)).alias("fields"), "received_at")
+    return received.unionByName(failed if failed_publish else published).select(
         F.lit("request").alias("source"), F.col("request_id").alias("source_id"),
         F.lit(None).cast("int").alias("attempt"), "event", "level",
         F.col("received_at").alias("logged_at"), "fields")
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    if not os.path.isabs(path) and "://" not in path:
-        path = os.path.abspath(path)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 TOPIC_SCHEMA = "message_id string, request_id bigint, published_at timestamp, producer string, payload binary"
 
 
 def publish(spark: SparkSession, validated: DataFrame, topic_path: str) -> DataFrame:
     """Append the accepted requests' messages to the topic unless already there; returns all of them."""
     msgs = topic_rows(validated)
-    existing = _existing(spark, topic_path, TOPIC_SCHEMA)
+    existing = read_if_exists(spark, topic_path, TOPIC_SCHEMA)
     new = msgs if existing is None else msgs.join(existing.select("message_id"), "message_id", "left_anti")
     new.write.mode("append").parquet(topic_path)
     return spark.read.schema(TOPIC_SCHEMA).parquet(topic_path).join(msgs.select("message_id"), "message_id", "left_semi")
 
 
 def run_ingest(spark: SparkSession, requests: DataFrame, tables: IngestTables) -> DataFrame:
-    """Validate, publish, quarantine, write receipts and audit; returns the receipts table."""
+    """Validate, publish, quarantine, write receipts and audit; returns the receipts of these requests.
+
+    Every table keeps what earlier landings wrote. A rerun adds nothing, except
+    that requests whose publish had failed get their new answer.
+    """
     validated = materialize(V.validated(requests), "validated")
     failed = False
     try:
         publish(spark, validated, tables.topic)
     except Exception:
+        logging.getLogger(__name__).exception("failed_to_publish_event")
         failed = True
-    receipts(validated, failed).write.mode("overwrite").parquet(tables.receipts)
-    quarantine(validated).write.mode("overwrite").parquet(tables.quarantine)
-    audit_records(validated).write.mode("overwrite").parquet(tables.audit)
-    return spark.read.parquet(tables.receipts)
+    answers = receipts(validated, failed)
+    append_new(answers, tables.receipts, ["request_id", "status"])
+    append_new(quarantine(validated), tables.quarantine, ["request_id", "seq"])
+    append_new(audit_records(validated, failed), tables.audit, ["source_id", "event"])
+    return answers

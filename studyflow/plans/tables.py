@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +32,22 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
         raise FileNotFoundError(f"no finished version of the table at {root}")
     newest = max(folders, key=lambda folder: int(folder.getName().removeprefix("version=")))
     return spark.read.parquet(newest.toString())
+
+
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet; other errors are raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` (never null) the table at ``path`` does not hold yet."""
+    existing = read_if_exists(rows.sparkSession, path, rows.schema)
+    if existing is not None:
+        rows = rows.join(existing.select(*keys), keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)

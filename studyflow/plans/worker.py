@@ -20,7 +20,7 @@ from studyflow.operators.worker import assign_event_id as keys_of
 from studyflow.operators.worker import decode_deliveries
 from studyflow.operators.worker import process_events as keyed_events
 from studyflow.plans import consume as C
-from studyflow.plans.tables import write_version, read_latest
+from studyflow.plans.tables import append_new, read_if_exists, read_latest, write_version
 from studyflow.session import materialize, query, scratch_path
 from studyflow.sources import read_deliveries, read_ledger, read_messages
 
@@ -72,18 +72,32 @@ def dedup_events(spark: SparkSession, data_dir: str, max_group_rows: int = dedup
 
 def consume_job(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame | None, root: str,
                 **kw) -> DataFrame:
-    """Run the worker once and write its tables under ``root``; returns the outcomes table.
+    """Settle the deliveries that ``root`` has no outcome for; returns the outcomes of all given ones.
 
-    Writes outcomes, processed events, the updated ledger and audit records,
-    each replacing its previous version, so a rerun changes nothing.
+    Appends outcomes, processed events and audit records to those of earlier
+    runs and writes the updated ledger as a new version. What earlier runs
+    processed seeds this one too. A rerun settles nothing again, whatever
+    ledger it gets. Outcomes are written after the other tables, so a run that
+    broke off is repeated with the same decisions and adds no row twice.
     """
-    settled = C.settle(spark, deliveries, ledger, **kw)
-    settled = materialize(settled, "settled")
-    C.outcomes(settled).write.mode("overwrite").parquet(f"{root}/outcomes")
-    C.processed_events(settled).write.mode("overwrite").parquet(f"{root}/processed")
+    key = ["delivery_id", "attempt"]
+    done = read_if_exists(spark, f"{root}/outcomes")
+    new = deliveries
+    if done is not None:
+        new = deliveries.join(done.select(*key), key, "left_anti")
+        ttl_us = kw.get("ttl_seconds", schemas.TTL_SECONDS) * 1_000_000
+        own = spark.read.parquet(f"{root}/processed").join(done.select(*key), key, "left_semi").select(
+            "event_id", F.col("delivered_at").alias("processed_at"),
+            F.timestamp_micros(F.unix_micros("delivered_at") + ttl_us).alias("expires_at"))
+        ledger = own if ledger is None else ledger.select(*own.columns).unionByName(own).distinct()
+        ledger = materialize(ledger, "seed")
+    settled = materialize(C.settle(spark, new, ledger, **kw), "settled")
+    append_new(C.processed_events(settled), f"{root}/processed", key)
+    append_new(delivery_audit(settled), f"{root}/audit", ["source_id", "attempt"])
     write_version(C.updated_ledger(ledger, settled), f"{root}/ledger")
-    delivery_audit(settled).write.mode("overwrite").parquet(f"{root}/audit")
-    return spark.read.parquet(f"{root}/outcomes")
+    append_new(C.outcomes(settled), f"{root}/outcomes", key)
+    outcomes = spark.read.parquet(f"{root}/outcomes")
+    return outcomes if done is None else outcomes.join(deliveries.select(*key), key, "left_semi").select(*outcomes.columns)
 
 
 @query

@@ -40,7 +40,8 @@ def land_lines(spark: SparkSession, text_dir: str, table_path: str) -> DataFrame
     try:
         existing = spark.read.schema(schemas.REQUESTS).parquet(table_path)
         lines = lines.join(existing.select("request_id"), "request_id", "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     lines.write.mode("append").parquet(table_path)
     return spark.read.schema(schemas.REQUESTS).parquet(table_path)

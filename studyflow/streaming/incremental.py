@@ -57,7 +57,9 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     """All batch folders under ``path`` (with a ``batch`` column), optionally only those before a batch id."""
     try:
         df = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df if before is None else df.where(F.col("batch") < before)
 

@@ -43,3 +43,15 @@ def test_failed_publish_answers_error(spark, odd_dir, tmp_path):
     errors = receipts.where("status = 'error'")
     assert errors.where(F.col("message_id").isNotNull()).count() == 0
     assert {r.message for r in errors.select("message").distinct().collect()} == {I.PUBLISH_FAILED}
+
+
+def test_second_landing_keeps_the_first(spark, odd_dir, tmp_path):
+    tables = I.IngestTables(str(tmp_path / "api"))
+    requests = api.read_requests(spark, odd_dir)
+    halves = [requests.where(F.col("request_id") % 2 == part) for part in (0, 1)]
+    answered = [I.run_ingest(spark, half, tables).count() for half in halves]
+    assert spark.read.parquet(tables.receipts).count() == sum(answered) == requests.count()
+    whole = I.IngestTables(str(tmp_path / "whole"))
+    I.run_ingest(spark, requests, whole)
+    for name in ("quarantine", "audit"):
+        assert spark.read.parquet(getattr(tables, name)).count() == spark.read.parquet(getattr(whole, name)).count()

@@ -29,7 +29,7 @@ from studyflow.sources.tables import table_path
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
-KNOWN_UNITS = 1_000_000  # words whose ids a task remembers
+KNOWN_UNITS = 400_000  # words whose ids a task remembers
 _encoders: dict[int, UnitEncoder] = {}
 
 

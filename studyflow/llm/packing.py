@@ -12,45 +12,36 @@ sees is bounded by the sequence length, not by the corpus.
 
 from __future__ import annotations
 
+import base64
 import bisect
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyflow.llm.batches import blocks, map_batches
-from studyflow.llm.units import UnitEncoder
+from studyflow.llm.bpe import SPLIT_PATTERN, read_ranks
 from studyflow.session import materialize, query
 from studyflow.sources.tables import table_path
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
-KNOWN_UNITS = 1_000_000  # words whose ids a task remembers
-_encoders: dict[int, UnitEncoder] = {}
 
 
-def _encoder(definition: str) -> UnitEncoder:
-    """The tokenizer of a definition file, loaded once in each Python process."""
-    key = zlib.crc32(definition.encode())
-    if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def _encoding(rank_file: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file, built once in each Python process."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-        def encode_units(units: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(units, add_special_tokens=False)]
-
-        _encoders[key] = UnitEncoder(encode_units, KNOWN_UNITS)
-    return _encoders[key]
-
-
-def tokenize_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_LENGTH, end_token: int = END_TOKEN,
+def tokenize_pieces(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_LENGTH, end_token: int = END_TOKEN,
                     key: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Token ids of each text, closed by ``end_token`` and cut into pieces of at most ``length``.
 
@@ -60,17 +51,17 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE
     ``number`` among those of its length in its ``part`` of the input, and ids
     if ``keep_ids``. Repeated rows give pieces of their own.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(frames):
-        encoder = _encoder(shared.value)
+        encoding = _encoding(shared.value)
         seen = np.zeros(length + 1, np.int64)
         part = TaskContext.get().partitionId()
         for frame in blocks(frames):
             out = []
-            for name, ids in zip(frame["key"], encoder.encode(frame["text"])):
-                ids = np.append(ids, np.uint32(end_token)).astype("<u4")
+            for name, text in zip(frame["key"], frame["text"]):
+                # Names of special tokens in a text are ordinary text.
+                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_token).astype("<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                     size = end - start
@@ -152,7 +143,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
     """Tokenize and pack whole documents, one row per piece."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(materialize(tokenize_pieces(docs, path, keep_ids=keep_ids), "pieces"))
 
 

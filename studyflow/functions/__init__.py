@@ -1,12 +1,11 @@
 """Column expressions shared by the operators."""
 
-from studyflow.functions.coerce import date_ok, date_shape_ok, thickness
+from studyflow.functions.coerce import date_ok, date_shape_ok
 from studyflow.functions.json import (
     PARSE_OPTIONS,
     canonical_json,
     decode_utf8,
     field,
-    json_value,
     kind,
     number_value,
     object_size,
@@ -18,6 +17,6 @@ from studyflow.functions.keys import fresh_key
 
 __all__ = [
     "PARSE_OPTIONS", "canonical_json", "date_ok", "date_shape_ok", "decode_utf8",
-    "field", "fresh_key", "json_value", "kind", "number_value", "object_size",
-    "string_value", "thickness", "type_name", "with_json",
+    "field", "fresh_key", "kind", "number_value", "object_size",
+    "string_value", "type_name", "with_json",
 ]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studyflow.functions.json import kind, number_value, string_value
-
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 # Non-finite spellings accepted in strings, any case.
@@ -49,12 +47,6 @@ def thickness_from(k: Column, text: Column, number: Column, flag: Column) -> tup
     return value, error
 
 
-def thickness(v: Column) -> tuple[Column, Column]:
-    """(value, error) for a slice_thickness VARIANT value; see :func:`thickness_from`."""
-    k = kind(v)
-    return thickness_from(k, string_value(v), number_value(v), F.try_variant_get(v, "$", "boolean"))
-
-
 # Exactly ten ASCII characters shaped yyyy-MM-dd (\z: no trailing newline).
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 

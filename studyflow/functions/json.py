@@ -46,17 +46,6 @@ def _lenient_token(text: Column) -> Column:
     return F.when(suspicious, outside.rlike(LENIENT_TOKENS)).otherwise(F.lit(False))
 
 
-def json_value(text: Column) -> Column:
-    """VARIANT of the single JSON value in ``text``; SQL NULL when it is not exactly one value.
-
-    JSON ``null`` gives a variant null (not SQL NULL), so callers can tell it apart.
-    Prefer :func:`with_json` on DataFrames: it parses each text exactly once.
-    """
-    tag = F.xxhash64(text)
-    wrapped = F.from_json(_wrap(text, tag), "array<variant>", PARSE_OPTIONS)
-    return _unwrap(text, tag, wrapped)
-
-
 def _wrap(text: Column, tag: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(","), tag.cast("string"), F.lit("]"))
 
@@ -136,18 +125,28 @@ def object_size(v: Column) -> Column:
     return F.size(F.try_variant_get(v, "$", "map<string,variant>"))
 
 
-def array_size(v: Column) -> Column:
-    return F.size(F.try_variant_get(v, "$", "array<variant>"))
-
-
 def decode_utf8(payload: Column) -> Column:
     """Payload bytes as text when they are valid UTF-8; NULL otherwise."""
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def long_integer(text: Column, name: str) -> Column:
+    """The digits of top-level ``name`` in a JSON object, where the text holds a number too long for a decimal.
+
+    A variant keeps such an integer as a double, which would make different ones equal.
+    """
+    value = F.from_json(text, f"{name} string", PARSE_OPTIONS)[name]
+    return F.when(text.rlike("[0-9]{39}") & value.rlike(r"^-?[0-9]+\z"), value)
+
+
 def canonical_json(v: Column) -> Column:
-    """Order- and spacing-free text of a value: keys sorted, numbers by value."""
-    return F.to_json(v)
+    """Text of an object that is equal for equal contents: keys sorted, its fields' numbers by value."""
+    def entry(_, x):
+        exact = F.try_variant_get(x, "$", "decimal(38,12)")
+        number = F.coalesce(exact.cast("string"), F.try_variant_get(x, "$", "string"))
+        return F.when(kind(x) == "number", number).otherwise(F.to_json(x))
+
+    return F.to_json(F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"), entry))
 
 
 def with_fields(df, v_col: str, names) -> object:

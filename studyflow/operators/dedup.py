@@ -16,9 +16,7 @@ the link of its own bucket (rows after it) or of the previous bucket (rows
 before its expiry).
 
 1. Rows that can be processed and are not inside a ledger mark are the
-   *candidates*. The ledger test is one existence join; rows of hot keys are
-   spread over several salts (their marks copied to each), since that join
-   type is not split by adaptive execution.
+   *candidates*. The ledger test is one left join with each key's marks.
 2. The chain is the greedy sequence of candidates at least ``ttl`` apart.
    Keys with at most ``max_group_rows`` rows fold their candidates' sorted
    ``(time, order)`` pairs in one group; the fold only appends on a link, so it
@@ -50,49 +48,20 @@ def _null_like(c: Column) -> Column:
     return F.when(F.lit(False), c)
 
 
-def ledger_marks(ledger: DataFrame) -> DataFrame:
-    """Ledger rows as live intervals in microseconds: (_lk, _ls, _le); _le NULL is unbounded."""
-    return ledger.select(F.col("event_id").alias("_lk"), F.unix_micros("processed_at").alias("_ls"),
-                         F.unix_micros("expires_at").alias("_le"))
+def with_live(rows: DataFrame, ledger: DataFrame, key: str, time_us: str, name: str) -> DataFrame:
+    """Add boolean ``name``: some ledger mark of ``key`` covers the instant ``time_us`` (microseconds).
 
-
-def live_in(marks: DataFrame, key: Column, t_us: Column, salt: Column | None = None) -> Column:
-    """Boolean column: some mark of ``key`` covers instant ``t_us`` (an existence join).
-
-    With ``salt``, marks carry a ``_mark_salt`` column and only marks of the
-    row's salt are considered (see :func:`salted_marks`). The outer columns must
-    not share a name with any column of the ledger (``event_id``,
-    ``processed_at``, ``expires_at``): the analyzer would resolve such a name
-    inside the subquery.
+    A mark is live over [processed_at, expires_at), without end when expires_at
+    is NULL. Each key's distinct marks (one per lifetime) become one array, so
+    the test is a left join on the key, which adaptive execution splits when a
+    key is hot.
     """
-    cond = ((F.col("_lk") == key.outer()) & (F.col("_ls") <= t_us.outer())
-            & (F.col("_le").isNull() | (t_us.outer() < F.col("_le"))))
-    if salt is not None:
-        cond = cond & (F.col("_mark_salt") == salt.outer())
-    return marks.where(cond).exists()
-
-
-# Hot keys' rows are spread over this many tasks for the ledger test.
-LEDGER_SALTS = 16
-
-
-def salted_marks(ledger: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Ledger marks with ``_mark_salt``: one copy per salt for hot keys, salt 0 for the rest."""
-    marks = ledger_marks(ledger)
-    if hot is None:
-        return marks.withColumn("_mark_salt", F.lit(0))
-    flagged = marks.join(F.broadcast(hot.select(F.col("_jk").alias("_lk"), F.lit(True).alias("_hot"))), "_lk", "left")
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(LEDGER_SALTS - 1))).otherwise(F.array(F.lit(0)))
-    return flagged.select("_lk", "_ls", "_le", F.explode(salts).alias("_mark_salt"))
-
-
-def row_salt(rows: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Add ``_salt`` to engine rows: a hash of the row identity for hot keys, 0 otherwise."""
-    if hot is None:
-        return rows.withColumn("_salt", F.lit(0))
-    flagged = rows.join(F.broadcast(hot.select("_jk", F.lit(True).alias("_hot"))), "_jk", "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("_rid"), F.lit(LEDGER_SALTS))).otherwise(F.lit(0))
-    return flagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+    mark = F.struct(F.unix_micros("processed_at").alias("start"), F.unix_micros("expires_at").alias("end"))
+    marks = ledger.groupBy(F.col("event_id").alias("_marked")).agg(F.collect_set(mark).alias("_marks"))
+    t = F.col(time_us)
+    live = F.exists("_marks", lambda m: (m["start"] <= t) & (m["end"].isNull() | (t < m["end"])))
+    return (rows.join(marks, F.col(key) == F.col("_marked"), "left")
+            .withColumn(name, F.coalesce(live, F.lit(False))).drop("_marked", "_marks"))
 
 
 def hot_keys(rows: DataFrame, max_group_rows: int) -> DataFrame | None:
@@ -133,21 +102,17 @@ def anchored_dedup(spark: SparkSession, prepared: DataFrame, *, ttl_seconds: int
 
     ``ledger`` marks (event_id, processed_at, expires_at) make a key live over
     [processed_at, expires_at), unbounded when expires_at is NULL. With
-    ``stage`` the input and the ledger-tested rows are written out once each,
-    since each is read more than once.
+    ``stage`` the ledger-tested rows are written out once, since they are read
+    more than once.
     """
     ttl_us = ttl_seconds * 1_000_000
-    if stage:
-        prepared = materialize(prepared, "rows")
-    hot = hot_keys(prepared, max_group_rows)
-    if ledger is not None:
-        salted = row_salt(prepared, hot)
-        covered = F.col("_dedupable") & live_in(salted_marks(ledger, hot), F.col("_jk"), F.col("_t"), F.col("_salt"))
-        full = salted.withColumn("_covered", F.coalesce(covered, F.lit(False))).drop("_salt")
-        if stage:
-            full = materialize(full, "full")
-    else:
+    if ledger is None:
         full = prepared.withColumn("_covered", F.lit(False))
+    else:
+        full = with_live(prepared, ledger, "_jk", "_t", "_covered")
+    if stage:
+        full = materialize(full, "rows")
+    hot = hot_keys(full, max_group_rows)
     cand = (full.where(F.col("_good") & ~F.col("_covered"))
             .select("_jk", "_t", "_rid", "_bucket", "_seed_e"))
     chain = find_chain(spark, cand, ttl_us=ttl_us, hot=hot)

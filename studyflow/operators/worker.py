@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyflow import schemas
-from studyflow.functions.json import barrier, scalar_values, with_fields
+from studyflow.functions.json import barrier, long_integer, scalar_values, with_fields
 from studyflow.functions.keys import fresh_key
 from studyflow.operators.messages import decode_payloads
 
@@ -39,7 +39,8 @@ def with_event_fields(decoded: DataFrame, fresh: Column, keep_value: bool = Fals
     """
     dropped = ("payload",) if keep_value else ("payload", "v")
     source_columns = [c for c in decoded.columns if c not in dropped]
-    fields = with_fields(decoded.drop("payload"), "v", DECODED_FIELDS)
+    digits = long_integer(F.col("payload").cast("string"), "event_id")
+    fields = with_fields(decoded.withColumn("_id_digits", digits).drop("payload"), "v", DECODED_FIELDS)
     raw_id, id_kind = F.col("raw_event_id"), F.col("kind_event_id")
     views = fields.select(
         "*", *scalar_values("event_id"),
@@ -59,7 +60,8 @@ def with_event_fields(decoded: DataFrame, fresh: Column, keep_value: bool = Fals
         | ((id_kind == "object") & (F.col("_id_keys") == 0))
     )
     unusable = ~falsy & (((id_kind == "boolean") & F.col("bool_event_id")) | id_kind.isin("array", "object", "other"))
-    id_text = F.when(id_kind.isin("string", "number"), F.try_variant_get(raw_id, "$", "string"))
+    id_text = F.when((id_kind == "number") & F.col("_id_digits").isNotNull(), F.col("_id_digits")).when(
+        id_kind.isin("string", "number"), F.try_variant_get(raw_id, "$", "string"))
     present = reduce(operator.and_, [F.col(f"raw_{k}").isNotNull() for k in schemas.REQUIRED_KEYS])
     ok = F.col("problem").isNull()
     generated = ok & F.coalesce(falsy, F.lit(False))

@@ -210,13 +210,11 @@ def repeated_request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_patients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of receipt: accepted events and distinct patients.
 
-    The patient count is exact: (day, patient) pairs collapse map-side and are
-    counted per day, as cheap at scale as merging per-partition sketches and
-    exact for small days, where a sketch's register collisions are not.
+    Patients are counted by a sketch of fixed size for each day, within about 1%.
     """
     acc = _accepted(spark, data_dir).select(F.to_date("received_at").alias("day"), "patient_id")
-    pairs = acc.groupBy("day", "patient_id").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy("day").agg(F.sum("n").alias("events"), F.count("patient_id").alias("patients"))
+    return acc.groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"), F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(14))).alias("patients"))
 
 
 @query

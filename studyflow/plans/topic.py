@@ -9,9 +9,13 @@ from studyflow.session import query
 from studyflow.sources import read_deliveries, read_messages
 
 
+# What the reports here need of a delivery; payloads are never read.
+DELIVERY_COLUMNS = ["delivery_id", "attempt", "message_id", "delivered_at"]
+
+
 def lag_by_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message with at least one delivery: first delivery time, lag and delivery counts."""
-    d = read_deliveries(spark, data_dir).groupBy("message_id").agg(
+    d = read_deliveries(spark, data_dir, columns=DELIVERY_COLUMNS).groupBy("message_id").agg(
         F.min("delivered_at").alias("first_delivered_at"),
         F.countDistinct("delivery_id").alias("deliveries"),
         F.count(F.lit(1)).alias("attempts"))
@@ -45,8 +49,8 @@ def delivery_lag_hourly(spark: SparkSession, data_dir: str, slow_seconds: float
 def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose message is missing from the topic log."""
     m = read_messages(spark, data_dir).select("message_id")
-    return (read_deliveries(spark, data_dir).join(m, "message_id", "left_anti")
-            .select("delivery_id", "attempt", "message_id", "delivered_at"))
+    return (read_deliveries(spark, data_dir, columns=DELIVERY_COLUMNS).join(m, "message_id", "left_anti")
+            .select(*DELIVERY_COLUMNS))
 
 
 @query

@@ -54,11 +54,9 @@ def process_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries with a usable key and whether the given ledger holds it live at delivery time."""
     d = decode_deliveries(read_deliveries(spark, data_dir)).where("usable")
-    d = d.withColumn("_t", F.unix_micros(F.col("delivered_at"))).withColumn("_key", F.col("event_id"))
-    marks = dedup.ledger_marks(read_ledger(spark, data_dir))
-    tested = d.withColumn("_in_ledger", dedup.live_in(marks, F.col("_key"), F.col("_t")))
-    live = ~F.col("id_generated") & F.coalesce(F.col("_in_ledger"), F.lit(False))
-    return tested.select("delivery_id", "attempt", "event_id", live.alias("live"))
+    d = d.select("delivery_id", "attempt", F.col("event_id").alias("key"), "id_generated", F.unix_micros("delivered_at").alias("t"))
+    tested = dedup.with_live(d, read_ledger(spark, data_dir), "key", "t", "live")
+    return tested.select("delivery_id", "attempt", F.col("key").alias("event_id"), (~F.col("id_generated") & F.col("live")).alias("live"))
 
 
 @query
@@ -412,14 +410,11 @@ def approx_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_event_ids_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: deliveries with a payload key and the distinct keys among them.
 
-    The key count is exact: (hour, key) pairs collapse map-side and are counted
-    per hour, which shuffles no more than per-partition sketches would, and
-    keeps small hours exact where a sketch's register collisions would not.
+    Keys are counted by a sketch of fixed size for each hour, within about 1%.
     """
     k = decode_deliveries(read_deliveries(spark, data_dir)).where(F.col("usable") & ~F.col("id_generated"))
-    hourly = k.select(F.date_trunc("hour", "delivered_at").alias("hour_start"), "event_id")
-    pairs = hourly.groupBy("hour_start", "event_id").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy("hour_start").agg(F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("keys"))
+    return k.groupBy(F.date_trunc("hour", "delivered_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.hll_sketch_estimate(F.hll_sketch_agg("event_id", F.lit(14))).alias("keys"))
 
 
 def delivery_audit(settled: DataFrame) -> DataFrame:

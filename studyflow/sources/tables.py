@@ -50,9 +50,14 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "messages", schemas.MESSAGES))
 
 
-def read_deliveries(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """The subscription's delivery log, one row per (delivery_id, attempt)."""
+def read_deliveries(spark: SparkSession, data_dir: str, distinct: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """The subscription's delivery log, one row per (delivery_id, attempt).
+
+    Only ``columns`` are read when given; with ``distinct`` they must include both keys.
+    """
     df = read_table(spark, data_dir, "deliveries", schemas.DELIVERIES)
+    if columns:
+        df = df.select(*columns)
     return distinct_by(df, ["delivery_id", "attempt"]) if distinct else spread(df)
 
 

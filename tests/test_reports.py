@@ -350,7 +350,8 @@ def test_payload_conflicts_and_hourly_keys(spark, odd_dir, settled):
         key, generated, usable = rules.event_key(obj, None)
         if generated or not usable:
             continue
-        contents[key].add(json.dumps(obj, sort_keys=True))
+        by_value = {k: float(v) if type(v) is int else v for k, v in obj.items()}
+        contents[key].add(json.dumps(by_value, sort_keys=True))
         deliveries[key] += 1
         h = micros(r.delivered_at) // (3600 * US)
         hours[h].add(key)

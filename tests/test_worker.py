@@ -5,9 +5,11 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 import rules
 from studyflow import schemas
+from studyflow.functions import canonical_json
 from studyflow.operators import dedup
 from studyflow.operators.messages import decode_messages
 from studyflow.operators.worker import assign_event_id, decode_deliveries
@@ -94,6 +96,20 @@ def test_integer_and_string_ids_are_one_key(spark):
     assert got == ["processed", "duplicate"]
 
 
+def test_long_integer_ids_stay_distinct(spark):
+    first, second = int("1" * 45), int("1" * 44 + "2")
+    got, rows = outcomes(spark, [(0, payload(first)), (1, payload(second)), (2, payload(str(first)))])
+    assert got == ["processed", "processed", "duplicate"]
+    assert Counter(r.event_id for r in rows) == {str(first): 2, str(second): 1}
+
+
+def test_equal_numbers_are_equal_contents(spark):
+    texts = ['{"a": 100, "b": "x"}', '{"b": "x", "a": 100.0}', '{"a": 1e2, "b": "x"}', '{"a": "100", "b": "x"}', '{"a": true, "b": "x"}']
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    same = [r[0] for r in rows.select(canonical_json(F.parse_json("text"))).collect()]
+    assert same[0] == same[1] == same[2] and len(set(same)) == 3
+
+
 @pytest.mark.parametrize("bad", [True, ["A"], {"a": 1}])
 def test_unusable_ids_fail(spark, bad):
     got, rows = outcomes(spark, [(0, payload(bad))])

@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18  # its arrays of eight bytes each stay small in memory
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
 BASE = 0x9E3779B97F4A7C17  # odd, and three more than a multiple of four

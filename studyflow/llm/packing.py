@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,13 +33,31 @@ from studyflow.sources.tables import table_path
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
+LONG_SPACE = 100_000  # the split pattern steps back over white space, which the library allows for under a million characters
+LONG_SPACES = regex.compile(rf"\s{{{LONG_SPACE},}}+")
 
 
-@lru_cache(maxsize=1)
-def _encoding(rank_file: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def _encoding(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file, built once in each Python process."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode_text(text: str, rank_file: bytes) -> np.ndarray:
+    """Token ids of a text of any length; names of special tokens are ordinary text.
+
+    A long run of white space is merged as the one piece that the split pattern
+    makes of it: all of it at the end of a text, else all but its last character.
+    """
+    parts, at = [], 0
+    for run in LONG_SPACES.finditer(text) if len(text) >= LONG_SPACE else ():
+        end = run.end() - (run.end() < len(text))
+        parts += [_encoding(rank_file).encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                  _encoding(rank_file, r"\s+").encode_to_numpy(text[run.start():end], disallowed_special=())]
+        at = end
+    rest = _encoding(rank_file).encode_to_numpy(text[at:], disallowed_special=())
+    return np.concatenate([*parts, rest]) if parts else rest
 
 
 def tokenize_pieces(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_LENGTH, end_token: int = END_TOKEN,
@@ -54,14 +73,12 @@ def tokenize_pieces(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_LEN
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(frames):
-        encoding = _encoding(shared.value)
         seen = np.zeros(length + 1, np.int64)
         part = TaskContext.get().partitionId()
         for frame in blocks(frames):
             out = []
             for name, text in zip(frame["key"], frame["text"]):
-                # Names of special tokens in a text are ordinary text.
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_token).astype("<u4")
+                ids = np.append(encode_text(text or "", shared.value), end_token).astype("<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                     size = end - start

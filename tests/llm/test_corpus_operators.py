@@ -61,7 +61,8 @@ def test_repeated_passages(make_docs):
 
 
 def test_packing(make_docs):
-    texts = ["word " * 3000, None, "", *copied_texts()]
+    space = " \n" * 600_000
+    texts = ["word " * 3000, None, "", f"one{space} two{space}\tthree", space, *copied_texts()]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
     rows = packing.pack_documents(make_docs(texts), keep_ids=True).collect()

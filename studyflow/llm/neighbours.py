@@ -23,6 +23,8 @@ from studyflow.sources.tables import table_path
 ORDERINGS = 4
 WINDOW_ROWS = 512
 BLOCK_ROWS = 8192
+QUERY_ROWS = 8192  # queries, about, that one copy of a block is compared with
+SCORES_AT_ONCE = 1 << 22
 CURVE_DIMENSIONS, CURVE_BITS = 9, 7
 TIE_SLICES = 64  # parts in which the ids of one vector are ranked first
 FOUND = "query_node long, node long, score double"
@@ -68,10 +70,12 @@ def ordering_keys(vectors: np.ndarray, ordering: int) -> np.ndarray:
 def nearest(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query the indexes and scores of its k best rows, ties to smaller ids."""
     out = []
-    for scores in queries @ rows.T:
-        best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
-        best = best[np.lexsort((ids[best], -scores[best]))[:k]]
-        out.append((best, scores[best]))
+    step = max(1, SCORES_AT_ONCE // len(rows))
+    for at in range(0, len(queries), step):
+        for scores in queries[at:at + step] @ rows.T:
+            best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+            best = best[np.lexsort((ids[best], -scores[best]))[:k]]
+            out.append((best, scores[best]))
     return out
 
 
@@ -150,11 +154,13 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
     asked = materialize(asked, "queries")
     places = materialize(_places(nodes), "places")
 
-    def search(blocks_of: DataFrame, visits: DataFrame) -> DataFrame:
+    def search(blocks_of: DataFrame, visits: DataFrame, slices: int = 1) -> DataFrame:
+        """Compare queries with the blocks they visit; each slice of the queries gets its own copy of a block."""
         held = blocks_of.join(nodes.select("node", "first_id", "vector"), "node").withColumn("floor", F.lit(None).cast("double"))
-        seen = visits.join(asked, "node")
-        columns = ["ordering", "block", "node", "first_id", "vector", "floor"]
-        return held.select(columns).unionByName(seen.select(columns)).groupBy("ordering", "block").applyInPandas(
+        held = held.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        seen = visits.join(asked, "node").withColumn("slice", F.pmod(F.xxhash64("node"), F.lit(slices)).cast("int"))
+        columns = ["ordering", "block", "slice", "node", "first_id", "vector", "floor"]
+        return held.select(columns).unionByName(seen.select(columns)).groupBy("ordering", "block", "slice").applyInPandas(
             lambda frame: _search(frame, k + 1), FOUND)
 
     order = [F.desc("score"), F.asc("node")]
@@ -170,7 +176,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
     curve = places.where("ordering = 0").select("ordering", "node", F.floor(F.col("place") / BLOCK_ROWS).alias("block"))
     last = curve.agg(F.max("block")).first()[0] or 0
     everywhere = floors.select(F.lit(0).alias("ordering"), "node", "floor", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
-    found = found.drop("rank").unionByName(search(curve, everywhere)).groupBy("query_node", "node").agg(F.max("score").alias("score"))
+    slices = max(1, -(-asked.count() // QUERY_ROWS))
+    found = found.drop("rank").unionByName(search(curve, everywhere, slices)).groupBy("query_node", "node").agg(F.max("score").alias("score"))
 
     by_id = [F.desc("score"), F.asc("vec_id")]
     candidates = _best(_best(found, "query_node", order, k + 1).drop("rank").join(member, "node"), "query_node", by_id, k + 1)

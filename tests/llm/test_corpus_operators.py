@@ -3,6 +3,7 @@
 import os
 import random
 import tempfile
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -95,6 +96,16 @@ def test_neighbours(spark):
     assert found == want
 
 
+def test_many_queries_take_little_memory():
+    rng = np.random.default_rng(6)
+    rows, queries = rng.normal(size=(8192, 4)), rng.normal(size=(4000, 4))
+    tracemalloc.start()
+    found = neighbours.nearest(queries, rows, np.arange(len(rows)), 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(queries) and peak < 100e6
+
+
 def test_hilbert_neighbours_touch():
     cells = np.array([[i, j] for i in range(16) for j in range(16)])
     path = cells[np.argsort(neighbours.hilbert_keys(cells, 4))]

@@ -97,39 +97,46 @@ def _search(frame: pd.DataFrame, k: int) -> pd.DataFrame:
         "score": np.concatenate([scores for _, scores in found] or [np.empty(0)])})
 
 
-def _distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
-    """One row per distinct usable vector: node, first_id, its k + 1 smallest ids, vector."""
+def _usable(rows: DataFrame) -> DataFrame:
+    """The rows with a usable vector, as doubles, and its digest ``print``."""
     vector = F.transform("vector", lambda x: x.cast("double"))
     sound = rows.where("vec_id is not null and vector is not null and size(vector) > 0").withColumn("vector", vector).where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0))
     # Zeros of either sign are equal.
-    keyed = sound.withColumn("vector", F.transform("vector", lambda x: x + 0.0)).withColumn("print", F.sha2(F.array_join("vector", ","), 256))
+    return sound.withColumn("vector", F.transform("vector", lambda x: x + 0.0)).withColumn("print", F.sha2(F.array_join("vector", ","), 256))
+
+
+def _distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
+    """One row per distinct usable vector: node, first_id, its k + 1 smallest ids, vector and its length ``size``."""
+    keyed = _usable(rows)
     part = Window.partitionBy("print", F.pmod(F.xxhash64("vec_id"), F.lit(TIE_SLICES))).orderBy("vec_id")
     whole = Window.partitionBy("print").orderBy("vec_id")
     few = keyed.select("print", "vec_id").distinct().withColumn("at", F.row_number().over(part)).where(F.col("at") <= k + 1)
     few = few.withColumn("at", F.row_number().over(whole)).where(F.col("at") <= k + 1)
     ids = few.groupBy("print").agg(F.min("vec_id").alias("first_id"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
     vectors = keyed.groupBy("print").agg(F.first("vector").alias("vector"))
-    return vectors.join(ids, "print").withColumn("node", F.monotonically_increasing_id())
+    return vectors.join(ids, "print").withColumn("size", F.size("vector")).withColumn("node", F.monotonically_increasing_id())
 
 
 def _places(nodes: DataFrame) -> DataFrame:
-    """Place of every node in every ordering: ordering, node, place (from 0, without gaps)."""
+    """Place of every node among those of its size in every ordering: size, ordering, node, place (from 0, without gaps)."""
     def run(frames):
         for frame in blocks(frames, 5000):
-            vectors = np.stack(frame["vector"].values).astype(float)
-            for ordering in range(ORDERINGS):
-                yield pd.DataFrame({"ordering": ordering, "key": ordering_keys(vectors, ordering), "node": frame["node"]})
-
-    keyed = map_batches(nodes.select("node", "vector"), run, "ordering int, key long, node long")
-    rows = materialize(keyed.repartitionByRange("ordering", "key", "node").sortWithinPartitions("ordering", "key", "node")
+            for size, alike in frame.groupby("size"):
+                vectors = np.stack(alike["vector"].values).astype(float)
+                for ordering in range(ORDERINGS):
+                    yield pd.DataFrame({"size": size, "ordering": ordering, "key": ordering_keys(vectors, ordering), "node": alike["node"]})
+
+    keyed = map_batches(nodes.select("size", "node", "vector"), run, "size int, ordering int, key long, node long")
+    order = ["size", "ordering", "key", "node"]
+    rows = materialize(keyed.repartitionByRange(*order).sortWithinPartitions(*order)
                        .withColumn("at", F.monotonically_increasing_id()).drop("key"), "curves")
     # An id holds the partition's number above its low 33 bits.
     rows = rows.withColumn("part", F.shiftright("at", 33))
-    parts = rows.groupBy("ordering", "part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
-    before = F.sum("n").over(Window.partitionBy("ordering").orderBy("part")) - F.col("n")
-    return rows.join(parts.select("ordering", "part", "first", before.alias("before")), ["ordering", "part"]).select(
-        "ordering", "node", (F.col("before") + F.col("at") - F.col("first")).alias("place"))
+    parts = rows.groupBy("size", "ordering", "part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    before = F.sum("n").over(Window.partitionBy("size", "ordering").orderBy("part")) - F.col("n")
+    return rows.join(parts.select("size", "ordering", "part", "first", before.alias("before")), ["size", "ordering", "part"]).select(
+        "size", "ordering", "node", (F.col("before") + F.col("at") - F.col("first")).alias("place"))
 
 
 def _best(found: DataFrame, by: str, order: list[Column], k: int) -> DataFrame:
@@ -141,16 +148,15 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
 
     Returns query_id, rank (from 1), vec_id and score, nearest first, ties to
     the smaller vec_id; a query never finds its own id. Vectors that are null,
-    empty, zero or hold a null or non-finite component take no part, nor do
-    those of another length than the longest. Repeated rows count once.
+    empty, zero or hold a null or non-finite component take no part. Vectors of
+    different lengths have no inner product, so each length is searched on its
+    own. Repeated rows count once.
     """
     ship_package(rows.sparkSession)
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    rows = rows.where(F.size("vector") == longest)
     nodes = materialize(_distinct_vectors(rows, k), "vectors")
     member = nodes.select(F.explode("ids").alias("vec_id"), "node")
     # A query's vector may have more ids than are kept, so queries find their node by the vector itself.
-    asked = _distinct_vectors(rows.where(is_query), 0).select("print").join(nodes, "print").select("node", "first_id", "vector")
+    asked = _distinct_vectors(rows.where(is_query), 0).select("print").join(nodes, "print").select("size", "node", "first_id", "vector")
     asked = materialize(asked, "queries")
     places = materialize(_places(nodes), "places")
 
@@ -159,13 +165,13 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
         held = blocks_of.join(nodes.select("node", "first_id", "vector"), "node").withColumn("floor", F.lit(None).cast("double"))
         held = held.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
         seen = visits.join(asked, "node").withColumn("slice", F.pmod(F.xxhash64("node"), F.lit(slices)).cast("int"))
-        columns = ["ordering", "block", "slice", "node", "first_id", "vector", "floor"]
-        return held.select(columns).unionByName(seen.select(columns)).groupBy("ordering", "block", "slice").applyInPandas(
+        columns = ["size", "ordering", "block", "slice", "node", "first_id", "vector", "floor"]
+        return held.select(columns).unionByName(seen.select(columns)).groupBy("size", "ordering", "block", "slice").applyInPandas(
             lambda frame: _search(frame, k + 1), FOUND)
 
     order = [F.desc("score"), F.asc("node")]
     block = F.floor(F.col("place") / WINDOW_ROWS)
-    windows = places.select("ordering", "node", block.alias("block"))
+    windows = places.select("size", "ordering", "node", block.alias("block"))
     around = windows.join(asked.select("node"), "node").select(
         "ordering", "node", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"),
         F.lit(float("-inf")).alias("floor"))
@@ -173,17 +179,16 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
 
     floors = found.groupBy(F.col("query_node").alias("node")).agg(
         F.when(F.count("*") > k, F.min("score")).otherwise(float("-inf")).alias("floor"))
-    curve = places.where("ordering = 0").select("ordering", "node", F.floor(F.col("place") / BLOCK_ROWS).alias("block"))
-    last = curve.agg(F.max("block")).first()[0] or 0
-    everywhere = floors.select(F.lit(0).alias("ordering"), "node", "floor", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
+    curve = places.where("ordering = 0").select("size", "ordering", "node", F.floor(F.col("place") / BLOCK_ROWS).alias("block"))
+    last = curve.groupBy("size").agg(F.max("block").alias("last"))
+    everywhere = floors.join(asked.select("node", "size"), "node").join(last, "size").select(
+        F.lit(0).alias("ordering"), "node", "floor", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block"))
     slices = max(1, -(-asked.count() // QUERY_ROWS))
     found = found.drop("rank").unionByName(search(curve, everywhere, slices)).groupBy("query_node", "node").agg(F.max("score").alias("score"))
 
     by_id = [F.desc("score"), F.asc("vec_id")]
     candidates = _best(_best(found, "query_node", order, k + 1).drop("rank").join(member, "node"), "query_node", by_id, k + 1)
-    wanted = rows.where(is_query).select(F.col("vec_id").alias("query_id"), "vector").where("query_id is not null").distinct()
-    prints = F.sha2(F.array_join(F.transform("vector", lambda x: x.cast("double") + 0.0), ","), 256)
-    wanted = wanted.select("query_id", prints.alias("print")).join(nodes.select("print", F.col("node").alias("query_node")), "print")
+    wanted = _usable(rows.where(is_query)).select(F.col("vec_id").alias("query_id"), "print").distinct().join(nodes.select("print", F.col("node").alias("query_node")), "print")
     return _best(wanted.join(candidates.drop("rank", "node"), "query_node").where("vec_id != query_id"), "query_id", by_id, k).select(
         "query_id", "rank", "vec_id", "score")
 

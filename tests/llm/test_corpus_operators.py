@@ -96,6 +96,21 @@ def test_neighbours(spark):
     assert found == want
 
 
+def test_neighbours_of_each_length(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 7, raising=False)
+    rng = np.random.default_rng(5)
+    vectors = [rng.normal(size=(1, 3, 4)[i % 3]).tolist() for i in range(60)] + [[None] * 9, [1.0, None, 2.0, 3.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(rows, F.col("vec_id") >= 0, k=4).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    want = {}
+    for q in range(60):
+        alike = [i for i in range(q % 3, 60, 3) if i != q]
+        want[q] = dict(enumerate(sorted(alike, key=lambda i: -np.dot(vectors[i], vectors[q]))[:4], 1))
+    assert found == want
+
+
 def test_many_queries_take_little_memory():
     rng = np.random.default_rng(6)
     rows, queries = rng.normal(size=(8192, 4)), rng.normal(size=(4000, 4))

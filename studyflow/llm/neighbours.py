@@ -27,7 +27,7 @@ QUERY_ROWS = 8192  # queries, about, that one copy of a block is compared with
 SCORES_AT_ONCE = 1 << 22
 CURVE_DIMENSIONS, CURVE_BITS = 9, 7
 TIE_SLICES = 64  # parts in which the ids of one vector are ranked first
-FOUND = "query_node long, node long, score double"
+FOUND = "query_node long, node long, first_id {}, score double"
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -83,17 +83,18 @@ def _search(frame: pd.DataFrame, k: int) -> pd.DataFrame:
     """Compare the queries of a group with its members, unless the members' ball is too far for the query."""
     asked = frame["floor"].notna().values
     if asked.all() or not asked.any():
-        return pd.DataFrame(columns=["query_node", "node", "score"])
+        return pd.DataFrame(columns=["query_node", "node", "first_id", "score"])
     rows, queries = (np.stack(frame["vector"][side].values).astype(float) for side in (~asked, asked))
     centre = rows.mean(axis=0)
     radius = np.linalg.norm(rows - centre, axis=1).max()
     reach = queries @ centre + radius * np.linalg.norm(queries, axis=1)
     near = reach * (1 + 1e-9) + 1e-9 >= frame["floor"].values[asked]
-    nodes, names = frame["node"].values[~asked], frame["node"].values[asked][near]
-    found = nearest(queries[near], rows, frame["first_id"].values[~asked], k)
+    nodes, ids, names = frame["node"].values[~asked], frame["first_id"].values[~asked], frame["node"].values[asked][near]
+    found = nearest(queries[near], rows, ids, k)
+    chosen = np.concatenate([best for best, _ in found] or [np.empty(0, int)])
     return pd.DataFrame({
         "query_node": np.repeat(names, [len(best) for best, _ in found]),
-        "node": np.concatenate([nodes[best] for best, _ in found] or [np.empty(0, int)]),
+        "node": nodes[chosen], "first_id": ids[chosen],
         "score": np.concatenate([scores for _, scores in found] or [np.empty(0)])})
 
 
@@ -167,15 +168,19 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
         seen = visits.join(asked, "node").withColumn("slice", F.pmod(F.xxhash64("node"), F.lit(slices)).cast("int"))
         columns = ["size", "ordering", "block", "slice", "node", "first_id", "vector", "floor"]
         return held.select(columns).unionByName(seen.select(columns)).groupBy("size", "ordering", "block", "slice").applyInPandas(
-            lambda frame: _search(frame, k + 1), FOUND)
+            lambda frame: _search(frame, k + 1), FOUND.format(rows.schema["vec_id"].dataType.simpleString()))
 
-    order = [F.desc("score"), F.asc("node")]
+    def merged(found: DataFrame) -> DataFrame:
+        """Each pair once: its score can differ in the last bit between groups."""
+        return found.groupBy("query_node", "node", "first_id").agg(F.max("score").alias("score"))
+
+    order = [F.desc("score"), F.asc("first_id")]
     block = F.floor(F.col("place") / WINDOW_ROWS)
     windows = places.select("size", "ordering", "node", block.alias("block"))
     around = windows.join(asked.select("node"), "node").select(
         "ordering", "node", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)).alias("block"),
         F.lit(float("-inf")).alias("floor"))
-    found = materialize(_best(search(windows, around).distinct(), "query_node", order, k + 1), "windows")
+    found = materialize(_best(merged(search(windows, around)), "query_node", order, k + 1), "windows")
 
     floors = found.groupBy(F.col("query_node").alias("node")).agg(
         F.when(F.count("*") > k, F.min("score")).otherwise(float("-inf")).alias("floor"))
@@ -184,12 +189,12 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 20) -> DataFr
     everywhere = floors.join(asked.select("node", "size"), "node").join(last, "size").select(
         F.lit(0).alias("ordering"), "node", "floor", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block"))
     slices = max(1, -(-asked.count() // QUERY_ROWS))
-    found = found.drop("rank").unionByName(search(curve, everywhere, slices)).groupBy("query_node", "node").agg(F.max("score").alias("score"))
+    found = merged(found.drop("rank").unionByName(search(curve, everywhere, slices)))
 
     by_id = [F.desc("score"), F.asc("vec_id")]
     candidates = _best(_best(found, "query_node", order, k + 1).drop("rank").join(member, "node"), "query_node", by_id, k + 1)
     wanted = _usable(rows.where(is_query)).select(F.col("vec_id").alias("query_id"), "print").distinct().join(nodes.select("print", F.col("node").alias("query_node")), "print")
-    return _best(wanted.join(candidates.drop("rank", "node"), "query_node").where("vec_id != query_id"), "query_id", by_id, k).select(
+    return _best(wanted.join(candidates.drop("rank", "node", "first_id"), "query_node").where("vec_id != query_id"), "query_id", by_id, k).select(
         "query_id", "rank", "vec_id", "score")
 
 

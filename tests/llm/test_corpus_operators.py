@@ -111,6 +111,15 @@ def test_neighbours_of_each_length(spark, monkeypatch):
     assert found == want
 
 
+def test_neighbour_ties_go_to_smaller_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "WINDOW_ROWS", 8)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 16)
+    vectors = [(i, [1.0, float(i * 37 % 101)]) for i in range(100)] + [(100, [1.0, 0.0])]
+    rows = spark.createDataFrame(vectors, "vec_id long, vector array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("vec_id") == 100, k=5).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [0, 1, 2, 3, 4]
+
+
 def test_many_queries_take_little_memory():
     rng = np.random.default_rng(6)
     rows, queries = rng.normal(size=(8192, 4)), rng.normal(size=(4000, 4))

@@ -10,11 +10,16 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose content is never text of the page.
-UNSEEN = frozenset("head script style noscript template svg math iframe object canvas audio video".split())
+UNSEEN = frozenset("""head title script style noscript template svg annotation annotation-xml mphantom iframe object canvas
+audio video""".split())
+# Anything else, text too, ends an open head, as in browsers.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 RAW = frozenset("script style".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
-span strike strong sub sup time tt u var wbr""".split())
+span strike strong sub sup time tt u var wbr
+annotation annotation-xml math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt
+mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split())
 # An opening tag on the left ends an open element on the right, as browsers do.
 CLOSES = {"li": ("li",), "p": ("p",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -60,6 +65,9 @@ def text_blocks(page: str | None) -> list[Block]:
     while at < len(page):
         token = TOKEN.search(page, at)
         text = page[at:token.start() if token else len(page)]
+        if stack and stack[-1][0] == "head" and text.strip():
+            leave(("head",))
+            hidden = sum(element in UNSEEN for element, _ in stack)
         if text and not hidden:
             pieces.append(text)
             linked += len(text) if any(name == "a" for name, _ in stack) else 0
@@ -79,7 +87,7 @@ def text_blocks(page: str | None) -> list[Block]:
             continue
         if name == "br":
             pieces.append(" ")
-        if name == "body":
+        if name == "body" or (stack and stack[-1][0] == "head" and name not in IN_HEAD):
             leave(("head",))
         if name in CLOSES:
             leave(CLOSES[name], SCOPES)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from studyflow.llm import extraction, neardup, neighbours, packing, repeats, warc
+from studyflow.llm import extraction, markup, neardup, neighbours, packing, repeats, warc
 
 
 def copied_texts():
@@ -146,6 +146,16 @@ def test_archives_inside_payloads(spark):
     assert found == sorted(p if p and i != 7 else "" for i, p in enumerate(payloads))
 
 
+def test_head_without_end_and_formulas():
+    def texts(page):
+        return [block.text for block in markup.text_blocks(page)]
+
+    assert texts("<html><head><meta charset=utf-8><title>t</title><style>p {}</style>\n<p>One<p>Two") == ["One", "Two"]
+    assert texts("<head><title>t</title>Bare <b>text</b>") == ["Bare text"]
+    assert texts("<head><link href=x><div>One</div><title>t</title>") == ["One"]
+    assert texts("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.") == ["So x=2 holds."]
+
+
 def test_main_text():
     model = extraction.default_model()
     held_out = [extraction.labelled_chain(p) for p in extraction.training_pages(100, seed=77)]

@@ -96,6 +96,8 @@ def _match(rows: DataFrame, window: int) -> DataFrame:
                     known = [*(known if share == (reference, part) else ()), *(h.tolist() for h in hashed)]
                     automaton, share = None, (reference, part)
                     continue
+                if not hashed:  # another text of the same id shares the anchors
+                    continue
                 automaton = automaton or SuffixAutomaton(known)
                 spans, places, hashes = [], [], []
                 for start, words in zip(starts, hashed):

@@ -61,6 +61,14 @@ def test_repeated_passages(make_docs):
     assert repeats.remove_repeats(make_docs(texts).limit(0)).count() == 0
 
 
+def test_texts_of_one_id_share_passages_apart(make_docs):
+    passage = " ".join(f"p{i}" for i in range(20))
+    other = " ".join(f"q{i}" for i in range(20))
+    docs = make_docs([passage, f"{passage} end", other]).withColumn("doc_id", F.least("doc_id", F.lit(1)).cast("long"))
+    found = repeats.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept_text) for r in found) == [(0, 0, passage), (1, 0, other), (1, 20, "end")]
+
+
 def test_packing(make_docs):
     space = " \n" * 600_000
     texts = ["word " * 3000, None, "", f"one{space} two{space}\tthree", space, *copied_texts()]

@@ -49,6 +49,8 @@ class CentroidModel:
     floor: float  # least similarity of an accepted text
 
     def predict(self, texts) -> pd.DataFrame:
+        if not self.languages:
+            return pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "accepted": False}, index=range(len(texts)))
         vectors = unit_rows(np.log1p(np.stack([trigram_counts(t) for t in texts])) * self.weights)
         near = vectors @ self.centroids.T
         best = near.argmax(axis=1)
@@ -85,7 +87,10 @@ def learn(counts: np.ndarray, languages: list[str], clusters: int = 3) -> Centro
 
 
 def fit(labelled: DataFrame, max_labelled: int = 2000, clusters: int = 3) -> CentroidModel:
-    """Learn from up to ``max_labelled`` rows with text and lang, those of smallest id hash."""
+    """Learn from up to ``max_labelled`` rows with text and lang, those of smallest id hash.
+
+    Without any such row the model knows no language and calls every text ``und``.
+    """
     rows = labelled.where("text is not null and lang is not null")
     chosen = (rows.select("doc_id").where("doc_id is not null").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
@@ -99,7 +104,7 @@ def fit(labelled: DataFrame, max_labelled: int = 2000, clusters: int = 3) -> Cen
     kind = sample.schema["doc_id"].dataType.simpleString()
     found = map_batches(sample, count, f"doc_id {kind}, lang string, counts binary").collect()
     if not found:
-        raise ValueError("no labelled text to learn languages from")
+        return CentroidModel(np.zeros(DIMENSIONS, "f4"), np.zeros((0, DIMENSIONS)), (), 0.0)
     found.sort(key=lambda r: (r["doc_id"], r["lang"]))
     counts = np.frombuffer(b"".join(r["counts"] for r in found), "<f4").reshape(len(found), DIMENSIONS)
     return learn(counts, [r["lang"] for r in found], clusters)
@@ -109,7 +114,7 @@ def language_of(spark: SparkSession, text: Column, model: CentroidModel) -> Colu
     """Language of a text column: a struct of ``lang_pred``, ``score`` (cosine, 0 to 1) and ``accepted``.
 
     A null text or one without a letter is ``und`` with score 0 and not
-    accepted; no other text is ``und``.
+    accepted; no other text is ``und``, unless the model knows no language.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -128,7 +133,12 @@ def identify(docs: DataFrame, model: CentroidModel, key: str = "doc_id", text: s
 
 
 def keep_known(docs: DataFrame, model: CentroidModel) -> DataFrame:
-    """The rows whose language the model accepts, unchanged."""
+    """The rows whose language the model accepts, unchanged.
+
+    A model that knows no language can't tell which texts are foreign to it, so all rows are kept.
+    """
+    if not model.languages:
+        return docs
     rows = with_row(docs, found=language_of(docs.sparkSession, F.col("text"), model))
     return rows.where("found.accepted").select("row.*")
 

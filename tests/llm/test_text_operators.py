@@ -87,5 +87,13 @@ def test_language_held_out(spark, data_root):
     assert {(r.lang_pred, r.score, r.accepted) for r in odd.collect()} == {("und", 0.0, False)}
 
 
+def test_no_language_known(make_docs):
+    docs = make_docs(["One text", None, "12"]).withColumn("lang", F.lit(None).cast("string"))
+    for labelled in (docs, docs.limit(0)):
+        model = language.fit(labelled)
+        assert [(r.lang_pred, r.score, r.accepted) for r in language.identify(docs, model).collect()] == [("und", 0.0, False)] * 3
+        assert language.keep_known(docs, model).count() == 3
+
+
 def test_unit_vectors_of_empty_text():
     assert not np.any(language.trigram_counts(None))

@@ -142,8 +142,11 @@ def long_integer(text: Column, name: str) -> Column:
 def canonical_json(v: Column) -> Column:
     """Text of an object that is equal for equal contents: keys sorted, its fields' numbers by value."""
     def entry(_, x):
-        exact = F.try_variant_get(x, "$", "decimal(38,12)")
-        number = F.coalesce(exact.cast("string"), F.try_variant_get(x, "$", "string"))
+        decimal = F.try_variant_get(x, "$", "decimal(38,12)")
+        double = F.try_variant_get(x, "$", "double")
+        # The decimal keeps long integers apart, the double numbers with more decimals than it has.
+        number = F.when(decimal.isNull(), F.try_variant_get(x, "$", "string")).when(
+            decimal.cast("double") == double, decimal.cast("string")).otherwise(double.cast("string"))
         return F.when(kind(x) == "number", number).otherwise(F.to_json(x))
 
     return F.to_json(F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"), entry))

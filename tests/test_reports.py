@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 import rules
 from studyflow import schemas
@@ -365,6 +366,16 @@ def test_payload_conflicts_and_hourly_keys(spark, odd_dir, settled):
         assert abs(r.keys - len(hours[h])) <= 0.05 * len(hours[h])
 
 
+def test_numbers_are_compared_by_value(spark):
+    from studyflow.functions import canonical_json, with_json
+
+    groups = [["0.3", "3e-1", "0.30"], ["0.30000000000000004"], ["1e-13", "0.0000000000001"], ["2e-13"], ["7", "7.0", "7e0"],
+              ["12345678901234567890"], ["12345678901234567891"]]
+    rows = spark.createDataFrame([(i, f'{{"n": {n}}}') for i, group in enumerate(groups) for n in group], "i int, text string")
+    found = {(r.i, r.c) for r in with_json(rows, "text").select("i", canonical_json(F.col("v")).alias("c")).collect()}
+    assert len(found) == len({c for _, c in found}) == len(groups)
+
+
 def test_lag_quantiles_within_rank_bounds(spark, odd_dir):
     from studyflow.plans import topic
 

@@ -112,11 +112,16 @@ def anchored_dedup(spark: SparkSession, prepared: DataFrame, *, ttl_seconds: int
         full = with_live(prepared, ledger, "_jk", "_t", "_covered")
     if stage:
         full = materialize(full, "rows")
-    hot = hot_keys(full, max_group_rows)
-    cand = (full.where(F.col("_good") & ~F.col("_covered"))
+    keyed = full.where("_dedupable")
+    hot = hot_keys(keyed, max_group_rows)
+    cand = (keyed.where(F.col("_good") & ~F.col("_covered"))
             .select("_jk", "_t", "_rid", "_bucket", "_seed_e"))
     chain = find_chain(spark, cand, ttl_us=ttl_us, hot=hot)
-    return label(full, chain, ttl_us)
+    # A row with a key of its own meets no other, so it needs no join.
+    alone = full.where("not _dedupable").withColumns({
+        "outcome": F.when(F.col("_good"), F.lit(PROCESSED)).otherwise(F.lit(FAILED)),
+        "_expires_us": F.when(F.col("_good"), F.col("_t") + F.lit(ttl_us))})
+    return label(keyed, chain, ttl_us).unionByName(alone)
 
 
 def find_chain(spark: SparkSession, cand: DataFrame, *, ttl_us: int, hot: DataFrame | None) -> DataFrame:

@@ -7,6 +7,8 @@ folder of the session's shared storage.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from studyflow.operators import validate as V
 from studyflow.operators.messages import encode_messages as encode_events
 from studyflow.plans import consume as C
 from studyflow.plans import ingest as I
+from studyflow.plans.tables import append_new
 from studyflow.session import materialize, query, scratch_path
 from studyflow.sources import read_requests as scan_requests
 
@@ -65,9 +68,12 @@ def project_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def reject_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine report: one row per failing field of every rejected request."""
-    return V.reject_requests(scan_requests(spark, data_dir))
+def reject_requests(spark: SparkSession, data_dir: str, tables: I.IngestTables | None = None) -> DataFrame:
+    """Quarantine report: one row per failing field of every rejected request, added to the quarantine table."""
+    tables = tables or I.IngestTables(scratch_path(spark, "quarantine"))
+    rejects = materialize(I.quarantine(V.validated(scan_requests(spark, data_dir))), "rejects")
+    append_new(rejects, tables.quarantine, ["request_id", "seq"], at="received_at")
+    return rejects.select("request_id", "seq", "field", "type", "body")
 
 
 @query
@@ -107,6 +113,23 @@ def ingest_requests(spark: SparkSession, data_dir: str, tables: I.IngestTables |
         "request_id", "status", "message_id", "error_count")
 
 
+OUTAGE = (datetime(2026, 3, 10, tzinfo=timezone.utc), datetime(2026, 3, 11, tzinfo=timezone.utc))
+
+
+@query
+def recover_publish_outage(spark: SparkSession, data_dir: str, tables: I.IngestTables | None = None,
+                           outage_start: datetime = OUTAGE[0], outage_end: datetime = OUTAGE[1]) -> DataFrame:
+    """Ingest through an outage of the topic, then publish what it refused; each request's status after both runs."""
+    tables = tables or I.IngestTables(scratch_path(spark, "outage"))
+    requests = scan_requests(spark, data_dir)
+    at = F.col("received_at")
+    first = I.run_ingest(spark, requests, tables, refused=(at >= F.lit(outage_start)) & (at < F.lit(outage_end)))
+    first = materialize(first.select("request_id", F.col("status").alias("first_status")), "first")
+    I.publish_held_back(spark, requests, tables)
+    final = I.current_receipts(spark, tables).select("request_id", F.col("status").alias("final_status"), "message_id")
+    return first.join(final, "request_id")
+
+
 @query
 def requests_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: accepted requests published to a topic and consumed by the worker.
@@ -122,7 +145,7 @@ def requests_to_processed(spark: SparkSession, data_dir: str) -> DataFrame:
                               "message_id", F.col("published_at").alias("delivered_at"), "payload")
     settled = materialize(C.settle(spark, deliveries, None), "settled")
     C.processed_events(settled).write.mode("overwrite").parquet(f"{root}/processed")
-    C.updated_ledger(None, settled).write.mode("overwrite").parquet(f"{root}/ledger")
+    C.ledger_rows(settled).write.mode("overwrite").parquet(f"{root}/ledger")
     return (settled.select(F.col("delivery_id").alias("request_id"), "patient_id", "modality", "event_id", "outcome"))
 
 

@@ -61,7 +61,8 @@ def marks(settled: DataFrame) -> DataFrame:
                     "expires_at"))
 
 
-def updated_ledger(ledger: DataFrame | None, settled: DataFrame) -> DataFrame:
-    """The ledger after a run: the marks it started with plus the run's new marks."""
-    new = marks(settled).select("event_id", "processed_at", "expires_at")
-    return new if ledger is None else ledger.select("event_id", "processed_at", "expires_at").unionByName(new)
+def ledger_rows(settled: DataFrame, ttl_seconds: int = schemas.TTL_SECONDS) -> DataFrame:
+    """The marks of processed rows as rows of the ledger."""
+    lapses = F.timestamp_micros(F.unix_micros("delivered_at") + F.lit(ttl_seconds * 1_000_000).cast("long"))
+    return settled.where(F.col("outcome") == dedup.PROCESSED).select(
+        "event_id", F.col("delivered_at").alias("processed_at"), lapses.alias("expires_at"))

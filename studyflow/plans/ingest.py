@@ -13,14 +13,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow import schemas
 from studyflow.session import materialize
 from studyflow.operators import validate as V
 from studyflow.operators.messages import encode_event
-from studyflow.plans.tables import append_new, read_if_exists
+from studyflow.plans.tables import append_new, days_of, read_days
 
 PUBLISH_FAILED = "failed to publish event"
 TOPIC_PRODUCER = "imaging-api"
@@ -49,7 +49,7 @@ class IngestTables:
         return f"{self.root}/audit"
 
 
-def message_id(request_id) -> F.Column:
+def message_id(request_id) -> Column:
     """The message id of a request's publish: its request id in decimal, unique and stable."""
     return F.col(request_id).cast("string") if isinstance(request_id, str) else request_id.cast("string")
 
@@ -63,19 +63,22 @@ def topic_rows(validated: DataFrame) -> DataFrame:
                     encode_event(*[F.col(f) for f in schemas.EVENT_FIELDS]).alias("payload")))
 
 
-def receipts(validated: DataFrame, failed_publish: bool = False) -> DataFrame:
-    """One receipt per request: published (with message id), rejected, or error when the publish failed."""
+def receipts(answered: DataFrame, *more: str) -> DataFrame:
+    """One receipt per request: published (with message id), rejected, or error when the publish failed.
+
+    ``answered`` holds validated requests and ``published``: their message is in
+    the topic. Columns named in ``more`` are kept.
+    """
     status = (F.when(~F.col("accepted"), F.lit("rejected"))
-              .when(F.lit(failed_publish), F.lit("error"))
-              .otherwise(F.lit("published")))
+              .when(F.col("published"), F.lit("published"))
+              .otherwise(F.lit("error")))
     reasons = F.concat_ws("; ", F.transform("errors", lambda e: F.concat_ws(" ", e["field"], e["type"])))
-    return validated.select(
+    return answered.select(
         "request_id", status.alias("status"),
         F.when(status == "published", message_id("request_id")).alias("message_id"),
         F.when(status == "rejected", F.concat(F.lit("validation failed: "), reasons))
         .when(status == "error", F.lit(PUBLISH_FAILED)).alias("message"),
-        F.col("error_count").cast("int").alias("error_count"),
-    )
+        F.col("error_count").cast("int").alias("error_count"), *more)
 
 
 def quarantine(validated: DataFrame) -> DataFrame:
@@ -86,22 +89,20 @@ def quarantine(validated: DataFrame) -> DataFrame:
                     F.col("err.field").alias("field"), F.col("err.type").alias("type"), "body"))
 
 
-def audit_records(validated: DataFrame, failed_publish: bool = False) -> DataFrame:
+def audit_records(answered: DataFrame) -> DataFrame:
     """Two records per accepted request, logged at receipt: received_event, then published_event or failed_to_publish_event."""
-    accepted = validated.where("accepted")
+    accepted = answered.where("accepted")
     received = accepted.select(
         F.lit("received_event").alias("event"), F.lit("INFO").alias("level"), "request_id",
         F.create_map(F.lit("patient_id"), F.col("patient_id"), F.lit("modality"), F.col("modality")).alias("fields"),
         "received_at")
-    published = accepted.select(
-        F.lit("published_event").alias("event"), F.lit("INFO").alias("level"), "request_id",
-        F.create_map(F.lit("patient_id"), F.col("patient_id"), F.lit("message_id"),
-                     message_id("request_id")).alias("fields"),
-        "received_at")
-    failed = accepted.select(
-        F.lit("failed_to_publish_event").alias("event"), F.lit("ERROR").alias("level"), "request_id",
-        F.create_map(F.lit("error"), F.lit(PUBLISH_FAILED)).alias("fields"), "received_at")
-    return received.unionByName(failed if failed_publish else published).select(
+    done = F.col("published")
+    tried = accepted.select(
+        F.when(done, F.lit("published_event")).otherwise(F.lit("failed_to_publish_event")).alias("event"),
+        F.when(done, F.lit("INFO")).otherwise(F.lit("ERROR")).alias("level"), "request_id",
+        F.when(done, F.create_map(F.lit("patient_id"), F.col("patient_id"), F.lit("message_id"), message_id("request_id")))
+        .otherwise(F.create_map(F.lit("error"), F.lit(PUBLISH_FAILED))).alias("fields"), "received_at")
+    return received.unionByName(tried).select(
         F.lit("request").alias("source"), F.col("request_id").alias("source_id"),
         F.lit(None).cast("int").alias("attempt"), "event", "level",
         F.col("received_at").alias("logged_at"), "fields")
@@ -112,28 +113,48 @@ TOPIC_SCHEMA = "message_id string, request_id bigint, published_at timestamp, pr
 
 def publish(spark: SparkSession, validated: DataFrame, topic_path: str) -> DataFrame:
     """Append the accepted requests' messages to the topic unless already there; returns all of them."""
-    msgs = topic_rows(validated)
-    existing = read_if_exists(spark, topic_path, TOPIC_SCHEMA)
-    new = msgs if existing is None else msgs.join(existing.select("message_id"), "message_id", "left_anti")
-    new.write.mode("append").parquet(topic_path)
-    return spark.read.schema(TOPIC_SCHEMA).parquet(topic_path).join(msgs.select("message_id"), "message_id", "left_semi")
+    append_new(topic_rows(validated), topic_path, ["message_id"], at="published_at")
+    held = read_days(spark, topic_path, f"{TOPIC_SCHEMA}, day date", days_of(validated, "received_at"))
+    return held.join(topic_rows(validated).select("message_id"), "message_id", "left_semi")
 
 
-def run_ingest(spark: SparkSession, requests: DataFrame, tables: IngestTables) -> DataFrame:
+def run_ingest(spark: SparkSession, requests: DataFrame, tables: IngestTables, refused: Column | None = None) -> DataFrame:
     """Validate, publish, quarantine, write receipts and audit; returns the receipts of these requests.
 
-    Every table keeps what earlier landings wrote. A rerun adds nothing, except
-    that requests whose publish had failed get their new answer.
+    ``refused`` is a condition on requests whose messages the topic doesn't take
+    now; if the topic can't be written at all, it takes none. Every table keeps
+    what earlier landings wrote. A rerun adds nothing, except that requests whose
+    publish had failed get their new answer. What was published stays published.
     """
     validated = materialize(V.validated(requests), "validated")
-    failed = False
+    taken = F.lit(True) if refused is None else ~refused
     try:
-        publish(spark, validated, tables.topic)
+        append_new(topic_rows(validated.where(taken)), tables.topic, ["message_id"], at="published_at")
     except Exception:
         logging.getLogger(__name__).exception("failed_to_publish_event")
-        failed = True
-    answers = receipts(validated, failed)
-    append_new(answers, tables.receipts, ["request_id", "status"])
-    append_new(quarantine(validated), tables.quarantine, ["request_id", "seq"])
-    append_new(audit_records(validated, failed), tables.audit, ["source_id", "event"])
-    return answers
+        taken, refused = F.lit(False), F.lit(True)
+    answered = validated.withColumn("published", F.col("accepted") & taken)
+    earlier = None if refused is None else read_days(
+        spark, tables.receipts, "request_id bigint, status string, day date", days_of(validated, "received_at"))
+    if earlier is not None:
+        earlier = earlier.where("status = 'published'").select("request_id", F.lit(True).alias("before"))
+        answered = materialize(answered.join(earlier, "request_id", "left").withColumn(
+            "published", F.col("published") | F.coalesce("before", F.lit(False))).drop("before"), "answered")
+    append_new(receipts(answered, "received_at"), tables.receipts, ["request_id", "status"], at="received_at")
+    append_new(quarantine(answered), tables.quarantine, ["request_id", "seq"], at="received_at")
+    append_new(audit_records(answered), tables.audit, ["source_id", "event"], at="logged_at")
+    return receipts(answered)
+
+
+def current_receipts(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """The latest receipt of every request: an error stands only until the message is published."""
+    found = spark.read.parquet(tables.receipts)
+    published = found.where("status = 'published'").select("request_id")
+    return found.where("status != 'error'").unionByName(
+        found.where("status = 'error'").join(published, "request_id", "left_anti").select(*found.columns))
+
+
+def publish_held_back(spark: SparkSession, requests: DataFrame, tables: IngestTables) -> DataFrame:
+    """Publish the accepted requests whose receipt says error, and no others; returns their new receipts."""
+    held = current_receipts(spark, tables).where("status = 'error'").select("request_id")
+    return run_ingest(spark, requests.join(held, "request_id", "left_semi"), tables)

@@ -10,9 +10,11 @@ An empty version is a version like any other.
 from __future__ import annotations
 
 import time
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_version(df: DataFrame, root: str) -> str:
@@ -45,9 +47,27 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         return None
 
 
-def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
-    """Append the rows whose ``keys`` (never null) the table at ``path`` does not hold yet."""
-    existing = read_if_exists(rows.sparkSession, path, rows.schema)
+def days_of(rows: DataFrame, at: str) -> list[date]:
+    """The UTC days of timestamp ``at``: one value for each calendar day at most, whatever the number of rows."""
+    return [row.day for row in rows.select(F.to_date(at).alias("day")).where("day is not null").distinct().collect()]
+
+
+def read_days(spark: SparkSession, path: str, schema, days: list[date]) -> DataFrame | None:
+    """The given days of a table partitioned by ``day``, or None if there is no table yet."""
+    table = read_if_exists(spark, path, schema)
+    return None if table is None else table.where(F.col("day").isin(days))
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str], at: str) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet; neither these nor ``at`` are ever null.
+
+    The table is partitioned by the UTC day of the timestamp ``at``, which is the
+    same in every row of a key, so only the days that occur in ``rows`` are read.
+    """
+    dated = rows.withColumn("day", F.to_date(at))
+    existing = read_if_exists(rows.sparkSession, path, dated.schema)
     if existing is not None:
-        rows = rows.join(existing.select(*keys), keys, "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
+        existing = existing.where(F.col("day").isin(days_of(rows, at)))
+        dated = dated.join(existing.select(*keys), keys, "left_anti").select(*dated.columns)
+    # Few files for each day, but more than one for a day that is large.
+    dated.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)

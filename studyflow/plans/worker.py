@@ -6,7 +6,7 @@ worker seeded from the ledger, so every report agrees with the job.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from studyflow.operators.worker import assign_event_id as keys_of
 from studyflow.operators.worker import decode_deliveries
 from studyflow.operators.worker import process_events as keyed_events
 from studyflow.plans import consume as C
-from studyflow.plans.tables import append_new, read_if_exists, read_latest, write_version
+from studyflow.plans.tables import append_new, days_of, read_days, read_if_exists, read_latest, write_version
 from studyflow.session import materialize, query, scratch_path
 from studyflow.sources import read_deliveries, read_ledger, read_messages
 
@@ -68,34 +68,49 @@ def dedup_events(spark: SparkSession, data_dir: str, max_group_rows: int = dedup
                           F.timestamp_micros("_expires_us").alias("expires_at"))
 
 
-def consume_job(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame | None, root: str,
-                **kw) -> DataFrame:
+# The outcomes table of the worker job, which also keeps when each delivery came.
+SETTLED_SCHEMA = f"{schemas.OUTCOME_SCHEMA}, delivered_at timestamp, day date"
+# How much older than the newest delivery a later one may be and still find its key's marks in the written ledger.
+LATENESS = timedelta(days=3)
+
+
+def consume_job(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame | None, root: str, *,
+                ttl_seconds: int = schemas.TTL_SECONDS, lateness: timedelta = LATENESS, **kw) -> DataFrame:
     """Settle the deliveries that ``root`` has no outcome for; returns the outcomes of all given ones.
 
-    Appends outcomes, processed events and audit records to those of earlier
-    runs and writes the updated ledger as a new version. What earlier runs
-    processed seeds this one too. A rerun settles nothing again, whatever
-    ledger it gets. Outcomes are written after the other tables, so a run that
-    broke off is repeated with the same decisions and adds no row twice.
+    Appends processed events, audit records and outcomes to those of earlier
+    runs, whose processed deliveries also seed this one. Last, the ledger is
+    written as a new version, without the marks that lapsed more than
+    ``lateness`` before the newest delivery. A rerun settles nothing again and
+    gives the same ledger; a run that broke off anywhere can be repeated, with
+    any ledger that an earlier run left.
     """
-    key = ["delivery_id", "attempt"]
-    done = read_if_exists(spark, f"{root}/outcomes")
-    new = deliveries
-    if done is not None:
-        new = deliveries.join(done.select(*key), key, "left_anti")
-        ttl_us = kw.get("ttl_seconds", schemas.TTL_SECONDS) * 1_000_000
-        own = spark.read.parquet(f"{root}/processed").join(done.select(*key), key, "left_semi").select(
-            "event_id", F.col("delivered_at").alias("processed_at"),
-            F.timestamp_micros(F.unix_micros("delivered_at") + ttl_us).alias("expires_at"))
-        ledger = own if ledger is None else ledger.select(*own.columns).unionByName(own).distinct()
-        ledger = materialize(ledger, "seed")
-    settled = materialize(C.settle(spark, new, ledger, **kw), "settled")
-    append_new(C.processed_events(settled), f"{root}/processed", key)
-    append_new(delivery_audit(settled), f"{root}/audit", ["source_id", "attempt"])
-    write_version(C.updated_ledger(ledger, settled), f"{root}/ledger")
-    append_new(C.outcomes(settled), f"{root}/outcomes", key)
-    outcomes = spark.read.parquet(f"{root}/outcomes")
-    return outcomes if done is None else outcomes.join(deliveries.select(*key), key, "left_semi").select(*outcomes.columns)
+    key, stored = ["delivery_id", "attempt"], f"{root}/outcomes"
+    marks = None if ledger is None else ledger.select(*schemas.LEDGER.names).distinct()
+    days = days_of(deliveries, "delivered_at")
+
+    def with_own(marks: DataFrame | None, since: date) -> DataFrame | None:
+        outcomes = read_if_exists(spark, stored, SETTLED_SCHEMA)
+        if outcomes is None:
+            return marks
+        own = C.ledger_rows(outcomes.where(F.col("day") >= F.lit(since)), ttl_seconds)
+        return own if marks is None else marks.unionByName(own).distinct()
+
+    done = read_days(spark, stored, SETTLED_SCHEMA, days)
+    new = deliveries if done is None else deliveries.join(done.select(*key), key, "left_anti").select(*deliveries.columns)
+    life = timedelta(seconds=ttl_seconds)
+    seed = with_own(marks, min(days, default=date.max) - life - timedelta(days=1))
+    settled = materialize(C.settle(spark, new, seed, ttl_seconds=ttl_seconds, **kw), "settled")
+    append_new(C.processed_events(settled), f"{root}/processed", key, at="delivered_at")
+    append_new(delivery_audit(settled), f"{root}/audit", ["source_id", "attempt"], at="logged_at")
+    append_new(settled.select(*C.OUTCOME_COLUMNS, "delivered_at"), stored, key, at="delivered_at")
+    if days:
+        horizon = max(days) - lateness
+        live = with_own(marks, horizon - life - timedelta(days=1)).where(
+            F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(horizon)))
+        write_version(live, f"{root}/ledger")
+    outcomes = read_days(spark, stored, SETTLED_SCHEMA, days)
+    return outcomes.join(deliveries.select(*key), key, "left_semi").select(*C.OUTCOME_COLUMNS)
 
 
 @query
@@ -216,28 +231,6 @@ def dead_letter_deliveries(spark: SparkSession, data_dir: str, max_attempts: int
     return spark.read.parquet(f"{root}/dead_letter")
 
 
-@query
-def retry_failed_deliveries(spark: SparkSession, data_dir: str, max_attempts: int = schemas.MAX_ATTEMPTS) -> DataFrame:
-    """Capped retry loop: per delivery, processed / duplicate / dead_lettered / pending.
-
-    Only attempts up to the cap are consumed; capped deliveries go to the dead-letter table.
-    """
-    capped = read_deliveries(spark, data_dir).where(F.col("attempt") <= max_attempts)
-    s = C.settle(spark, capped, read_ledger(spark, data_dir))
-    ok = F.col("outcome") != dedup.FAILED
-    per = s.groupBy("delivery_id").agg(
-        F.first("message_id").alias("message_id"),
-        F.countDistinct("attempt").cast("int").alias("attempts"),
-        F.min_by(F.when(ok, F.col("outcome")), F.when(ok, F.col("attempt"))).alias("_decided"),
-        F.max(F.when((F.col("attempt") == max_attempts) & ~ok, F.lit(1))).alias("_capped"))
-    state = (F.when(F.col("_decided").isNotNull(), F.col("_decided"))
-             .when(F.col("_capped") == 1, F.lit("dead_lettered")).otherwise(F.lit("pending")))
-    out = per.select("delivery_id", "message_id", "attempts", state.alias("state"))
-    root = scratch_path(spark, "retry-loop")
-    out.where(F.col("state") == "dead_lettered").write.mode("overwrite").parquet(f"{root}/dead_letter")
-    return out
-
-
 @query
 def dedup_by_message_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in dedup keyed on the broker's message id: redeliveries suppressed for 24 hours."""
@@ -444,7 +437,7 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from studyflow.plans.ingest import audit_records
     from studyflow.sources import read_requests
 
-    api = audit_records(V.validated(read_requests(spark, data_dir)))
+    api = audit_records(V.validated(read_requests(spark, data_dir)).withColumn("published", F.col("accepted")))
     worker = delivery_audit(_settled(spark, data_dir))
     root = scratch_path(spark, "audit")
     api.unionByName(worker).write.mode("overwrite").parquet(f"{root}/audit")

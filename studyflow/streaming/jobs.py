@@ -237,7 +237,7 @@ def ingest_requests_stream(spark: SparkSession, data_dir: str, root: str | None
         session = batch.sparkSession
         apply_settings(session)
         new = _new_requests(session, batch, tables.receipts, batch_id)
-        validated = materialize(V.validated(new), "validated")
+        validated = materialize(V.validated(new).withColumn("published", F.col("accepted")), "validated")
         I.topic_rows(validated).write.mode("overwrite").parquet(f"{tables.topic}/batch={batch_id}")
         I.receipts(validated).write.mode("overwrite").parquet(f"{tables.receipts}/batch={batch_id}")
         I.quarantine(validated).write.mode("overwrite").parquet(f"{tables.quarantine}/batch={batch_id}")

@@ -14,6 +14,7 @@ from studyflow.operators.messages import encode_messages
 from studyflow.operators import validate as V
 from studyflow.plans import consume as C
 from studyflow.plans import ledger as L
+from studyflow.plans import redelivery
 from studyflow.plans import worker as W
 from studyflow.sources import read_deliveries, read_ledger, read_messages, read_requests
 from studyflow.streaming import jobs
@@ -260,7 +261,7 @@ def test_capped_retry_loop(spark, odd_dir):
     per = defaultdict(list)
     for r in rows:
         per[r.delivery_id].append(r)
-    got = {r.delivery_id: r for r in W.retry_failed_deliveries(spark, odd_dir).collect()}
+    got = {r.delivery_id: r for r in redelivery.retry_failed_deliveries(spark, odd_dir).collect()}
     assert set(got) == set(per)
     for d, rs in per.items():
         decided = sorted((r.attempt, r.outcome) for r in rs if r.outcome != "failed")

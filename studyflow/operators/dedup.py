@@ -83,18 +83,21 @@ def prepare(rows: DataFrame, *, key: str, time: str, order: list[str], good: Col
     key of their own that nothing else shares, so they are decided alone.
     """
     ttl_us = ttl_seconds * 1_000_000
-    rid = F.struct(*[F.col(c) for c in order])
     out = (rows
            .withColumn("_t", F.unix_micros(F.col(time)))
-           .withColumn("_rid", rid)
            .withColumn("_good", F.coalesce(good, F.lit(False)))
            .withColumn("_dedupable", F.coalesce(dedupable, F.lit(False))))
-    own = F.concat(F.lit("\u0000"), F.to_json(F.col("_rid")))
-    out = out.withColumn("_jk", F.when(F.col("_dedupable"), F.col(key)).otherwise(own))
+    out = with_keys(out, key, order)
     out = out.withColumn("_bucket", F.floor(F.col("_t") / F.lit(ttl_us)).cast("bigint"))
     return out.withColumn("_seed_e", seed_e if seed_e is not None else F.lit(None).cast("bigint"))
 
 
+def with_keys(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Add ``_rid``, a row's place among others of its instant, and ``_jk``, the key it is decided by."""
+    own = F.concat(F.lit("\u0000"), F.to_json(F.col("_rid")))
+    return rows.withColumn("_rid", F.struct(*order)).withColumn("_jk", F.when(F.col("_dedupable"), F.col(key)).otherwise(own))
+
+
 def anchored_dedup(spark: SparkSession, prepared: DataFrame, *, ttl_seconds: int = schemas.TTL_SECONDS,
                    ledger: DataFrame | None = None, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
                    stage: bool = True) -> DataFrame:

@@ -410,7 +410,7 @@ def approx_distinct_event_ids_hourly(spark: SparkSession, data_dir: str) -> Data
         F.count(F.lit(1)).alias("deliveries"), F.hll_sketch_estimate(F.hll_sketch_agg("event_id", F.lit(14))).alias("keys"))
 
 
-def delivery_audit(settled: DataFrame) -> DataFrame:
+def delivery_audit(settled: DataFrame, source: str = "delivery", source_id: str = "delivery_id") -> DataFrame:
     """One audit record per settled delivery."""
     out = F.col("outcome")
     event = (F.when(out == dedup.PROCESSED, F.lit("processing_event"))
@@ -425,7 +425,7 @@ def delivery_audit(settled: DataFrame) -> DataFrame:
                 F.lit("modality"), F.col("modality")))
               .when(out == dedup.DUPLICATE, F.create_map(F.lit("event_id"), F.col("event_id")))
               .otherwise(F.create_map(F.lit("error"), error)))
-    return settled.select(F.lit("delivery").alias("source"), F.col("delivery_id").alias("source_id"),
+    return settled.select(F.lit(source).alias("source"), F.col(source_id).alias("source_id"),
                           "attempt", event.alias("event"), level.alias("level"),
                           F.col("delivered_at").alias("logged_at"), fields.alias("fields"))
 

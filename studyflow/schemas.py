@@ -23,6 +23,12 @@ DELIVERIES = T.StructType([
     T.StructField("payload", T.BinaryType()),
 ])
 
+LANDINGS = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 LEDGER = T.StructType([
     T.StructField("event_id", T.StringType()),
     T.StructField("processed_at", T.TimestampType()),

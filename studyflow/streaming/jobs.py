@@ -20,16 +20,18 @@ from studyflow.operators import validate as V
 from studyflow.operators.worker import decode_deliveries
 from studyflow.plans import consume as C
 from studyflow.plans import ingest as I
+from studyflow.plans.tables import days_of, read_days, write_version
 from studyflow.plans.worker import delivery_audit
 from studyflow.session import apply_settings, materialize, scratch_path, spread
+from studyflow.sources import read_ledger, read_table
 from studyflow.sources.tables import distinct_by
-from studyflow.sources import read_ledger
 from studyflow.streaming.incremental import (
     StreamTables,
-    current_outcomes,
+    current_decisions,
     decide_batch,
-    latest_versions,
     read_batches,
+    with_events,
+    write_part,
 )
 
 DELIVERY_ID = ["delivery_id", "attempt"]
@@ -55,79 +57,82 @@ def table_source(spark: SparkSession, data_dir: str, table: str, schema, source:
 
 
 def run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True,
-        processing_time: str = "1 minute") -> StreamingQuery:
-    """Start ``handle(batch_df, batch_id)`` over the stream; waits for the end when ``available_now``."""
+        pause: str = "1 minute", wait: bool = True) -> StreamingQuery:
+    """Start ``handle(batch_df, batch_id)`` over the stream.
+
+    With ``available_now`` the stream ends at the end of what is there, and
+    ``wait`` waits for that; otherwise it looks for new input every ``pause``.
+    """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    if available_now:
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=pause)).start()
+    if available_now and wait:
         query.awaitTermination()
     return query
 
 
 # ---- the worker over the delivery log -------------------------------------------------------
 
+def decide_deliveries(batch: DataFrame, batch_id: int, ledger: DataFrame | None, root: str,
+                      payload_keys_only: bool = False) -> DataFrame:
+    """Settle one micro-batch of deliveries and audit what it decided; returns its decisions."""
+    session, tables = batch.sparkSession, StreamTables(root)
+    apply_settings(session)
+    decoded = decode_deliveries(spread(batch))
+    if payload_keys_only:
+        decoded = decoded.where(F.col("usable") & ~F.col("id_generated"))
+    decisions = decide_batch(session, C.prepare_deliveries(decoded), batch_id, tables, identity=DELIVERY_ID, ledger=ledger)
+    audit = delivery_audit(with_events(session, decisions, tables, DELIVERY_ID, only_needed=True))
+    audit.write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
+    return decisions
+
+
 def consume_deliveries_stream_job(spark: SparkSession, stream: DataFrame, ledger: DataFrame | None, root: str,
                                   available_now: bool = True, payload_keys_only: bool = False,
                                   on_decided=None) -> StreamingQuery:
-    """Run the delivery-log ``stream`` through the worker, with tables under ``root``."""
-    tables = StreamTables(root)
+    """Run the delivery-log ``stream`` through the worker, with tables under ``root``.
 
+    ``on_decided(decisions, batch_id)`` is called after each micro-batch.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        apply_settings(session)
-        decoded = decode_deliveries(spread(batch))
-        if payload_keys_only:
-            decoded = decoded.where(F.col("usable") & ~F.col("id_generated"))
-        decided = decide_batch(session, C.prepare_deliveries(decoded), batch_id, tables,
-                               identity=DELIVERY_ID, ledger=ledger)
-        finished = C.finish(decided)
-        delivery_audit(finished).write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
-        write_versions(finished, root, batch_id)
+        decisions = decide_deliveries(batch, batch_id, ledger, root, payload_keys_only)
         if on_decided is not None:
-            on_decided(session, decided, batch_id)
-
-    return run(stream, handle, tables.checkpoint, available_now)
+            on_decided(decisions, batch_id)
 
+    return run(stream, handle, StreamTables(root).checkpoint, available_now)
 
-def write_versions(finished: DataFrame, root: str, batch_id: int) -> None:
-    """Processed-event and ledger-mark versions of the rows a micro-batch decided.
 
-    A row's latest version wins, so a mark or processed event revised by a late
-    delivery disappears from the current views below.
-    """
+def final_outcomes(spark: SparkSession, root: str, identity: list[str] = DELIVERY_ID) -> DataFrame:
+    """Every row that a streaming worker has seen, decoded, with its current outcome."""
+    tables = StreamTables(root)
+    labeled = with_events(spark, current_decisions(spark, tables, identity), tables, identity)
     processed = F.col("outcome") == dedup.PROCESSED
-    (finished.select(*C.PROCESSED_COLUMNS, processed.alias("is_processed"))
-     .write.mode("overwrite").parquet(f"{root}/processed/batch={batch_id}"))
-    (finished.select(*DELIVERY_ID, "event_id", F.col("delivered_at").alias("processed_at"), "expires_at",
-                     processed.alias("is_processed"))
-     .write.mode("overwrite").parquet(f"{root}/marks/batch={batch_id}"))
+    return C.finish(labeled.withColumn("_expires_us", F.when(processed, F.col("_t") + F.lit(schemas.TTL_SECONDS * 1_000_000))))
 
 
 def current_processed(spark: SparkSession, root: str) -> DataFrame:
-    """The processed-events table of a streaming worker: latest version of each row, processed ones."""
-    versions = read_batches(spark, f"{root}/processed")
-    return latest_versions(versions, DELIVERY_ID).where("is_processed").select(*C.PROCESSED_COLUMNS)
+    """The processed-events table of a streaming worker."""
+    return C.processed_events(final_outcomes(spark, root))
 
 
-def current_ledger(spark: SparkSession, root: str, ledger: DataFrame | None) -> DataFrame:
-    """The ledger of a streaming worker: its starting ledger plus the marks of currently processed rows."""
-    versions = read_batches(spark, f"{root}/marks")
-    marks = latest_versions(versions, DELIVERY_ID).where("is_processed").select("event_id", "processed_at", "expires_at")
-    return marks if ledger is None else ledger.select("event_id", "processed_at", "expires_at").unionByName(marks)
+def current_ledger(spark: SparkSession, root: str, ledger: DataFrame | None, identity: list[str] = DELIVERY_ID) -> DataFrame:
+    """The ledger of a streaming worker, also while it runs: its starting ledger and the marks of what is processed now."""
+    processed = current_decisions(spark, StreamTables(root), identity).where(F.col("outcome") == dedup.PROCESSED)
+    marks = C.ledger_rows(processed.withColumn("delivered_at", F.timestamp_micros("_t")))
+    return marks if ledger is None else ledger.select(*marks.columns).unionByName(marks)
 
 
-def final_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return C.finish(current_outcomes(spark, StreamTables(root), DELIVERY_ID))
+def save_ledger(spark: SparkSession, root: str, ledger: DataFrame | None, identity: list[str] = DELIVERY_ID) -> None:
+    """Write the worker's ledger as a new version of ``root/ledger``, for the next run to start from."""
+    write_version(current_ledger(spark, root, ledger, identity).distinct(), f"{root}/ledger")
 
 
 def consume_deliveries_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                               source: str | None = None) -> DataFrame:
     """The worker as a stream over the delivery log, seeded by the ledger; final outcomes."""
     apply_settings(spark)
-    root = root or scratch_path(spark, "consume-stream")
-    consume_deliveries_stream_job(spark, table_source(spark, data_dir, "deliveries", schemas.DELIVERIES, source),
-                                  read_ledger(spark, data_dir), root)
+    root, ledger = root or scratch_path(spark, "consume-stream"), read_ledger(spark, data_dir)
+    consume_deliveries_stream_job(spark, table_source(spark, data_dir, "deliveries", schemas.DELIVERIES, source), ledger, root)
+    save_ledger(spark, root, ledger)
     return final_outcomes(spark, root).select(*C.OUTCOME_COLUMNS)
 
 
@@ -137,7 +142,9 @@ def dedup_stream(spark: SparkSession, data_dir: str, root: str | None = None, so
     root = root or scratch_path(spark, "dedup-stream")
     consume_deliveries_stream_job(spark, table_source(spark, data_dir, "deliveries", schemas.DELIVERIES, source), None, root,
                                   payload_keys_only=True)
-    return final_outcomes(spark, root).select("delivery_id", "attempt", "event_id", "outcome", "expires_at")
+    current = current_decisions(spark, StreamTables(root), DELIVERY_ID)
+    expires = F.when(F.col("outcome") == dedup.PROCESSED, F.timestamp_micros(F.col("_t") + F.lit(schemas.TTL_SECONDS * 1_000_000)))
+    return current.select(*DELIVERY_ID, "event_id", "outcome", expires.alias("expires_at"))
 
 
 def windowed_outcome_counts_stream(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -152,56 +159,113 @@ def windowed_outcome_counts_stream(spark: SparkSession, data_dir: str, root: str
     root = root or scratch_path(spark, "outcome-windows")
     counts = f"{root}/window_counts"
 
-    def on_decided(session: SparkSession, decided: DataFrame, batch_id: int) -> None:
-        tables = StreamTables(root)
-        earlier = read_batches(session, tables.outcomes, before=batch_id)
-        new = decided.select(*DELIVERY_ID, "delivered_at", "outcome", F.lit(1).alias("d"))
-        changes = new
-        if earlier is not None:
-            old = (latest_versions(earlier.join(decided.select(*DELIVERY_ID), DELIVERY_ID, "left_semi"), DELIVERY_ID)
-                   .select(*DELIVERY_ID, "delivered_at", "outcome", F.lit(-1).alias("d")))
-            changes = new.unionByName(old)
-        w = F.window("delivered_at", "1 hour", "15 minutes")
-        (changes.select(w.alias("w"), "outcome", "d")
+    def count_changes(decisions: DataFrame, batch_id: int) -> None:
+        changes = F.array(F.struct("outcome", F.lit(1).alias("d")), F.struct(F.col("was").alias("outcome"), F.lit(-1).alias("d")))
+        windows = F.window(F.timestamp_micros("_t"), "1 hour", "15 minutes")
+        (decisions.select(windows.alias("w"), F.inline(changes)).where("outcome is not null")
          .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "outcome")
          .agg(F.sum("d").alias("deliveries"))
          .write.mode("overwrite").parquet(f"{counts}/batch={batch_id}"))
 
     consume_deliveries_stream_job(spark, table_source(spark, data_dir, "deliveries", schemas.DELIVERIES, source),
-                                  read_ledger(spark, data_dir), root, on_decided=on_decided)
+                                  read_ledger(spark, data_dir), root, on_decided=count_changes)
     total = read_batches(spark, counts).groupBy("window_start", "window_end", "outcome").agg(
         F.sum("deliveries").alias("deliveries"))
     return total.where(F.col("deliveries") > 0)
 
 
+# ---- late deliveries ------------------------------------------------------------------------
+
+def late_revisions_stream(spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None) -> DataFrame:
+    """Per UTC day of arrival: deliveries, late ones, and how many earlier outcomes they changed.
+
+    A delivery arrives when the export first wrote it. The stream stores what it
+    reads by day of arrival, whatever its micro-batches; a day is decided once a
+    later one has begun, or when the input is used up. The log is read in order of
+    arrival, as the export writes it: what turns up after its day was decided
+    counts in the next one.
+    """
+    apply_settings(spark)
+    root, ledger = root or scratch_path(spark, "revisions"), read_ledger(spark, data_dir)
+    first = read_table(spark, data_dir, "landings", schemas.LANDINGS).groupBy(*DELIVERY_ID).agg(F.min("landed_at").alias("landed_at"))
+    arrivals, reports = f"{root}/arrivals", f"{root}/reports"
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.DELIVERIES)}, day int, batch long"
+
+    def last_decided() -> int:
+        done = read_batches(spark, reports)
+        return -1 if done is None else done.agg(F.max("batch")).first()[0]
+
+    def close_days(before: int | None) -> None:
+        """Decide the days that have arrived and aren't decided yet, in order."""
+        stored = spark.read.schema(schema).parquet(arrivals)
+        days = [r.day for r in stored.where(F.col("day") > last_decided()).select("day").distinct().collect()]
+        for day in sorted(d for d in days if before is None or d < before):
+            rows = stored.where(F.col("day") == day).drop("day", "batch")
+            decisions = decide_deliveries(rows, day, ledger, f"{root}/worker")
+            seen = read_batches(spark, reports)
+            latest_before = None if seen is None else seen.where(F.col("batch") < day).agg(F.max("newest")).first()[0]
+            new = F.col("was").isNull()
+            late = F.coalesce(F.timestamp_micros("_t") < F.lit(latest_before).cast("timestamp"), F.lit(False))
+            (decisions.agg(
+                F.count(F.when(new, 1)).alias("deliveries"), F.count(F.when(new & late, 1)).alias("late"),
+                F.count(F.when(~new, 1)).alias("revised"), F.min(F.when(~new, F.timestamp_micros("_t"))).alias("oldest_revised_at"),
+                F.max(F.when(new, F.timestamp_micros("_t"))).alias("newest"))
+             .write.mode("overwrite").parquet(f"{reports}/batch={day}"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply_settings(batch.sparkSession)
+        day = F.greatest(F.unix_date(F.to_date("landed_at")), F.lit(last_decided() + 1))
+        write_part(batch.distinct().join(first, DELIVERY_ID).withColumn("day", day).drop("landed_at"), arrivals, "day", batch_id)
+        close_days(before=spark.read.schema(schema).parquet(arrivals).agg(F.max("day")).first()[0])
+
+    run(table_source(spark, data_dir, "deliveries", schemas.DELIVERIES, source), handle, f"{root}/_checkpoint")
+    close_days(before=None)
+    return read_batches(spark, reports).select(
+        F.date_from_unix_date("batch").cast("timestamp").alias("batch_start"), "deliveries", "late", "revised", "oldest_revised_at")
+
+
 # ---- the worker subscribed to the topic -----------------------------------------------------
 
+MESSAGE_ID = ["message_id"]
+
+
+def decide_messages(batch: DataFrame, batch_id: int, ledger: DataFrame | None, root: str, identity: list[str] = MESSAGE_ID) -> DataFrame:
+    """Settle one micro-batch of topic messages, each one delivery at its publish time; returns its decisions."""
+    session = batch.sparkSession
+    apply_settings(session)
+    decoded = decode_deliveries(spread(batch), fresh=fresh_key("message", *[F.col(c) for c in identity]))
+    usable = F.col("usable")
+    prepared = dedup.prepare(decoded, key="event_id", time="published_at", order=identity,
+                             good=usable & F.col("has_keys"), dedupable=usable & ~F.col("id_generated"),
+                             ttl_seconds=schemas.TTL_SECONDS)
+    tables = StreamTables(root)
+    decisions = decide_batch(session, prepared, batch_id, tables, identity=identity, ledger=ledger)
+    settled = with_events(session, decisions, tables, identity, only_needed=True).withColumnsRenamed({"published_at": "delivered_at"})
+    audit = delivery_audit(settled.withColumn("attempt", F.lit(1)), "message", identity[-1])
+    audit.write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
+    return decisions
+
+
+def subscribe(spark: SparkSession, stream: DataFrame, ledger: DataFrame | None, root: str, available_now: bool = True,
+              identity: list[str] = MESSAGE_ID, pause: str = "1 minute") -> StreamingQuery:
+    """Settle every message of the topic ``stream`` once; runs until stopped, or to the end of what is there.
+
+    The position is checkpointed under ``root``, one for each subscription.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decide_messages(batch, batch_id, ledger, root, identity)
+
+    return run(stream, handle, StreamTables(root).checkpoint, available_now, pause)
+
+
 def consume_topic_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                          source: str | None = None) -> DataFrame:
     """Subscribe to the topic: each message is one delivery at its publish time, settled once."""
     apply_settings(spark)
-    root = root or scratch_path(spark, "topic-stream")
-    tables = StreamTables(root)
-    ledger = read_ledger(spark, data_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        apply_settings(session)
-        decoded = decode_deliveries(spread(batch), fresh=fresh_key("message", F.col("message_id")))
-        usable = F.col("usable")
-        prepared = dedup.prepare(decoded, key="event_id", time="published_at", order=["message_id"],
-                                 good=usable & F.col("has_keys"), dedupable=usable & ~F.col("id_generated"),
-                                 ttl_seconds=schemas.TTL_SECONDS)
-        decided = decide_batch(session, prepared, batch_id, tables, identity=["message_id"], ledger=ledger)
-        (decided.select("message_id", "event_id", F.col("published_at").alias("processed_at"),
-                        F.timestamp_micros("_expires_us").alias("expires_at"),
-                        (F.col("outcome") == dedup.PROCESSED).alias("is_processed"))
-         .write.mode("overwrite").parquet(f"{root}/marks/batch={batch_id}"))
-
-    run(table_source(spark, data_dir, "messages", schemas.MESSAGES, source), handle,
-        tables.checkpoint)
-    return (current_outcomes(spark, tables, ["message_id"])
-            .select("message_id", "producer", "event_id", "id_generated", "outcome"))
+    root, ledger = root or scratch_path(spark, "topic-stream"), read_ledger(spark, data_dir)
+    subscribe(spark, table_source(spark, data_dir, "messages", schemas.MESSAGES, source), ledger, root)
+    save_ledger(spark, root, ledger, MESSAGE_ID)
+    return final_outcomes(spark, root, MESSAGE_ID).select("message_id", "producer", "event_id", "id_generated", "outcome")
 
 
 def read_topic(spark: SparkSession, data_dir: str, root: str | None = None, source: str | None = None) -> DataFrame:
@@ -217,13 +281,30 @@ def read_topic(spark: SparkSession, data_dir: str, root: str | None = None, sour
 
 # ---- the API over landed requests ------------------------------------------------------------
 
-def _new_requests(session: SparkSession, batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
-    """The batch's requests whose request_id no earlier batch has seen, one row each."""
-    batch = distinct_by(batch, ["request_id"])
-    earlier = read_batches(session, seen_path, before=batch_id)
+def _new_requests(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The batch's requests that no earlier batch has seen, one row each; their ids are kept by day of receipt in ``seen``.
+
+    Copies of a request share their time of receipt, so only the batch's own days are read.
+    """
+    session = batch.sparkSession
+    batch = distinct_by(batch, ["request_id"]).withColumn("day", F.to_date("received_at"))
+    earlier = read_days(session, seen, "request_id long, day date, batch long", days_of(batch, "received_at"))
     if earlier is not None:
-        batch = batch.join(earlier.select("request_id"), "request_id", "left_anti")
-    return batch
+        batch = batch.join(earlier.where(F.col("batch") < batch_id).select("request_id"), "request_id", "left_anti")
+    batch = materialize(batch, "new-requests")
+    write_part(batch.select("request_id", "day"), seen, "day", batch_id)
+    return batch.drop("day")
+
+
+def answer_requests(batch: DataFrame, batch_id: int, tables: I.IngestTables) -> DataFrame:
+    """Validate one micro-batch of requests, write receipts, rejects and audit records; returns the messages to publish."""
+    apply_settings(batch.sparkSession)
+    new = _new_requests(batch, f"{tables.root}/seen", batch_id)
+    validated = materialize(V.validated(new).withColumn("published", F.col("accepted")), "validated")
+    I.receipts(validated).write.mode("overwrite").parquet(f"{tables.receipts}/batch={batch_id}")
+    I.quarantine(validated).write.mode("overwrite").parquet(f"{tables.quarantine}/batch={batch_id}")
+    I.audit_records(validated).write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
+    return I.topic_rows(validated)
 
 
 def ingest_requests_stream(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -234,14 +315,7 @@ def ingest_requests_stream(spark: SparkSession, data_dir: str, root: str | None
     tables = I.IngestTables(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        apply_settings(session)
-        new = _new_requests(session, batch, tables.receipts, batch_id)
-        validated = materialize(V.validated(new).withColumn("published", F.col("accepted")), "validated")
-        I.topic_rows(validated).write.mode("overwrite").parquet(f"{tables.topic}/batch={batch_id}")
-        I.receipts(validated).write.mode("overwrite").parquet(f"{tables.receipts}/batch={batch_id}")
-        I.quarantine(validated).write.mode("overwrite").parquet(f"{tables.quarantine}/batch={batch_id}")
-        I.audit_records(validated).write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
+        answer_requests(batch, batch_id, tables).write.mode("overwrite").parquet(f"{tables.topic}/batch={batch_id}")
 
     run(table_source(spark, data_dir, "requests", schemas.REQUESTS, source), handle,
         f"{root}/_checkpoint")
@@ -258,10 +332,9 @@ def windowed_rejects_stream(spark: SparkSession, data_dir: str, root: str | None
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         apply_settings(session)
-        new = _new_requests(session, batch, seen, batch_id)
+        new = _new_requests(batch, seen, batch_id)
         checked = V.validate_events(new).join(new.select("request_id", "received_at"), "request_id")
         checked = materialize(checked, "checked")
-        checked.select("request_id").write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
         (checked.groupBy(F.window("received_at", "10 minutes").start.alias("window_start"))
          .agg(F.count(F.lit(1)).alias("requests"), F.sum((~F.col("accepted")).cast("long")).alias("rejected"))
          .write.mode("overwrite").parquet(f"{counts}/batch={batch_id}"))

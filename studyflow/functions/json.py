@@ -139,17 +139,19 @@ def long_integer(text: Column, name: str) -> Column:
     return F.when(text.rlike("[0-9]{39}") & value.rlike(r"^-?[0-9]+\z"), value)
 
 
+# The parts of a JSON text: string literals, numbers, and what lies between them.
+JSON_TOKEN = rf'({STRING_LITERAL}|-?[0-9][-+.0-9eE]*|[^"0-9-]+|-)'
+
+
 def canonical_json(v: Column) -> Column:
-    """Text of an object that is equal for equal contents: keys sorted, its fields' numbers by value."""
-    def entry(_, x):
-        decimal = F.try_variant_get(x, "$", "decimal(38,12)")
-        double = F.try_variant_get(x, "$", "double")
+    """Text of a value that is equal for equal contents: keys sorted, as a variant keeps them, and numbers by value at any depth."""
+    def token(text: Column) -> Column:
+        decimal, double = text.try_cast("decimal(38,12)"), text.try_cast("double")
         # The decimal keeps long integers apart, the double numbers with more decimals than it has.
-        number = F.when(decimal.isNull(), F.try_variant_get(x, "$", "string")).when(
-            decimal.cast("double") == double, decimal.cast("string")).otherwise(double.cast("string"))
-        return F.when(kind(x) == "number", number).otherwise(F.to_json(x))
+        number = F.when(decimal.cast("double") == double, decimal.cast("string")).otherwise(double.cast("string"))
+        return F.when(text.rlike("^-?[0-9]"), number).otherwise(text)
 
-    return F.to_json(F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"), entry))
+    return F.array_join(F.transform(F.regexp_extract_all(F.to_json(v), F.lit(JSON_TOKEN), 1), token), "")
 
 
 def with_fields(df, v_col: str, names) -> object:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studyflow.functions.json import kind
+from studyflow.operators.messages import decode_payloads
 from studyflow.session import query
 from studyflow.sources import read_deliveries, read_messages
 
@@ -71,6 +73,20 @@ def approx_delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFra
                     F.col("q")[2].alias("p99")))
 
 
+@query
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer, the top-level fields its messages really have, by JSON type, and since when: the check for schema drift."""
+    decoded = decode_payloads(read_messages(spark, data_dir)).where("problem is null")
+    fields = decoded.select(
+        "producer", "published_at", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
+    found = F.when(F.col("value").isNull(), F.lit("null")).otherwise(kind(F.col("value")))
+    per = fields.groupBy("producer", "field", found.alias("type")).agg(
+        F.count("*").alias("messages"), F.min("published_at").alias("first_at"), F.max("published_at").alias("last_at"))
+    totals = decoded.groupBy("producer").agg(F.count("*").alias("total"))
+    return per.join(totals, "producer").select(
+        "producer", "field", "type", "messages", (F.col("messages") / F.col("total")).alias("share"), "first_at", "last_at")
+
+
 # Reference SQL (DuckDB) stating what the topic and delivery-log queries return,
 # over views named messages and deliveries.
 DELIVERY_LAG_BY_MESSAGE_SQL = """

@@ -133,22 +133,19 @@ def consume_deliveries_range(spark: SparkSession, data_dir: str, cutoff: datetim
 
 
 @query
-def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger marks of a worker run, appended to a copy of the ledger."""
-    root = scratch_path(spark, "marks")
-    settled = _settled(spark, data_dir)
-    new = materialize(C.marks(settled), "new")
-    read_ledger(spark, data_dir).write.parquet(f"{root}/ledger")
-    new.select("event_id", "processed_at", "expires_at").write.mode("append").parquet(f"{root}/ledger")
-    return new
+def mark_processed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ledger marks of a worker run, appended to the ledger table ``root/ledger`` unless already there."""
+    marks = materialize(C.marks(_settled(spark, data_dir)), "marks")
+    append_new(marks, f"{root or scratch_path(spark, 'marks')}/ledger", ["delivery_id", "attempt"], at="processed_at")
+    return marks
 
 
 @query
-def write_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed-events table, replaced on every run."""
-    root = scratch_path(spark, "processed")
-    C.processed_events(_settled(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/processed")
-    return spark.read.parquet(f"{root}/processed")
+def write_processed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The processed-events table ``root/processed``, replaced on every run."""
+    table = f"{root or scratch_path(spark, 'processed')}/processed"
+    write_version(_processed(spark, data_dir), table)
+    return read_latest(spark, table)
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +348,8 @@ def event_id_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     idv = field(F.col("v"), "event_id")
     t = type_name(idv)
     num = F.try_variant_get(idv, "$", "double")
-    is_int = (t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    # A variant keeps an integer of more than 38 digits as a double, but its key has them all.
+    is_int = (t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$") | F.col("event_id").rlike(r"^-?[0-9]{39,}\z")
     k = F.col("id_kind")
     kind = (F.when(F.col("problem").isNotNull(), F.lit("undecodable"))
             .when(k == "absent", F.lit("absent")).when(k == "null", F.lit("null"))

@@ -5,7 +5,11 @@ from the same text inside a payload. So each task turns every place that looks
 like a record into a pointer to where the record after it would start, and only
 the places that the chain from the start of the file reaches are records. Runs
 of neighbours that point at each other are followed as one step; pointer
-jumping doubles the reach of the steps that remain.
+jumping doubles the reach of the steps that remain. A pointer must lead forward,
+so a chain always ends.
+
+All of that works on offsets and lengths alone. Payloads are read in a second
+scan, and only the pieces of records that hold a false start meet in a shuffle.
 """
 
 from __future__ import annotations
@@ -36,13 +40,15 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
 
     Of pages with equal payloads the one of smallest page_id is stored as a
     response, the others as revisits that refer to it; rows that repeat that
-    page_id are responses too, and so is a row without a page_id.
+    page_id are responses too, and so is a row without a page_id. Line breaks in
+    a url are written as %0D and %0A. An empty table gives a folder without records.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", payload_digest(F.col("payload").cast("binary")))
-    first = pages.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    pages = pages.join(first, "digest")
-    revisit = F.coalesce(F.col("page_id") != F.col("first_id"), F.lit(False))
+    ids = pages.where("page_id is not null").select("page_id", "digest").distinct()
+    later = materialize(ids.join(ids.groupBy("digest").agg(F.min("page_id").alias("first_id")), "digest").where("page_id > first_id"), "revisits")
+    pages = pages.join(later, ["page_id", "digest"], "left")
+    revisit = F.col("first_id").isNotNull()
 
     def header(name: str, value) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
@@ -56,7 +62,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", F.coalesce(page("page_id"), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         header("WARC-Date", F.lit(captured_at)),
-        header("WARC-Target-URI", F.regexp_replace("url", "[\\r\\n]+", "")),
+        header("WARC-Target-URI", F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         header("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
         header("WARC-Refers-To", F.when(revisit, page("first_id"))),
@@ -67,40 +73,59 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
 
 
 def _header(headers: Column, name: str) -> Column:
-    found = F.regexp_extract(headers, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1)
+    found = F.regexp_extract(headers, rf"(?imd)^{name}:[ \t]*([^\r\n]*)", 1)
     return F.when(found != "", found)
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Every place that looks like a record: file, ``at`` (offset), ``rest`` (what follows up to the next such place)."""
-    parts = spark.read.option("lineSep", MAGIC).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"), F.col("value").alias("rest"))
-    size = F.octet_length("rest").cast("long") + len(MAGIC)
-    order = Window.partitionBy("file").orderBy("block", "row")
-    return parts.withColumn("at", F.sum(size).over(order) - size - len(MAGIC)).where("at >= 0").select("file", "at", "rest")
-
-
 def _headers(rest: Column) -> Column:
     return F.substring_index(rest, GAP, 1)
 
 
-def record_offsets(candidates: DataFrame) -> DataFrame:
-    """The candidates that the chain from the start of each file reaches: file, at."""
+def _length(headers: Column) -> Column:
+    """The declared length of a record's block: 0 if there is none, null if it is no length."""
+    declared = _header(headers, "Content-Length")
+    length = F.when(declared.isNull(), 0).otherwise(declared.try_cast("long"))
+    return F.when(length >= 0, length)
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The archives cut at every place that looks like a record: file, ``row`` (the same in every scan), ``rest``.
+
+    ``rest`` is what follows up to the next such place; the first piece of a file comes before its first record.
+    """
+    return spark.read.option("lineSep", MAGIC).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("rest"))
+
+
+def candidate_links(pieces: DataFrame) -> DataFrame:
+    """Where each piece starts (``at``, negative for the first one of a file) and where a record there would end (``next``)."""
     headers = _headers(F.col("rest"))
-    length = F.coalesce(_header(headers, "Content-Length").try_cast("long"), F.lit(0))
-    links = materialize(candidates.select(
-        "file", "at", (F.col("at") + len(MAGIC) + F.octet_length(headers) + 2 * len(GAP) + length).alias("next")), "links")
+    sizes = pieces.select(
+        "file", "block", "row", (F.octet_length("rest").cast("long") + len(MAGIC)).alias("size"),
+        (len(MAGIC) + F.octet_length(headers) + 2 * len(GAP) + _length(headers)).alias("span"))
+    sizes = materialize(sizes, "sizes")
+    upto = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sizes.groupBy("file", "block").agg(F.sum("size").alias("size")).select(
+        "file", "block", F.coalesce(F.sum("size").over(upto), F.lit(0)).alias("start"))
+    within = Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.col("start") + F.coalesce(F.sum("size").over(within), F.lit(0)) - len(MAGIC)
+    return sizes.join(blocks, ["file", "block"]).withColumn("at", at).select(
+        "file", "row", "at", (F.col("at") + F.col("span")).alias("next"))
+
+
+def record_starts(links: DataFrame) -> DataFrame:
+    """The places (file, at) that the chain from the start of each file reaches."""
     order = Window.partitionBy("file").orderBy("at")
+    links = links.where("at >= 0").select("file", "at", F.when(F.col("next") > F.col("at"), F.col("next")).alias("next"))
     far = links.withColumn("neighbour", F.lead("at").over(order)).where("next != neighbour").select(
         "file", F.col("next").alias("at"), F.lit(True).alias("entered")).distinct()
     links = links.join(far, ["file", "at"], "left").withColumn(
         "starts", F.coalesce("entered", F.lit(False)) | (F.coalesce(F.lag("next").over(order), F.lit(-1)) != F.col("at")))
     links = materialize(links.withColumn("run", F.sum(F.col("starts").cast("long")).over(order)), "runs")
-    jumps = links.groupBy("file", "run").agg(F.min("at").alias("at"), F.max_by("next", "at").alias("to"))
-    reached = jumps.where("at = 0").select("file", "at", "run")
+    jumps = links.groupBy("file", "run").agg(F.min("at").alias("at"), F.max(F.struct("at", "next"))["next"].alias("to"))
     jumps = materialize(jumps, "jumps")
-    runs = jumps.select("file", "at", "run")
+    reached, runs = jumps.where("at = 0").select("file", "at", "run"), jumps.select("file", "at", "run")
     while True:
         # A jump that leads to no candidate ends its chain.
         jumps = jumps.join(runs.select("file", F.col("at").alias("to")), ["file", "to"])
@@ -115,23 +140,27 @@ def record_offsets(candidates: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives in a folder: file, at, headers and payload (binary).
+    """The records of all archives in a folder: file, headers and payload (binary).
 
     Payloads may hold anything, whole archives included.
     """
-    candidates = _candidates(spark, path)
-    real = record_offsets(candidates).withColumn("real", F.lit(True))
+    links = materialize(candidate_links(_pieces(spark, path)), "links")
+    starts = record_starts(links).withColumn("starts", F.lit(True))
     order = Window.partitionBy("file").orderBy("at")
-    parts = candidates.join(real, ["file", "at"], "left").withColumn(
-        "record", F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(order))
-    records = parts.groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "rest"))).alias("parts"))
-    whole = F.array_join(F.transform("parts", lambda p: p["rest"]), MAGIC)
-    records = records.select("file", F.col("record").alias("at"), whole.alias("whole"))
-    headers = _headers(F.col("whole"))
+    owned = links.join(starts, ["file", "at"], "left").withColumn(
+        "record", F.last(F.when(F.col("starts"), F.col("at")), ignorenulls=True).over(order))
+    whole = F.coalesce("starts", F.lit(False)) & F.coalesce(F.lead("starts").over(order), F.lead("at").over(order).isNull())
+    # Pieces that are no record of their own, and those before the first record of a file, which have no ``record``.
+    broken = materialize(owned.withColumn("whole", F.coalesce(whole, F.lit(False))).where("not whole").select("file", "row", "at", "record"), "broken")
+    pieces = _pieces(spark, path).drop("block")
+    joined = pieces.join(broken.where("record is not null"), ["file", "row"]).groupBy("file", "record").agg(
+        F.array_sort(F.collect_list(F.struct("at", "rest"))).alias("parts"))
+    records = pieces.join(broken, ["file", "row"], "left_anti").select("file", "rest").unionByName(
+        joined.select("file", F.array_join(F.transform("parts", lambda p: p["rest"]), MAGIC).alias("rest")))
+    headers = _headers(F.col("rest"))
     start = F.octet_length(headers) + len(GAP) + 1
-    length = F.coalesce(_header(headers, "Content-Length").try_cast("int"), F.lit(0))
-    return records.select("file", "at", headers.alias("headers"),
-                          F.col("whole").cast("binary").substr(start, length).alias("payload"))
+    return records.select("file", headers.alias("headers"),
+                          F.col("rest").cast("binary").substr(start, F.coalesce(_length(headers), F.lit(0)).cast("int")).alias("payload"))
 
 
 @query

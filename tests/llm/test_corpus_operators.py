@@ -1,5 +1,7 @@
 """Duplicates, repeats, packing, neighbours, pages and archives against brute force."""
 
+import base64
+import hashlib
 import os
 import random
 import tempfile
@@ -154,6 +156,41 @@ def test_archives_inside_payloads(spark):
     assert found == sorted(p if p and i != 7 else "" for i, p in enumerate(payloads))
 
 
+def test_archives_that_try_to_mislead(spark, tmp_path):
+    """Made-up pages: false records that point at themselves or back, and urls that look like headers."""
+    def false_record(length):
+        return f"WARC/1.1\r\nContent-Length: {length}\r\n\r\n"
+
+    rows = [(0, "u\u2028Content-Length: 0", "first"), (1, "u\r\nContent-Length: 0\r\n\r\n", f"a{false_record(-37)}b"),
+            (2, "u", false_record(-100) * 3), (3, "u\u0085Content-Length: 1", false_record("9" * 30)), (4, None, false_record(""))]
+    rows += [(i, "u", f"{false_record(i * 7)} {i}") for i in range(5, 400)] + [(400, "u", "first"), (401, "u", None), (402, "u", "")]
+    for files in (1, 7):
+        warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(files), f"{tmp_path}/{files}")
+        found = {}
+        for r in warc.read_archives(spark, f"{tmp_path}/{files}").collect():
+            page = int(r.headers.split("<urn:page:")[1].split(">")[0])
+            assert page not in found
+            found[page] = bytes(r.payload).decode()
+        assert found == {i: "" if i in (400, 402) else html or "" for i, _, html in rows}
+
+
+def test_archived_pages_by_hashlib(spark, tmp_path):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{odd}/pages.parquet").collect()}
+    first = {}
+    for i in sorted(pages):
+        first.setdefault(pages[i], i)
+    got = warc.archived_pages(spark, odd).collect()
+    assert sorted(r.page_id for r in got) == sorted(pages)
+    for r in got:
+        payload = pages[r.page_id]
+        digest, origin = base64.b32encode(hashlib.sha1(payload).digest()).decode(), first[payload]
+        want = (len(payload), digest, *(("response", None) if origin == r.page_id else ("revisit", origin)))
+        assert tuple(r)[1:] == want
+    spark.read.parquet(f"{odd}/pages.parquet").limit(0).write.parquet(f"{tmp_path}/pages.parquet")
+    assert warc.archived_pages(spark, str(tmp_path)).collect() == []
+
+
 def test_head_without_end_and_formulas():
     def texts(page):
         return [block.text for block in markup.text_blocks(page)]

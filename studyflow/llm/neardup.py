@@ -101,30 +101,29 @@ def _undecided(members: DataFrame) -> DataFrame:
 
 
 def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The members whose sets can still overlap enough with another of their bucket.
+    """The members whose sets can still overlap enough with one of another component.
 
     All remaining sets are dealt into ``PARTIES``. No set of a party shares more
-    with a member than all of that party together, so if no party holds enough
-    of its shingles to fill ``percent`` of a union with even the bucket's
-    smallest set, the member has no link there. This clears the many texts that
-    lie just outside a large group of copies without comparing them one by one.
-    ``shared`` holds what each party shares with the member, ``buckets`` where
-    it is still a member.
+    with a member than all of that party together, so a member has no link left
+    if no party's sets of other components hold enough of its shingles to fill
+    ``percent`` of a union with even the smallest set that could match. This
+    clears the many texts that lie just outside a large group of copies, and
+    those deep inside it, without comparing them one by one. ``shared`` holds
+    what each party shares with the member, ``buckets`` where it is a member.
     """
-    left = sets.join(members.select("node").distinct(), "node", "left_semi").withColumn(
-        "party", F.expr(f"shiftleft(1L, {PARTY})"))
-    held = materialize(left.select("node", "party", F.explode("shingles").alias("shingle")), "held")
-    parties = held.groupBy("shingle", "party").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.bit_or("party").alias("any"), F.bit_or(F.when(F.col("n") > 1, F.col("party")).otherwise(F.lit(0))).alias("several"))
-    # A member's own party counts only where another of its sets holds the shingle too.
-    others = held.join(parties, "shingle").select("node", F.expr("(any & ~party) | (several & party)").alias("others"))
-    sizes = others.groupBy("node").agg(
+    left = sets.join(members.select("node", "root").distinct(), "node").withColumn("party", F.expr(f"shiftleft(1L, {PARTY})"))
+    held = materialize(left.select("node", "root", "party", F.explode("shingles").alias("shingle")), "held")
+    parties = held.groupBy("shingle", "party").agg((F.min("root") < F.max("root")).alias("mixed")).groupBy("shingle").agg(
+        F.bit_or("party").alias("any"), F.bit_or(F.when(F.col("mixed"), F.col("party")).otherwise(F.lit(0))).alias("several"))
+    # A party in which only the member's own component holds the shingle doesn't count.
+    others = held.groupBy("shingle", "root").agg(F.bit_or("party").alias("own")).join(parties, "shingle").select(
+        "shingle", "root", F.expr("(any & ~own) | several").alias("others"))
+    sizes = held.join(others, ["shingle", "root"]).groupBy("node").agg(
         F.count("*").alias("size"), F.array(*[F.sum(F.getbit("others", F.lit(at))) for at in range(PARTIES)]).alias("shared"))
+    smallest = F.ceil(F.col("size") * percent / 100)
+    sizes = sizes.where((100 + percent) * F.array_max("shared") >= percent * (F.col("size") + smallest))
     buckets = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))  # one for each band at most
-    sized = materialize(members.drop("size", "shared", "buckets").join(sizes.join(buckets, "node"), "node"), "sized")
-    smallest = sized.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    possible = (100 + percent) * F.array_max("shared") >= percent * (F.col("size") + F.col("smallest"))
-    return sized.join(smallest, "bucket").where(possible).drop("smallest")
+    return materialize(members.drop("size", "shared", "buckets").join(sizes.join(buckets, "node"), "node"), "sized")
 
 
 def _next_leaders(members: DataFrame, leaders: int, percent: int) -> tuple[DataFrame, DataFrame]:

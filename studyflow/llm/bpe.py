@@ -148,22 +148,25 @@ def read_ranks(ranks_path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: ``key`` and ``ids`` array<int>, one row per input row.
 
-    A null or empty text has no ids. Repeated rows give repeated results and
-    other columns are ignored. No special tokens are recognised or added.
+    ``decoded`` adds the bytes that the ids decode to, in the same pass. A null
+    or empty text has no ids. Repeated rows give repeated results and other
+    columns are ignored. No special tokens are recognised or added.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(frames):
         bpe = vocabulary(ranks.value)
         for frame in blocks(frames):
-            yield pd.DataFrame({"key": frame["key"], "ids": [i.astype("i4") for i in bpe.encode(frame["text"])]})
+            ids = bpe.encode(frame["text"])
+            out = pd.DataFrame({"key": frame["key"].values, "ids": [i.astype("i4") for i in ids]})
+            yield out.assign(decoded=[bpe.decode(i) for i in ids]) if decoded else out
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    return map_batches(rows, run, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, ids array<int>" + ", decoded binary" * decoded
+    return map_batches(rows, run, schema).withColumnRenamed("key", key)
 
 
 def decode(encoded: DataFrame, ranks_path: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
@@ -186,7 +189,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode and decode every document; token counts and digests of the ids and of the decoded bytes."""
     ranks_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return decode(encode(docs, ranks_path), ranks_path).select(
+    return encode(docs, ranks_path, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

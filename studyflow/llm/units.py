@@ -19,18 +19,19 @@ IRREGULAR = b"irregular"  # no multiple of four bytes, so never a sequence of id
 class UnitEncoder:
     """Encodes texts with ``encode_units`` (texts to little-endian uint32 ids), once for each unit.
 
-    ``max_units`` bounds the memory of the dictionary, which is emptied when
-    full; it never changes a result.
+    ``max_units`` and ``LONGEST`` bound the memory of the dictionary: it is
+    emptied when full, and a text with a longer unit is encoded as a whole.
+    Neither changes a result.
     """
 
+    LONGEST = 64
+
     def __init__(self, encode_units: Callable[[list[str]], list[bytes]], max_units: int = 400_000):
         self.encode_units = encode_units
         self.max_units = max_units
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, units: set[str]) -> None:
-        if len(self.known) + len(units) > self.max_units:
-            self.known.clear()
+    def _learn(self, units: list[str]) -> None:
         # A unit is written without its leading space; one led by a line break has none.
         regular = [u for u in units if u.strip() and not u[-1].isspace() and not u[1 if u[0] == "\n" else 0].isspace()]
         self.known.update(dict.fromkeys(units, IRREGULAR))
@@ -44,15 +45,14 @@ class UnitEncoder:
         texts = [text or "" for text in texts]
         split = [text.replace("\n", " \n").split(" ") for text in texts]
         wanted = set().union(*(units[1:] for units in split))
-        missing = wanted.difference(self.known)
-        if missing:
-            emptied = len(self.known) + len(missing) > self.max_units
-            self._learn(wanted if emptied else missing)
+        if len(self.known) + len(wanted) > self.max_units:
+            self.known.clear()
+        self._learn([unit for unit in wanted.difference(self.known) if len(unit) <= self.LONGEST])
         out: list[bytes | None] = []
         whole = []
         for text, (first, *rest) in zip(texts, split):
-            found = list(map(self.known.__getitem__, rest))
-            if IRREGULAR in found or (rest and (not first or first[-1].isspace())):
+            found = list(map(self.known.get, rest))
+            if None in found or IRREGULAR in found or (rest and (not first or first[-1].isspace())):
                 out.append(None)
                 whole.append(text)
             else:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import tempfile
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,27 @@ def map_batches(rows: DataFrame, run, schema: str) -> DataFrame:
     return rows.mapInPandas(run, schema)
 
 
+def release_memory() -> None:
+    """Give memory that this Python process no longer uses back to the system.
+
+    Spark keeps its Python workers for later tasks, and what one stage freed but
+    never gave back would count against the executor in the next.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def releasing(run):
+    """``run`` for ``map_batches``, with memory released after each task."""
+    def task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from run(frames)
+        release_memory()
+
+    return task
+
+
 def with_row(docs: DataFrame, **columns) -> DataFrame:
     """Each row whole, as the struct ``row``, beside computed columns; names inside it can't clash."""
     return docs.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in columns.items()])

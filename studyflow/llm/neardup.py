@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyflow.llm.batches import blocks, map_batches, text_bytes, with_row
+from studyflow.llm.batches import blocks, map_batches, releasing, text_bytes, with_row
 from studyflow.llm.components import connected_components
 from studyflow.llm.words import mix, sequence_hashes, word_hashes
 from studyflow.session import materialize, query
@@ -71,7 +71,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
                 out.append((name, copy, len(shingles), fingerprint, band_keys(shingles).view(np.int64) if len(shingles) else None))
             yield pd.DataFrame(out, columns=["doc_id", "copy", "n_shingles", "fingerprint", "bands"])
 
-    return map_batches(docs, run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy long, n_shingles long, "
+    return map_batches(docs, releasing(run), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, copy long, n_shingles long, "
                        "fingerprint binary, bands array<long>")
 
 
@@ -80,7 +80,7 @@ def _shingles(rows: DataFrame, width: int) -> DataFrame:
         for frame in blocks(frames):
             yield pd.DataFrame({"node": frame["node"], "shingles": [s.view(np.int64) for s in _sets(frame, width)]})
 
-    return map_batches(rows, run, "node long, shingles array<long>")
+    return map_batches(rows, releasing(run), "node long, shingles array<long>")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

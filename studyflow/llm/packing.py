@@ -26,13 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from studyflow.llm.batches import blocks, map_batches
+from studyflow.llm.batches import blocks, map_batches, releasing
 from studyflow.llm.bpe import SPLIT_PATTERN, read_ranks
 from studyflow.session import materialize, query
 from studyflow.sources.tables import table_path
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
+MAX_BROADCAST_ROWS = 1_000_000
 LONG_SPACE = 100_000  # the split pattern steps back over white space, which the library allows for under a million characters
 LONG_SPACES = regex.compile(rf"\s{{{LONG_SPACE},}}+")
 
@@ -91,7 +92,7 @@ def tokenize_pieces(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_LEN
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = (f"key {rows.schema['key'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, "
               "part int, number long" + ", ids array<int>" * keep_ids)
-    return map_batches(rows, run, schema).withColumnRenamed("key", key)
+    return map_batches(rows, releasing(run), schema).withColumnRenamed("key", key)
 
 
 def plan_places(counts: dict[int, int], capacity: int = SEQUENCE_LENGTH) -> list[tuple[int, int, int, int, int, int]]:
@@ -142,13 +143,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     numbers. An empty table gives an empty result.
     """
     spark = pieces.sparkSession
-    by_part = pieces.groupBy("part", "length").agg(F.count("*").alias("here"))
+    by_part = materialize(pieces.groupBy("part", "length").agg(F.count("*").alias("here")), "by-part")
     order = Window.partitionBy("length").orderBy("part")
     before = by_part.withColumn("before", F.sum("here").over(order) - F.col("here"))
     counts = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("here").alias("n")).collect()}
     places = spark.createDataFrame(
         plan_places(counts, capacity),
         "length long, first_rank long, pieces long, first_sequence long, per_sequence long, first_offset long")
+    if by_part.count() <= MAX_BROADCAST_ROWS:  # else the pieces are shuffled, ids included
+        before = F.broadcast(before)
     ranked = pieces.join(before.drop("here"), ["part", "length"]).withColumn("rank", F.col("before") + F.col("number"))
     nth = F.col("rank") - F.col("first_rank")
     placed = ranked.join(F.broadcast(places), "length").where((nth >= 0) & (nth < F.col("pieces")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow.llm.automaton import SuffixAutomaton
-from studyflow.llm.batches import blocks, map_batches, ship_package, text_bytes, with_row
+from studyflow.llm.batches import blocks, map_batches, releasing, ship_package, text_bytes, with_row
 from studyflow.llm.words import sequence_hashes, word_hashes
 from studyflow.session import materialize, query
 from studyflow.sources.tables import table_path
@@ -73,14 +73,16 @@ def _cut(rows: DataFrame, window: int) -> DataFrame:
                     stretches = _stretches(np.isin(found, anchors))
                     return [a for a, _ in stretches], [b" ".join(words[a:b + window - 1]).decode("utf-8", "surrogatepass") for a, b in stretches]
 
-                if own is not None:
-                    cut = passages(own)
-                    out += [(doc, share, doc, copy, True, *cut) for share in range(int(shares))]
+                if own is not None and shares:
+                    out.append((doc, int(shares), doc, copy, True, *passages(own)))
                 for one in shared if shared is not None else ():
                     out.append((one["reference"], one["share"], doc, copy, False, *passages(one["anchors"])))
             yield pd.DataFrame(out, columns=["reference", "share", "doc_id", "copy", "is_reference", "starts", "passages"])
 
-    return map_batches(rows, run, CUT.format(rows.schema["doc_id"].dataType.simpleString()))
+    cut = map_batches(rows, releasing(run), CUT.format(rows.schema["doc_id"].dataType.simpleString()))
+    # One copy of a reference's own passages for each share of the documents that it is compared with.
+    share = F.explode(F.when(F.col("is_reference"), F.sequence(F.lit(0), F.col("share") - 1)).otherwise(F.array("share")))
+    return cut.select(*[share.alias("share") if c == "share" else c for c in cut.columns])
 
 
 def _match(rows: DataFrame, window: int) -> DataFrame:
@@ -110,7 +112,7 @@ def _match(rows: DataFrame, window: int) -> DataFrame:
                 out.append((doc, copy, spans, np.concatenate(places).astype(np.int32), np.concatenate(hashes)))
             yield pd.DataFrame(out, columns=["doc_id", "copy", "spans", "open", "hashes"])
 
-    return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, copy long, spans array<int>, "
+    return map_batches(rows, releasing(run), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, copy long, spans array<int>, "
                        "open array<int>, hashes array<long>")
 
 

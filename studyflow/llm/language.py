@@ -7,15 +7,15 @@ text far from every centroid is rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyflow.llm.batches import blocks, map_batches, ship_package, text_bytes, with_row
+from studyflow.llm.batches import blocks, map_batches, release_memory, ship_package, text_bytes, with_row
 from studyflow.session import query
 from studyflow.sources.tables import table_path
 
@@ -23,7 +23,7 @@ DIMENSIONS = 1 << 13
 UNDETERMINED = "und"
 LETTERS_ONLY = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 SCORE_FLOOR = 0.5  # share of a low training similarity below which a text is rejected
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def trigram_counts(text: str | None) -> np.ndarray:
@@ -97,17 +97,24 @@ def fit(labelled: DataFrame, max_labelled: int = 2000, clusters: int = 3) -> Cen
 
     def count(frames):
         for frame in blocks(frames):
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "lang": frame["lang"],
-                                "counts": [trigram_counts(t).astype("<f4").tobytes() for t in frame["text"]]})
+            counts = [trigram_counts(t).astype("<f4") for t in frame["text"]]
+            places = [np.flatnonzero(c).astype("<u2") for c in counts]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "lang": frame["lang"], "places": [at.tobytes() for at in places],
+                                "counts": [c[at].tobytes() for c, at in zip(counts, places)]})
 
     sample = rows.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
     kind = sample.schema["doc_id"].dataType.simpleString()
-    found = map_batches(sample, count, f"doc_id {kind}, lang string, counts binary").collect()
+    found = map_batches(sample, count, f"doc_id {kind}, lang string, places binary, counts binary").collect()
     if not found:
         return CentroidModel(np.zeros(DIMENSIONS, "f4"), np.zeros((0, DIMENSIONS)), (), 0.0)
     found.sort(key=lambda r: (r["doc_id"], r["lang"]))
-    counts = np.frombuffer(b"".join(r["counts"] for r in found), "<f4").reshape(len(found), DIMENSIONS)
-    return learn(counts, [r["lang"] for r in found], clusters)
+    counts = np.zeros((len(found), DIMENSIONS), "f4")
+    for row, r in zip(counts, found):
+        row[np.frombuffer(r["places"], "<u2")] = np.frombuffer(r["counts"], "<f4")
+    model = learn(counts, [r["lang"] for r in found], clusters)
+    del counts, row
+    release_memory()
+    return model
 
 
 def language_of(spark: SparkSession, text: Column, model: CentroidModel) -> Column:

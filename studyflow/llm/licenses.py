@@ -102,10 +102,11 @@ class Rule:
     priority: int
     keywords: tuple[bytes, ...]
     pattern: re.Pattern
+    needs: bytes = b""  # what the text found must hold
 
 
-def _rule(label: str, priority: int, keywords: str, pattern: str) -> Rule:
-    return Rule(label, priority, tuple(k.encode() for k in keywords.split("|")), re.compile(f" {pattern}(?= )".encode()))
+def _rule(label: str, priority: int, keywords: str, pattern: str, needs: bytes = b"") -> Rule:
+    return Rule(label, priority, tuple(k.encode() for k in keywords.split("|")), re.compile(f" {pattern}(?= )".encode()), needs)
 
 
 @lru_cache(maxsize=1)
@@ -113,7 +114,9 @@ def signature_rules() -> tuple[Rule, ...]:
     """All rules, highest priority first: exact versions, then names, then general notices."""
     rules = []
     for label, (name, versions, keyword) in VERSIONED.items():
-        rules.append(_rule(label, 60, keyword, name))
+        # Without a version, a short name such as EPL means a license only beside that word.
+        beside = f"(?:licen[cs](?:e|ed|ing) (?:is |under |by )?(?:the )?)?{name}(?: licen[cs]e)?"
+        rules.append(_rule(label, 60, keyword, beside, needs=b"licen"))
         for version in versions.split():
             number = f"{name}(?: version)? v?{version.replace('.', ' ')}"
             rules += [_rule(f"{label}-{version}{form}", 80 + 10 * bool(form), keyword, number + words)
@@ -144,7 +147,8 @@ def detections(words: bytes) -> list[tuple[int, int, int, str]]:
     """(start, end, priority, label) of what the rules find in space-joined words, contained ones suppressed."""
     has = {keyword for keyword in rule_keywords() if keyword in words}
     found = [(m.start(), m.end(), rule.priority, rule.label)
-             for rule in signature_rules() if has.intersection(rule.keywords) for m in rule.pattern.finditer(words)]
+             for rule in signature_rules() if has.intersection(rule.keywords)
+             for m in rule.pattern.finditer(words) if rule.needs in m.group()]
     # Outer spans first; an equal span goes to the higher priority, then to the first label.
     found.sort(key=lambda d: (d[0], -d[1], -d[2], d[3]))
     kept, open_spans = [], []

@@ -97,3 +97,25 @@ def test_no_language_known(make_docs):
 
 def test_unit_vectors_of_empty_text():
     assert not np.any(language.trigram_counts(None))
+
+
+def test_short_names_need_a_license_word_or_version():
+    """Made-up sentences."""
+    assert licenses.scan_text("The EPL season and the AFL final, seen from an Apache helicopter")[5] == ""
+    assert licenses.scan_text("Code under EPL 2.0")[5] == "epl-2.0"
+    assert licenses.scan_text("The AFL license applies")[5] == "afl"
+    assert "apache" in licenses.scan_text("licensed under the Apache license")[5]
+
+
+@pytest.mark.parametrize("text, known", [("²½①", False), ("12 _ !", False), ("ª", True), ("中", True), ("x", True)])
+def test_what_counts_as_a_letter(text, known):
+    assert bool(language.LETTER.search(text)) == known
+
+
+def test_dictionary_holds_no_long_units():
+    """Made-up text without spaces: every line would be a unit of its own."""
+    vocabulary = bpe.ByteBPE(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    texts = ["\n".join("x1-" * 30 + str(i * j) for i in range(20)) for j in range(20)]
+    ids = vocabulary.encode(texts)
+    assert [vocabulary.decode(i).decode() for i in ids] == texts
+    assert max(map(len, vocabulary.units.known), default=0) <= vocabulary.units.LONGEST

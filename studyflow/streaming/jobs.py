@@ -73,16 +73,17 @@ def run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True,
 # ---- the worker over the delivery log -------------------------------------------------------
 
 def decide_deliveries(batch: DataFrame, batch_id: int, ledger: DataFrame | None, root: str,
-                      payload_keys_only: bool = False) -> DataFrame:
-    """Settle one micro-batch of deliveries and audit what it decided; returns its decisions."""
+                      payload_keys_only: bool = False, audited: bool = True) -> DataFrame:
+    """Settle one micro-batch of deliveries and, if ``audited``, log what it decided; returns its decisions."""
     session, tables = batch.sparkSession, StreamTables(root)
     apply_settings(session)
     decoded = decode_deliveries(spread(batch))
     if payload_keys_only:
         decoded = decoded.where(F.col("usable") & ~F.col("id_generated"))
     decisions = decide_batch(session, C.prepare_deliveries(decoded), batch_id, tables, identity=DELIVERY_ID, ledger=ledger)
-    audit = delivery_audit(with_events(session, decisions, tables, DELIVERY_ID, only_needed=True))
-    audit.write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
+    if audited:
+        audit = delivery_audit(with_events(session, decisions, tables, DELIVERY_ID, only_needed=True))
+        audit.write.mode("overwrite").parquet(f"{tables.audit}/batch={batch_id}")
     return decisions
 
 
@@ -201,7 +202,7 @@ def late_revisions_stream(spark: SparkSession, data_dir: str, root: str | None =
         days = [r.day for r in stored.where(F.col("day") > last_decided()).select("day").distinct().collect()]
         for day in sorted(d for d in days if before is None or d < before):
             rows = stored.where(F.col("day") == day).drop("day", "batch")
-            decisions = decide_deliveries(rows, day, ledger, f"{root}/worker")
+            decisions = decide_deliveries(rows, day, ledger, f"{root}/worker", audited=False)
             seen = read_batches(spark, reports)
             latest_before = None if seen is None else seen.where(F.col("batch") < day).agg(F.max("newest")).first()[0]
             new = F.col("was").isNull()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyflow.functions.json import kind
 from studyflow.operators.messages import decode_payloads
-from studyflow.session import query
-from studyflow.sources import read_deliveries, read_messages
+from studyflow.plans import consume as C
+from studyflow.session import materialize, query
+from studyflow.sources import read_deliveries, read_ledger, read_messages
 
 
 # What the reports here need of a delivery; payloads are never read.
@@ -87,6 +88,51 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "producer", "field", "type", "messages", (F.col("messages") / F.col("total")).alias("share"), "first_at", "last_at")
 
 
+TICK_US = 300_000_000
+
+
+@query
+def subscription_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every five minutes: messages that wait, how old the oldest of them is, and messages stuck for good.
+
+    A message waits from the first instant at or after its publishing until the
+    one at or after its first acknowledgement. Messages are first summed up by
+    these two instants, so what is put in order is one row for every five
+    minutes (105,120 a year), however many messages there are.
+    """
+    settled = materialize(C.settle(spark, read_deliveries(spark, data_dir), read_ledger(spark, data_dir)).select(
+        "message_id", "delivered_at", "acked"), "settled")
+    answered = settled.where("acked").groupBy("message_id").agg(F.min("delivered_at").alias("acked_at"))
+    published = read_messages(spark, data_dir).select("message_id", "published_at")
+
+    def tick(at: str, rounded=F.floor):
+        return rounded(F.unix_micros(at) / F.lit(TICK_US)).cast("long")
+
+    spans = materialize(published.join(answered, "message_id", "left").groupBy(
+        tick("published_at", F.ceil).alias("start"), tick("acked_at", F.ceil).alias("end")).agg(
+        F.count("*").alias("messages"), F.min("published_at").alias("oldest")), "spans")
+    waits, one, none = spans.where("start < end"), F.col("messages"), F.lit(0).cast("long")
+    changes = (
+        waits.select(F.col("start").alias("tick"), one.alias("waiting"), none.alias("stuck"), F.lit(None).cast("timestamp").alias("oldest"))
+        .unionByName(waits.select(F.col("end").alias("tick"), (-one).alias("waiting"), none.alias("stuck"), "oldest"))
+        .unionByName(spans.where("end is null").select(
+            F.col("start").alias("tick"), none.alias("waiting"), one.alias("stuck"), F.lit(None).cast("timestamp").alias("oldest")))
+        .groupBy("tick").agg(F.sum("waiting").alias("waiting"), F.sum("stuck").alias("stuck"), F.min("oldest").alias("oldest")))
+    edges = published.select(tick("published_at").alias("first"), F.lit(None).cast("long").alias("last")).unionByName(
+        settled.select(F.lit(None).cast("long").alias("first"), tick("delivered_at").alias("last")))
+    # One instant more than is returned: the last messages are acknowledged by then.
+    ticks = edges.agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first <= last").select(
+        "last", F.explode(F.sequence("first", F.col("last") + 1)).alias("tick"))
+    until, after = Window.orderBy("tick"), Window.orderBy("tick").rowsBetween(1, Window.unboundedFollowing)
+    at = F.timestamp_micros(F.col("tick") * TICK_US)
+    states = ticks.join(changes, "tick", "left").select(
+        "tick", "last", at.alias("at"), F.coalesce(F.sum("waiting").over(until), none).alias("waiting"),
+        F.coalesce(F.sum("stuck").over(until), none).alias("stuck"), F.min("oldest").over(after).alias("oldest"))
+    # The oldest message still to be acknowledged later waits now, unless it is yet to be published.
+    age = (F.unix_micros("at") - F.unix_micros("oldest")) / F.lit(1_000_000.0)
+    return states.where("tick <= last").select("at", "waiting", "stuck", F.when(age >= 0, age).alias("oldest_waiting_seconds"))
+
+
 # Reference SQL (DuckDB) stating what the topic and delivery-log queries return,
 # over views named messages and deliveries.
 DELIVERY_LAG_BY_MESSAGE_SQL = """

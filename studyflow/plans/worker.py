@@ -74,6 +74,33 @@ SETTLED_SCHEMA = f"{schemas.OUTCOME_SCHEMA}, delivered_at timestamp, day date"
 LATENESS = timedelta(days=3)
 
 
+def marks_with_own(spark: SparkSession, ledger: DataFrame | None, root: str, live_on: date, ttl_seconds: int) -> DataFrame | None:
+    """The ledger's marks and those of the deliveries processed under ``root`` that may be live on the day ``live_on`` or later."""
+    marks = None if ledger is None else ledger.select(*schemas.LEDGER.names).distinct()
+    outcomes = read_if_exists(spark, f"{root}/outcomes", SETTLED_SCHEMA)
+    if outcomes is None:
+        return marks
+    since = live_on - timedelta(seconds=ttl_seconds) - timedelta(days=1)
+    own = C.ledger_rows(outcomes.where(F.col("day") >= F.lit(since)), ttl_seconds)
+    return own if marks is None else marks.unionByName(own).distinct()
+
+
+def store_run(settled: DataFrame, root: str) -> None:
+    """Append a run's processed events, audit records and, last, outcomes to the tables under ``root``."""
+    key = ["delivery_id", "attempt"]
+    append_new(C.processed_events(settled), f"{root}/processed", key, at="delivered_at")
+    append_new(delivery_audit(settled), f"{root}/audit", ["source_id", "attempt"], at="logged_at")
+    append_new(settled.select(*C.OUTCOME_COLUMNS, "delivered_at"), f"{root}/outcomes", key, at="delivered_at")
+
+
+def store_ledger(spark: SparkSession, ledger: DataFrame | None, root: str, newest: date, *,
+                 ttl_seconds: int = schemas.TTL_SECONDS, lateness: timedelta = LATENESS) -> None:
+    """Write the ledger that the outcomes under ``root`` leave, without marks that lapsed ``lateness`` before the day ``newest``."""
+    horizon = newest - lateness
+    write_version(marks_with_own(spark, ledger, root, horizon, ttl_seconds).where(
+        F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(horizon))), f"{root}/ledger")
+
+
 def consume_job(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame | None, root: str, *,
                 ttl_seconds: int = schemas.TTL_SECONDS, lateness: timedelta = LATENESS, **kw) -> DataFrame:
     """Settle the deliveries that ``root`` has no outcome for; returns the outcomes of all given ones.
@@ -86,29 +113,13 @@ def consume_job(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame |
     any ledger that an earlier run left.
     """
     key, stored = ["delivery_id", "attempt"], f"{root}/outcomes"
-    marks = None if ledger is None else ledger.select(*schemas.LEDGER.names).distinct()
     days = days_of(deliveries, "delivered_at")
-
-    def with_own(marks: DataFrame | None, since: date) -> DataFrame | None:
-        outcomes = read_if_exists(spark, stored, SETTLED_SCHEMA)
-        if outcomes is None:
-            return marks
-        own = C.ledger_rows(outcomes.where(F.col("day") >= F.lit(since)), ttl_seconds)
-        return own if marks is None else marks.unionByName(own).distinct()
-
     done = read_days(spark, stored, SETTLED_SCHEMA, days)
     new = deliveries if done is None else deliveries.join(done.select(*key), key, "left_anti").select(*deliveries.columns)
-    life = timedelta(seconds=ttl_seconds)
-    seed = with_own(marks, min(days, default=date.max) - life - timedelta(days=1))
-    settled = materialize(C.settle(spark, new, seed, ttl_seconds=ttl_seconds, **kw), "settled")
-    append_new(C.processed_events(settled), f"{root}/processed", key, at="delivered_at")
-    append_new(delivery_audit(settled), f"{root}/audit", ["source_id", "attempt"], at="logged_at")
-    append_new(settled.select(*C.OUTCOME_COLUMNS, "delivered_at"), stored, key, at="delivered_at")
+    seed = marks_with_own(spark, ledger, root, min(days, default=date.max), ttl_seconds)
+    store_run(materialize(C.settle(spark, new, seed, ttl_seconds=ttl_seconds, **kw), "settled"), root)
     if days:
-        horizon = max(days) - lateness
-        live = with_own(marks, horizon - life - timedelta(days=1)).where(
-            F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(horizon)))
-        write_version(live, f"{root}/ledger")
+        store_ledger(spark, ledger, root, max(days), ttl_seconds=ttl_seconds, lateness=lateness)
     outcomes = read_days(spark, stored, SETTLED_SCHEMA, days)
     return outcomes.join(deliveries.select(*key), key, "left_semi").select(*C.OUTCOME_COLUMNS)
 

@@ -11,7 +11,7 @@ from studyflow import schemas
 from studyflow.operators import validate as V
 from studyflow.sources import read_requests
 
-BASE = {"patient_id": "P1", "modality": "CT", "study_date": "2026-01-01", "slice_thickness": 1.2, "device_id": "D1"}
+BASE = {"patient_id": "N-508", "modality": "CT", "study_date": "2026-03-09", "slice_thickness": 2.5, "device_id": "scanner 4"}
 
 
 def body(**changes):
@@ -27,8 +27,8 @@ def body(**changes):
 # Bodies made up for the test; each changes one field of a valid request.
 CASES = [
     (body(), []),
-    (json.dumps({"patient_id": "P123", "modality": "CT", "study_date": "2026-01-01", "slice_thickness": 1.2,
-                 "device_id": "MRI_001"}), []),
+    (json.dumps({"patient_id": "ward 7/0042", "modality": "US", "study_date": "2025-11-30", "slice_thickness": 0.75,
+                 "device_id": "probe-b"}), []),
     (body(modality="MRI"), []),
     (body(modality="US"), []),
     (body(modality="ct"), [("modality", "literal_error")]),

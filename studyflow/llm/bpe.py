@@ -5,14 +5,16 @@ rank of the token that starts there with its right neighbour. The root is thus
 the leftmost pair of lowest rank. A merge changes three leaves (the merged
 token, its left neighbour, the swallowed right one) and the paths above them.
 Trees of equal size are kept in one array, so that numpy merges thousands of
-pieces in step.
+pieces in step. Of long pieces only few fit beside each other, so they are merged
+one by one without numpy, whose cost per call would outweigh the work.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from array import array
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from studyflow.sources.tables import table_path
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.int64(2**62)
 TREE_CELLS = 1 << 15  # leaves handled at once, few enough to stay in a core's cache
+LONG_LEVELS = 11  # depth of the trees of long pieces: more than 1,024 bytes
 
 
 class ByteBPE:
@@ -79,6 +82,9 @@ class ByteBPE:
             else:
                 by_size.setdefault(max(1, (len(piece) - 1).bit_length()), []).append(piece)
         for levels, group in by_size.items():
+            if levels >= LONG_LEVELS:
+                out.update((piece, self._merge_long(piece, levels)) for piece in group)
+                continue
             step = max(1, TREE_CELLS >> levels)
             for at in range(0, len(group), step):
                 block = group[at:at + step]
@@ -90,6 +96,46 @@ class ByteBPE:
         at = np.searchsorted(self.pair_keys, key)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], -1)
 
+    @cached_property
+    def _ranks_of_pairs(self) -> dict[int, int]:
+        return dict(zip(self.pair_keys.tolist(), self.pair_ranks.tolist()))
+
+    def _merge_long(self, piece: bytes, levels: int) -> bytes:
+        size, none = 1 << levels, int(NO_PAIR)
+        first = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        ranks = self._pair_rank(first[:-1], first[1:])
+        nodes = np.full(2 * size, NO_PAIR)
+        nodes[size:size + len(ranks)] = np.where(ranks < 0, NO_PAIR, ranks << levels | np.arange(len(ranks)))
+        for level in range(levels - 1, -1, -1):
+            low = 1 << level
+            nodes[low:2 * low] = np.minimum(nodes[2 * low:4 * low:2], nodes[2 * low + 1:4 * low:2])
+        tree, ids = array("q", nodes.tobytes()), array("q", first.tobytes())
+        # One place more than there are bytes, which stands for "no neighbour".
+        end = len(ids)
+        ids.append(-1)
+        after, before = array("q", [*range(1, end + 1), end]), array("q", [end, *range(end)])
+        rank_of = self._ranks_of_pairs.get
+        while (best := tree[1]) < none:
+            at = best & (size - 1)
+            swallowed = after[at]
+            following = after[swallowed]
+            ids[at], ids[swallowed] = best >> levels, -1
+            after[at], before[following] = following, at
+            for changed in (swallowed, at, before[at]):
+                if changed == end:
+                    continue
+                rank = rank_of(ids[changed] << 32 | ids[after[changed]])
+                node = changed + size
+                tree[node] = none if rank is None else rank << levels | changed
+                while node > 1:
+                    lowest = min(tree[node], tree[node ^ 1])
+                    node >>= 1
+                    if tree[node] == lowest:
+                        break
+                    tree[node] = lowest
+        merged = np.array(ids)
+        return merged[merged >= 0].astype("<u4").tobytes()
+
     def _merge_block(self, pieces: list[bytes], levels: int) -> list[bytes]:
         n, size = len(pieces), 1 << levels
         place = np.arange(size)

@@ -34,6 +34,18 @@ def test_bpe_equals_library_and_round_trips(make_docs):
     assert bpe.encode(make_docs(texts).limit(0), path).count() == 0
 
 
+def test_long_words():
+    """Made-up runs of letters of every length around the limit, and one of a million."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    vocabulary = bpe.ByteBPE(ranks)
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    rng = random.Random(9)
+    texts = ["".join(rng.choice(letters) for _ in range(size)) for letters in ("a", "ab", "etaoin", "eéß日本語x")
+             for size in (1023, 1024, 1025, 2048, 2049, 5000)] + [" " + "".join(rng.choices("etaoinshrdlu", k=1_000_000))]
+    for text, ids in zip(texts, vocabulary.encode(texts)):
+        assert ids.tolist() == library.encode_ordinary(text)
+
+
 def plain_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]

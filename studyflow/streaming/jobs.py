@@ -23,7 +23,7 @@ from studyflow.plans import ingest as I
 from studyflow.plans.tables import days_of, read_days, write_version
 from studyflow.plans.worker import delivery_audit
 from studyflow.session import apply_settings, materialize, scratch_path, spread
-from studyflow.sources import read_ledger, read_table
+from studyflow.sources import read_ledger, read_table, table_path
 from studyflow.sources.tables import distinct_by
 from studyflow.streaming.incremental import (
     StreamTables,
@@ -35,24 +35,32 @@ from studyflow.streaming.incremental import (
 )
 
 DELIVERY_ID = ["delivery_id", "attempt"]
+# What a micro-batch reads of a table of many files: each one has fixed costs, which small files would multiply.
+TABLE_BATCH = 128 * 1024 * 1024
 
 
 def stream_source(spark: SparkSession, folder: str, schema, name: str | None = None,
-                  max_files: int = 1) -> DataFrame:
+                  max_files: int = 1, max_bytes: int | None = None) -> DataFrame:
     """A file stream of the Parquet files in ``folder`` with a declared schema, ``max_files`` per micro-batch.
 
     ``name`` limits the stream to the files with that name (a table stored as one file).
+    With ``max_bytes`` a micro-batch takes files of up to that many bytes in all instead, and one at least.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxBytesPerTrigger", max_bytes) if max_bytes else ("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(*limit)
     if name:
         reader = reader.option("pathGlobFilter", name)
     return reader.parquet(folder)
 
 
 def table_source(spark: SparkSession, data_dir: str, table: str, schema, source: str | None) -> DataFrame:
-    """The stream of ``source`` (a folder of Parquet files) or else of the table's file in ``data_dir``."""
+    """The stream of ``source`` (a folder of Parquet files) or else of the table in ``data_dir``, a file or a folder of files."""
     if source:
         return stream_source(spark, source, schema)
+    path = table_path(data_dir, table)
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isDirectory():
+        return stream_source(spark, path, schema, max_bytes=TABLE_BATCH)
     return stream_source(spark, data_dir, schema, name=f"{table}.parquet")
 
 

@@ -59,3 +59,8 @@ def rows(frame, *columns):
 def test_consume_deliveries(spark, folders):
     got = jobs.consume_deliveries_stream(spark, folders)
     assert rows(got, "delivery_id", "event_id", "outcome") == [(k, e, o) for k, ((e, _), o) in enumerate(zip(EVENTS, OUTCOMES))]
+
+
+def test_consume_topic(spark, folders):
+    assert rows(jobs.read_topic(spark, folders), "message_id") == [("m0",), ("m1",), ("m2",), ("m3",)]
+    assert rows(jobs.consume_topic_stream(spark, folders), "message_id", "outcome") == [(f"m{k}", o) for k, o in enumerate(OUTCOMES)]

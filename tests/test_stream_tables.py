@@ -64,3 +64,9 @@ def test_consume_deliveries(spark, folders):
 def test_consume_topic(spark, folders):
     assert rows(jobs.read_topic(spark, folders), "message_id") == [("m0",), ("m1",), ("m2",), ("m3",)]
     assert rows(jobs.consume_topic_stream(spark, folders), "message_id", "outcome") == [(f"m{k}", o) for k, o in enumerate(OUTCOMES)]
+
+
+def test_dedup(spark, folders):
+    """Without the ledger, "b" is new."""
+    assert rows(jobs.dedup_stream(spark, folders), "delivery_id", "outcome") == [
+        (0, "processed"), (1, "duplicate"), (2, "processed"), (3, "processed")]

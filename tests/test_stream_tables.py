@@ -70,3 +70,8 @@ def test_dedup(spark, folders):
     """Without the ledger, "b" is new."""
     assert rows(jobs.dedup_stream(spark, folders), "delivery_id", "outcome") == [
         (0, "processed"), (1, "duplicate"), (2, "processed"), (3, "processed")]
+
+
+def test_ingest_requests(spark, folders):
+    assert rows(jobs.ingest_requests_stream(spark, folders), "request_id", "status") == [
+        (1, "published"), (2, "rejected"), (3, "published")]

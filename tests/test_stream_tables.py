@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from studyflow import schemas
-from studyflow.streaming import jobs
+from studyflow.streaming import jobs, service
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -75,3 +75,9 @@ def test_dedup(spark, folders):
 def test_ingest_requests(spark, folders):
     assert rows(jobs.ingest_requests_stream(spark, folders), "request_id", "status") == [
         (1, "published"), (2, "rejected"), (3, "published")]
+
+
+def test_run_service(spark, folders):
+    got = service.run_service_stream(spark, folders)
+    assert rows(got, "origin", "source_id", "outcome") == [
+        *(("message", f"m{k}", o) for k, o in enumerate(OUTCOMES)), ("request", "1", "processed"), ("request", "3", "processed")]

@@ -7,6 +7,7 @@ import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from studyflow import schemas
 from studyflow.streaming import jobs, service
@@ -81,3 +82,11 @@ def test_run_service(spark, folders):
     got = service.run_service_stream(spark, folders)
     assert rows(got, "origin", "source_id", "outcome") == [
         *(("message", f"m{k}", o) for k, o in enumerate(OUTCOMES)), ("request", "1", "processed"), ("request", "3", "processed")]
+
+
+def test_outcome_windows(spark, folders):
+    """A delivery on the hour falls in the four windows that start at most 45 minutes before."""
+    got = rows(jobs.windowed_outcome_counts_stream(spark, folders), F.unix_timestamp("window_start"), "outcome", "deliveries")
+    start = int(START.timestamp())
+    assert got == sorted((start + h * 3600 - quarter * 900, outcome, n) for h, outcome, n in
+                         ((0, "processed", 1), (1, "duplicate", 2), (30, "processed", 1)) for quarter in range(4))

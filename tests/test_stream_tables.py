@@ -90,3 +90,8 @@ def test_outcome_windows(spark, folders):
     start = int(START.timestamp())
     assert got == sorted((start + h * 3600 - quarter * 900, outcome, n) for h, outcome, n in
                          ((0, "processed", 1), (1, "duplicate", 2), (30, "processed", 1)) for quarter in range(4))
+
+
+def test_reject_windows(spark, folders):
+    got = rows(jobs.windowed_rejects_stream(spark, folders), F.unix_timestamp("window_start"), "requests", "rejected")
+    assert got == [(int(START.timestamp()), 2, 1), (int(hours(5).timestamp()), 1, 0)]

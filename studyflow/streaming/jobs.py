@@ -189,10 +189,9 @@ def late_revisions_stream(spark: SparkSession, data_dir: str, root: str | None =
     """Per UTC day of arrival: deliveries, late ones, and how many earlier outcomes they changed.
 
     A delivery arrives when the export first wrote it. The stream stores what it
-    reads by day of arrival, whatever its micro-batches; a day is decided once a
-    later one has begun, or when the input is used up. The log is read in order of
-    arrival, as the export writes it: what turns up after its day was decided
-    counts in the next one.
+    reads by day of arrival, whatever its micro-batches and the order of the files;
+    the days are decided in order once the input is used up. What turns up in a
+    later run, after its day was decided, counts in the next one.
     """
     apply_settings(spark)
     root, ledger = root or scratch_path(spark, "revisions"), read_ledger(spark, data_dir)
@@ -204,11 +203,11 @@ def late_revisions_stream(spark: SparkSession, data_dir: str, root: str | None =
         done = read_batches(spark, reports)
         return -1 if done is None else done.agg(F.max("batch")).first()[0]
 
-    def close_days(before: int | None) -> None:
+    def close_days() -> None:
         """Decide the days that have arrived and aren't decided yet, in order."""
         stored = spark.read.schema(schema).parquet(arrivals)
         days = [r.day for r in stored.where(F.col("day") > last_decided()).select("day").distinct().collect()]
-        for day in sorted(d for d in days if before is None or d < before):
+        for day in sorted(days):
             rows = stored.where(F.col("day") == day).drop("day", "batch")
             decisions = decide_deliveries(rows, day, ledger, f"{root}/worker", audited=False)
             seen = read_batches(spark, reports)
@@ -225,10 +224,9 @@ def late_revisions_stream(spark: SparkSession, data_dir: str, root: str | None =
         apply_settings(batch.sparkSession)
         day = F.greatest(F.unix_date(F.to_date("landed_at")), F.lit(last_decided() + 1))
         write_part(batch.distinct().join(first, DELIVERY_ID).withColumn("day", day).drop("landed_at"), arrivals, "day", batch_id)
-        close_days(before=spark.read.schema(schema).parquet(arrivals).agg(F.max("day")).first()[0])
 
     run(table_source(spark, data_dir, "deliveries", schemas.DELIVERIES, source), handle, f"{root}/_checkpoint")
-    close_days(before=None)
+    close_days()
     return read_batches(spark, reports).select(
         F.date_from_unix_date("batch").cast("timestamp").alias("batch_start"), "deliveries", "late", "revised", "oldest_revised_at")
 

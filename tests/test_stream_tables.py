@@ -38,16 +38,19 @@ TABLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(spark, tmp_path_factory):
-    """Tables in folders that hold one file for each row."""
-    root = tmp_path_factory.mktemp("folders")
-    for name, (schema, rows) in TABLES.items():
+def write_folders(spark, root, tables):
+    """Write tables as folders that hold one file for each row, in the order given."""
+    for name, (schema, rows) in tables.items():
         for row in rows:
             spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(root / f"{name}.parquet"))
     return str(root)
 
 
+@pytest.fixture(scope="module")
+def folders(spark, tmp_path_factory):
+    return write_folders(spark, tmp_path_factory.mktemp("folders"), TABLES)
+
+
 @pytest.fixture(params=[1, jobs.TABLE_BATCH], ids=["file by file", "at once"], autouse=True)
 def batch_bytes(request, monkeypatch):
     monkeypatch.setattr(jobs, "TABLE_BATCH", request.param)
@@ -95,3 +98,16 @@ def test_outcome_windows(spark, folders):
 def test_reject_windows(spark, folders):
     got = rows(jobs.windowed_rejects_stream(spark, folders), F.unix_timestamp("window_start"), "requests", "rejected")
     assert got == [(int(START.timestamp()), 2, 1), (int(hours(5).timestamp()), 1, 0)]
+
+
+def test_late_revisions_in_any_order_of_files(spark, tmp_path):
+    """The second day brings an earlier "a", which makes that of the first day a duplicate; the first day's file comes last."""
+    arrived = [(1, "b", 25, 25), (2, "a", 5, 26), (3, "c", 50, 50), (0, "a", 10, 10)]
+    data = write_folders(spark, tmp_path / "data", {
+        "deliveries": (schemas.DELIVERIES, [(k, 1, f"m{k}", hours(h), event(e)) for k, e, h, _ in arrived]),
+        "landings": (schemas.LANDINGS, [(k, 1, hours(landed)) for k, _, _, landed in arrived]),
+        "ledger": TABLES["ledger"]})
+    got = jobs.late_revisions_stream(spark, data)
+    day = int(START.timestamp()) // 86400
+    columns = [F.unix_date(F.to_date("batch_start")), "deliveries", "late", "revised", F.unix_timestamp("oldest_revised_at")]
+    assert rows(got, *columns) == [(day, 1, 0, 0, None), (day + 1, 2, 1, 1, int(hours(10).timestamp())), (day + 2, 1, 0, 0, None)]
